@@ -349,3 +349,153 @@ def lexicon_change_impact(spark: SparkSession, tables_dir: str, run_id: int = 20
 
 def as_of_default() -> dt.datetime:
     return TF.parse_instant(DEFAULT_AS_OF)
+
+
+# --- whole runs and their outputs ---------------------------------------------
+
+
+def _batch_run(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF):
+    from reviewsift.plans.review_run import run_review_job
+    from reviewsift.session import shared_dir
+
+    t = ReviewTables(spark, tables_dir)
+    rule = t.contract()
+    return run_review_job(spark, t.feed_lines, rule, t.entries(), as_of, shared_dir(spark, "batch-run"))
+
+
+def review_batch_run(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The whole job as one first run over every feed line; returns the written summary."""
+    from reviewsift.sinks import outputs as O
+
+    result = _batch_run(spark, tables_dir, as_of)
+    return O.flat_summary(result.outputs.summary(result.stamp))
+
+
+def sink_valid_invalid(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Write valid and invalid feed lines unchanged; return them read back with their side."""
+    from reviewsift.plans.review_run import checked_feed, stage
+    from reviewsift.session import shared_dir
+    from reviewsift.sinks import outputs as O
+
+    t = ReviewTables(spark, tables_dir)
+    root = shared_dir(spark, "lines")
+    stamp = TF.run_stamp(as_of)
+    checked = stage(checked_feed(t.feed_lines, t.contract()).select("value", "valid"), f"{root}/_staging/checked")
+    outputs = O.RunOutputs(spark, root)
+    O.write_lines(checked.where(F.col("valid")), outputs.path("valid"), stamp)
+    O.write_lines(checked.where(~F.col("valid")), outputs.path("invalid"), stamp)
+    return outputs.lines("valid", stamp).select(F.lit("valid").alias("side"), "value").unionByName(
+        outputs.lines("invalid", stamp).select(F.lit("invalid").alias("side"), "value")
+    )
+
+
+def sink_processed(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    result = _batch_run(spark, tables_dir, as_of)
+    return result.outputs.reviews("processed", result.stamp).drop("run_ts")
+
+
+def sink_discarded(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    result = _batch_run(spark, tables_dir, as_of)
+    return result.outputs.reviews("discarded", result.stamp).drop("run_ts")
+
+
+def sink_summary(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    result = _batch_run(spark, tables_dir, as_of)
+    return result.outputs.summary(result.stamp).drop("run_ts")
+
+
+def sink_run_snapshots(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Rows written per output under this run's stamp."""
+    result = _batch_run(spark, tables_dir, as_of)
+    return result.outputs.counts(result.stamp)
+
+
+def review_history_run(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One run on top of the stored history; returns the current reviews over the union."""
+    from reviewsift.plans.review_run import run_review_job
+    from reviewsift.session import shared_dir
+
+    t = ReviewTables(spark, tables_dir)
+    rule = t.contract()
+    root = shared_dir(spark, "history-run")
+    store = H.HistoryStore(spark, f"{root}/history")
+    store.append(H.typed_history(t.review_history))
+    result = run_review_job(spark, t.feed_lines, rule, t.entries(), as_of, f"{root}/outputs", history=store)
+    return result.current.select(*M.CURRENT_COLUMNS)
+
+
+def _replay(spark: SparkSession, tables_dir: str):
+    from reviewsift.plans import replay as RP
+    from reviewsift.plans.review_run import checked_feed
+    from reviewsift.session import shared_dir
+
+    t = ReviewTables(spark, tables_dir)
+    rule = t.contract()
+    snapshots = RP.completed_runs(t.runs)
+    root = shared_dir(spark, "replay")
+    store = H.HistoryStore(spark, f"{root}/history")
+    checked = RP.stage_rows(checked_feed(t.feed_lines, rule), f"{root}/_staging/checked")
+    store.append(H.typed_history(t.review_history))
+    store.append(checked.where(F.col("valid")))
+    summaries = RP.replay_runs(store.read(), checked, snapshots, L.lexicon_versions(t.lexicon), f"{root}/outputs")
+    return summaries, snapshots
+
+
+def run_sequence_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every completed run's summary snapshot, each at its own start time and lexicon."""
+    summaries, _ = _replay(spark, tables_dir)
+    return summaries
+
+
+def summary_run_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from reviewsift.plans import replay as RP
+
+    summaries, snapshots = _replay(spark, tables_dir)
+    return RP.summary_run_deltas(summaries, RP.previous_completed(snapshots, spark))
+
+
+def _loaded_with_position(t: ReviewTables) -> DataFrame:
+    from reviewsift.plans.review_run import checked_feed
+
+    return checked_feed(t.feed_lines, t.contract()).where(F.col("valid")).drop("value", "valid")
+
+
+def _runs_in_order(t: ReviewTables) -> list[int]:
+    rows = t.runs.select("run_id", F.unix_micros("started_at").alias("s")).orderBy("s", "run_id").collect()
+    return [r.run_id for r in rows]
+
+
+def run_restart_idempotent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored history keyed by file and line after delivering every run, re-runs included."""
+    from reviewsift.plans.keyed_history import PositionKeyedHistory
+    from reviewsift.session import shared_dir
+
+    t = ReviewTables(spark, tables_dir)
+    store = PositionKeyedHistory(spark, shared_dir(spark, "keyed-history"))
+    history = H.typed_history(t.review_history).drop("published_ts")
+    feed = _loaded_with_position(t).drop("published_ts")
+    history_runs = [r.run_id for r in t.review_history.select("run_id").distinct().collect()]
+    feed_runs = [r.run_id for r in t.feed_lines.select("run_id").distinct().collect()]
+    store.append_once(history, sorted(history_runs))
+    store.append_once(feed, sorted(feed_runs))
+    return store.read().select(
+        "file_name", "line_no", "line_id", "run_id", "restaurant_id", "review_id", "text", "rating", "published_at"
+    )
+
+
+def current_reviews_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A current-version table merged run by run in start order."""
+    from reviewsift.plans.keyed_history import CurrentVersionTable
+    from reviewsift.session import shared_dir
+
+    t = ReviewTables(spark, tables_dir)
+    cols = ["restaurant_id", "review_id", "line_id", "text", "rating", "published_at", "published_ts", "run_id"]
+    incoming = H.typed_history(t.review_history).select(*cols).unionByName(_loaded_with_position(t).select(*cols))
+    root = shared_dir(spark, "current-table")
+    staged = f"{root}/_staging/incoming"
+    incoming.write.partitionBy("run_id").parquet(staged)
+    table = CurrentVersionTable(spark, root)
+    for run_id in _runs_in_order(t):
+        batch = spark.read.parquet(staged).where(F.col("run_id") == F.lit(run_id))
+        table.merge(batch.drop("run_id"), [run_id])
+    return table.read().select("restaurant_id", "review_id", "line_id", "text", "rating", "published_at")

@@ -56,7 +56,7 @@ def _truncating_long_div(numerator, denominator):
     return (numerator.cast("decimal(38,0)") / denominator.cast("decimal(38,0)")).cast("long")
 
 
-def nested_summary(summary: DataFrame) -> DataFrame:
+def nested_summary(summary: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The summary under the feed's field names, with review ages nested."""
     return summary.select(
         F.col("restaurant_id").alias("restaurantId"),
@@ -68,6 +68,7 @@ def nested_summary(summary: DataFrame) -> DataFrame:
             F.col("age_newest").alias("newest"),
             F.col("age_average").alias("average"),
         ).alias("reviewAge"),
+        *keep,
     )
 
 
