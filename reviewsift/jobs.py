@@ -499,3 +499,88 @@ def current_reviews_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
         batch = spark.read.parquet(staged).where(F.col("run_id") == F.lit(run_id))
         table.merge(batch.drop("run_id"), [run_id])
     return table.read().select("restaurant_id", "review_id", "line_id", "text", "rating", "published_at")
+
+
+# --- streaming ------------------------------------------------------------------
+
+
+class _StreamFolders:
+    def __init__(self, spark: SparkSession, purpose: str):
+        from reviewsift.session import shared_dir
+
+        self.root = shared_dir(spark, purpose)
+
+    def __getattr__(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+
+def _feed_stream(spark: SparkSession, t: ReviewTables, folders: _StreamFolders) -> DataFrame:
+    from reviewsift.streaming import feed_stream as FS
+
+    FS.stage_landing(t.read("feed_lines"), folders.landing)
+    return FS.read_feed_stream(spark, folders.landing)
+
+
+def feed_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the feed: valid typed rows to the history, invalid lines to quarantine."""
+    from reviewsift.streaming import feed_stream as FS
+
+    t = ReviewTables(spark, tables_dir)
+    rule = t.contract()
+    folders = _StreamFolders(spark, "stream-ingest")
+    FS.ingest(_feed_stream(spark, t, folders), rule, folders.history, folders.quarantine, folders.checkpoint)
+    return spark.read.parquet(folders.history).select(*FS.TYPED_COLUMNS)
+
+
+def stream_validation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from reviewsift.streaming import feed_stream as FS
+
+    t = ReviewTables(spark, tables_dir)
+    rule = t.contract()
+    folders = _StreamFolders(spark, "stream-counts")
+    FS.validation_counts(_feed_stream(spark, t, folders), rule, folders.counts, folders.checkpoint)
+    counts = spark.read.parquet(folders.counts)
+    return counts.select("run_id", "lines", "valid_lines", (F.col("lines") - F.col("valid_lines")).alias("invalid_lines"))
+
+
+def masked_review_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from reviewsift.streaming import feed_stream as FS
+
+    t = ReviewTables(spark, tables_dir)
+    rule, entries = t.contract(), t.entries()
+    folders = _StreamFolders(spark, "stream-masked")
+    FS.masked_reviews(_feed_stream(spark, t, folders), rule, entries, folders.masked, folders.checkpoint)
+    return spark.read.parquet(folders.masked)
+
+
+def _current_stream(spark: SparkSession, tables_dir: str, as_of, with_summary: bool):
+    from reviewsift.streaming import feed_stream as FS
+
+    t = ReviewTables(spark, tables_dir)
+    rule, entries = t.contract(), t.entries()
+    folders = _StreamFolders(spark, "stream-current")
+    H.typed_history(t.read("review_history")).select(*FS.TYPED_COLUMNS).write.parquet(folders.history_landing)
+    history = spark.readStream.schema(
+        spark.read.parquet(folders.history_landing).schema
+    ).option("maxFilesPerTrigger", 1).parquet(folders.history_landing)
+    feed = FS._typed(_feed_stream(spark, t, folders), rule).where("valid").select(*FS.TYPED_COLUMNS)
+    after = FS.summary_updater(folders.changes, folders.summaries, entries, as_of) if with_summary else None
+    FS.current_versions(history.unionByName(feed), folders.changes, folders.checkpoint, after)
+    return folders, entries
+
+
+def current_reviews_stream(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Current reviews kept up to date while feed lines stream in on top of the history."""
+    from reviewsift.streaming import feed_stream as FS
+
+    folders, entries = _current_stream(spark, tables_dir, as_of, with_summary=False)
+    current = FS.read_current_versions(spark, folders.changes)
+    return M.moderate(current, entries, as_of).select(*M.CURRENT_COLUMNS)
+
+
+def restaurant_summary_stream(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Venue summaries updated after every streamed batch."""
+    from reviewsift.streaming import feed_stream as FS
+
+    folders, _ = _current_stream(spark, tables_dir, as_of, with_summary=True)
+    return FS.read_summaries(spark, folders.summaries)
