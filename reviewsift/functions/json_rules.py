@@ -172,15 +172,25 @@ class StagedObject:
         self.ts: str | None = None
 
 
-def stage_object(df: DataFrame, map_col: str, rule: ObjectRule, prefix: str = "_f", top_level: bool = True):
-    """Add field, type and nested-object columns for ``rule``; return (df, staged)."""
-    staged = StagedObject(map_col, rule, prefix)
+def staged_names(rule: ObjectRule, prefix: str = "_f", top_level: bool = True) -> StagedObject:
+    """The column names ``stage_object`` gives each field of ``rule``; a pure function of the rule."""
+    staged = StagedObject("", rule, prefix)
     names = rule.field_names()
     if top_level and TIMESTAMP_FIELD not in names:
         names = [*names, TIMESTAMP_FIELD]
     for i, name in enumerate(names):
         staged.value[name] = f"{prefix}{i}_v"
         staged.type[name] = f"{prefix}{i}_t"
+    if top_level:
+        staged.ts = f"{prefix}_ts"
+    return staged
+
+
+def stage_object(df: DataFrame, map_col: str, rule: ObjectRule, prefix: str = "_f", top_level: bool = True):
+    """Add field, type and nested-object columns for ``rule``; return (df, staged)."""
+    staged = staged_names(rule, prefix, top_level)
+    staged.map_col = map_col
+    names = list(staged.value)
     df = df.select("*", *[F.try_element_at(F.col(map_col), F.lit(n)).alias(staged.value[n]) for n in names])
     df = df.select("*", *[json_type(F.col(staged.value[n])).alias(staged.type[n]) for n in names])
     for i, prop in enumerate(rule.properties):
@@ -189,7 +199,6 @@ def stage_object(df: DataFrame, map_col: str, rule: ObjectRule, prefix: str = "_
             df = df.withColumn(inner_map, as_object_map(F.col(staged.value[prop.name])))
             df, staged.nested[prop.name] = stage_object(df, inner_map, prop.nested, f"{prefix}{i}_", top_level=False)
     if top_level:
-        staged.ts = f"{prefix}_ts"
         ts_text = F.when(F.col(staged.type[TIMESTAMP_FIELD]) == "STRING", as_string(F.col(staged.value[TIMESTAMP_FIELD])))
         df = df.withColumn(f"{prefix}_ts_text", ts_text)
         df = with_published_ts(df, f"{prefix}_ts_text", staged.ts)

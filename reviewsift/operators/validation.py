@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from reviewsift.functions import json_rules as J
 from reviewsift.functions.contract import ObjectRule
-from reviewsift.functions.timefn import published_ts
 
 # Feed field names and the column names reviews are stored under.
 REVIEW_FIELDS = {
@@ -29,8 +28,9 @@ CHECK_COLUMNS = {kind: f"{kind}_ok" for kind in J.RULE_KINDS}
 def check_lines(lines: DataFrame, rule: ObjectRule, value_col: str = "value") -> DataFrame:
     """Add ``json_ok``, one ``<rule>_ok`` column per rule kind and ``valid``.
 
-    Also keeps the staged field columns (``_f*``) so typed values can be read
-    without parsing again; ``typed_fields`` uses them.
+    Also keeps the staged field columns (``_f*``, named by
+    ``json_rules.staged_names``) so typed values can be read without parsing
+    again; ``typed_fields`` uses them.
     """
     staged = lines.withColumn("_clean", J.strip_bom(F.col(value_col))).withColumn(
         "_wrapped", J.wrapped_parse(F.col("_clean"))
@@ -53,16 +53,7 @@ def check_lines(lines: DataFrame, rule: ObjectRule, value_col: str = "value") ->
     verdict = F.struct(json_ok.alias("json_ok"), *checks, F.coalesce(valid, F.lit(False)).alias("valid"))
     # A second one-row generate: filters on ``valid`` then read a plain
     # column instead of re-evaluating every rule inside the filter.
-    checked = staged.select("*", F.inline(F.array(verdict)))
-    checked._staged_fields = fields
-    return checked
-
-
-def _field_value(checked: DataFrame, name: str):
-    fields = getattr(checked, "_staged_fields", None)
-    if fields is not None and name in fields.value:
-        return F.col(fields.value[name])
-    return F.try_element_at(F.col("_map"), F.lit(name))
+    return staged.select("*", F.inline(F.array(verdict)))
 
 
 def rule_check(lines: DataFrame, rule: ObjectRule, kind: str) -> DataFrame:
@@ -83,11 +74,14 @@ def split_by_contract(lines: DataFrame, rule: ObjectRule) -> DataFrame:
     return check_lines(lines, rule).select("line_id", "valid")
 
 
-def typed_fields(checked: DataFrame) -> DataFrame:
-    """Typed review columns read from the staged fields of checked lines."""
-    value = {name: _field_value(checked, name) for name in REVIEW_FIELDS}
-    fields = getattr(checked, "_staged_fields", None)
-    ts = F.col(fields.ts) if fields is not None and fields.ts else published_ts(J.as_string(value["publishedAt"]))
+def typed_fields(checked: DataFrame, rule: ObjectRule) -> DataFrame:
+    """Typed review columns read from the staged fields of lines checked under ``rule``."""
+    fields = J.staged_names(rule)
+    value = {
+        name: F.col(fields.value[name]) if name in fields.value else F.try_element_at(F.col("_map"), F.lit(name))
+        for name in REVIEW_FIELDS
+    }
+    ts = F.col(fields.ts)
     return checked.select(
         "*",
         J.as_long(value["restaurantId"]).alias("restaurant_id"),
@@ -105,7 +99,7 @@ LOADED_COLUMNS = ["line_id", "run_id", "restaurant_id", "review_id", "text", "ra
 def load_reviews(lines: DataFrame, rule: ObjectRule) -> DataFrame:
     """Typed rows of the valid lines, repeats kept, in arrival (line_id) order."""
     checked = check_lines(lines, rule)
-    return typed_fields(checked).where("valid").select(*LOADED_COLUMNS)
+    return typed_fields(checked, rule).where("valid").select(*LOADED_COLUMNS)
 
 
 def rejection_reasons(checked: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def stage(df: DataFrame, path: str) -> DataFrame:
 
 def checked_feed(feed_lines: DataFrame, rule: ObjectRule) -> DataFrame:
     """Every feed line with its verdict and, when valid, its typed fields."""
-    return V.typed_fields(V.check_lines(feed_lines, rule)).select(*CHECKED_COLUMNS)
+    return V.typed_fields(V.check_lines(feed_lines, rule), rule).select(*CHECKED_COLUMNS)
 
 
 def run_review_job(
