@@ -5,6 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Reference SQL for the two reports, over tables registered under their own
+# names; used to check the DataFrame versions with another engine.
+FEED_DUPLICATE_LINES_SQL = """
+SELECT min(line_id) AS first_line_id, value, count(*) AS copies,
+       max(line_id) AS last_line_id, count(DISTINCT run_id) AS runs
+FROM feed_lines
+GROUP BY value
+HAVING count(*) >= 2
+"""
+
+REPLAYED_LINES_SQL = """
+WITH positions AS (
+    SELECT file_name, line_no, run_id, line_id FROM review_history
+    UNION ALL
+    SELECT file_name, line_no, run_id, line_id FROM feed_lines
+)
+SELECT file_name, line_no, count(*) AS copies,
+       list_sort(list(DISTINCT run_id)) AS run_ids, min(line_id) AS first_line_id
+FROM positions
+GROUP BY file_name, line_no
+HAVING count(*) >= 2
+"""
+
 
 def feed_duplicate_lines(feed_lines: DataFrame) -> DataFrame:
     """Line values that arrived more than once, compared exactly.
