@@ -39,7 +39,9 @@ def feed_duplicate_lines(feed_lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("copies"),
         F.min("line_id").alias("first_line_id"),
         F.max("line_id").alias("last_line_id"),
-        F.count_distinct("run_id").alias("runs"),
+        # The set of runs per value is bounded by the number of runs, so it
+        # merges map-side and the long value is shuffled only once.
+        F.size(F.collect_set("run_id")).cast("long").alias("runs"),
     )
     return grouped.where(F.col("copies") >= 2).select("first_line_id", "value", "copies", "last_line_id", "runs")
 
