@@ -50,24 +50,38 @@ def alternation_pattern(entries: Sequence[str]) -> str:
     return f"{FLAGS}{NOT_AFTER_WORD}(?:{body}){WORD_CLASS}*"
 
 
-def mask_patterns(entries: Sequence[str]) -> list[str]:
-    """Regexes that, applied in order, mask exactly as the entries do one by one."""
+def entry_groups(entries: Sequence[str]) -> list[list[int]]:
+    """Entry positions grouped so each group can be applied in one regex pass.
+
+    A group is either one entry, or a run of consecutive entries made only of
+    word characters (their matches are whole words, so one alternation gives
+    the same text as applying them one by one).
+    """
     if len(entries) > MAX_LEXICON_ENTRIES:
         raise ValueError(f"lexicon has {len(entries)} entries; at most {MAX_LEXICON_ENTRIES} are supported")
-    patterns: list[str] = []
-    run: list[str] = []
-    for entry in entries:
+    groups: list[list[int]] = []
+    run: list[int] = []
+    for i, entry in enumerate(entries):
         if entry and all(is_word_char(ch) for ch in entry):
-            if entry not in run:
-                run.append(entry)
+            run.append(i)
             continue
         if run:
-            patterns.append(alternation_pattern(run))
+            groups.append(run)
             run = []
-        patterns.append(entry_pattern(entry))
+        groups.append([i])
     if run:
-        patterns.append(alternation_pattern(run))
-    return patterns
+        groups.append(run)
+    return groups
+
+
+def group_pattern(entries: Sequence[str], group: Sequence[int]) -> str:
+    words = list(dict.fromkeys(entries[i] for i in group))
+    return entry_pattern(words[0]) if len(words) == 1 else alternation_pattern(words)
+
+
+def mask_patterns(entries: Sequence[str]) -> list[str]:
+    """Regexes that, applied in order, mask exactly as the entries do one by one."""
+    return [group_pattern(entries, g) for g in entry_groups(entries)]
 
 
 def mask_text(text: Column, entries: Sequence[str]) -> Column:

@@ -34,20 +34,50 @@ def lexicon_dead_entries(lexicon: DataFrame) -> DataFrame:
     return joined.groupBy("entry_id", "word").agg(F.min("covered_by").alias("covered_by"))
 
 
-def sequential_hits(rows: DataFrame, entries: Sequence[str], text_col: str = "text") -> tuple[DataFrame, list[str]]:
-    """Apply entries one by one, adding per entry the number of matches it replaced.
+def _owner(word, entries: Sequence[str], group: Sequence[int]):
+    """Position in ``group`` of the first entry that starts ``word``, ignoring case."""
+    out = None
+    for k in reversed(range(len(group))):
+        starts = word.rlike(f"{X.FLAGS}\\A{X.quote(entries[group[k]])}")
+        out = F.when(starts, F.lit(k)) if out is None else F.when(starts, F.lit(k)).otherwise(out)
+    return out
+
+
+def _is_owner(k: int):
+    # A one-argument lambda: Spark passes the element index to two-argument ones.
+    def test(owner):
+        return owner == F.lit(k)
+
+    return test
 
-    Returns the frame with ``_hits_<i>`` columns and the masked text in
-    ``text_col``, plus the hit column names in entry order.
+
+def sequential_hits(rows: DataFrame, entries: Sequence[str], text_col: str = "text") -> tuple[DataFrame, list[str]]:
+    """Apply entries in order, adding per entry the number of matches it replaced.
+
+    Entries are applied group by group (see ``text.entry_groups``): one pass
+    finds a group's matches and one masks them.  Applied one by one, the
+    entries of a word-only group would each take the words that the first of
+    them to prefix the word claims, so each match is credited to that entry.
+    Returns the frame with ``_hits_<i>`` columns, in entry order, and the
+    masked text in ``text_col``.
     """
-    names = []
     current = rows
-    for i, entry in enumerate(entries):
-        pattern = X.entry_pattern(entry)
-        name = f"_hits_{i}"
-        current = current.withColumn(name, F.regexp_count(F.col(text_col), F.lit(pattern)).cast("long"))
-        current = current.withColumn(text_col, F.regexp_replace(F.col(text_col), F.lit(pattern), F.lit(X.MASK)))
-        names.append(name)
+    names = [f"_hits_{i}" for i in range(len(entries))]
+    for g, group in enumerate(X.entry_groups(entries)):
+        pattern = F.lit(X.group_pattern(entries, group))
+        matches = F.regexp_extract_all(F.col(text_col), pattern, 0)
+        current = current.withColumn(f"_m{g}", matches).withColumn(
+            text_col, F.regexp_replace(F.col(text_col), pattern, F.lit(X.MASK))
+        )
+        if len(group) == 1:
+            current = current.withColumn(names[group[0]], F.size(f"_m{g}").cast("long"))
+        else:
+            owners = F.transform(F.col(f"_m{g}"), lambda w: _owner(w, entries, group))
+            current = current.withColumn(f"_o{g}", owners).select(
+                "*", *[F.size(F.filter(F.col(f"_o{g}"), _is_owner(k))).cast("long").alias(names[i])
+                       for k, i in enumerate(group)]
+            ).drop(f"_o{g}")
+        current = current.drop(f"_m{g}")
     return current, names
 
 
@@ -107,11 +137,10 @@ def masked_words(reviews: DataFrame, entries: Sequence[str]) -> DataFrame:
     """Every replaced substring, case-folded, one row per replacement."""
     current = reviews.select("text")
     words = []
-    for i, entry in enumerate(entries):
-        pattern = X.entry_pattern(entry)
-        current = current.withColumn(f"_w{i}", F.regexp_extract_all(F.col("text"), F.lit(pattern), 0))
+    for g, pattern in enumerate(X.mask_patterns(entries)):
+        current = current.withColumn(f"_w{g}", F.regexp_extract_all(F.col("text"), F.lit(pattern), 0))
         current = current.withColumn("text", F.regexp_replace(F.col("text"), F.lit(pattern), F.lit(X.MASK)))
-        words.append(f"_w{i}")
+        words.append(f"_w{g}")
     if not words:
         return reviews.sparkSession.createDataFrame([], "word string")
     return current.select(F.explode(F.flatten(F.array(*[F.col(w) for w in words]))).alias("word")).select(
