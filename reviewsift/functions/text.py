@@ -50,6 +50,12 @@ def alternation_pattern(entries: Sequence[str]) -> str:
     return f"{FLAGS}{NOT_AFTER_WORD}(?:{body}){WORD_CLASS}*"
 
 
+def prefix_pattern(entries: Sequence[str]) -> str:
+    """Matches the start of each word that begins with one of ``entries``."""
+    body = "|".join(quote(e) for e in dict.fromkeys(entries))
+    return f"{FLAGS}{NOT_AFTER_WORD}(?:{body})"
+
+
 def entry_groups(entries: Sequence[str]) -> list[list[int]]:
     """Entry positions grouped so each group can be applied in one regex pass.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewsift.functions import text as X
+from reviewsift.functions.columns import with_column_once
 
 WORD_START = r"\A[\p{L}\p{N}_]"
 
@@ -34,50 +35,37 @@ def lexicon_dead_entries(lexicon: DataFrame) -> DataFrame:
     return joined.groupBy("entry_id", "word").agg(F.min("covered_by").alias("covered_by"))
 
 
-def _owner(word, entries: Sequence[str], group: Sequence[int]):
-    """Position in ``group`` of the first entry that starts ``word``, ignoring case."""
-    out = None
-    for k in reversed(range(len(group))):
-        starts = word.rlike(f"{X.FLAGS}\\A{X.quote(entries[group[k]])}")
-        out = F.when(starts, F.lit(k)) if out is None else F.when(starts, F.lit(k)).otherwise(out)
-    return out
-
-
-def _is_owner(k: int):
-    # A one-argument lambda: Spark passes the element index to two-argument ones.
-    def test(owner):
-        return owner == F.lit(k)
-
-    return test
-
-
 def sequential_hits(rows: DataFrame, entries: Sequence[str], text_col: str = "text") -> tuple[DataFrame, list[str]]:
     """Apply entries in order, adding per entry the number of matches it replaced.
 
     Entries are applied group by group (see ``text.entry_groups``): one pass
     finds a group's matches and one masks them.  Applied one by one, the
-    entries of a word-only group would each take the words that the first of
-    them to prefix the word claims, so each match is credited to that entry.
-    Returns the frame with ``_hits_<i>`` columns, in entry order, and the
-    masked text in ``text_col``.
+    entries of a word-only group would each take the words that no earlier
+    entry of the group prefixes, so entry k's count is the number of matched
+    words prefixed by one of the first k entries minus those prefixed by one
+    of the first k - 1.  Those counts run over the short list of matched
+    words, not the text.  Returns the frame with ``_hits_<i>`` columns, in
+    entry order, and the masked text in ``text_col``.
     """
     current = rows
     names = [f"_hits_{i}" for i in range(len(entries))]
     for g, group in enumerate(X.entry_groups(entries)):
         pattern = F.lit(X.group_pattern(entries, group))
         matches = F.regexp_extract_all(F.col(text_col), pattern, 0)
-        current = current.withColumn(f"_m{g}", matches).withColumn(
-            text_col, F.regexp_replace(F.col(text_col), pattern, F.lit(X.MASK))
-        )
         if len(group) == 1:
-            current = current.withColumn(names[group[0]], F.size(f"_m{g}").cast("long"))
+            current = current.withColumn(names[group[0]], F.size(matches).cast("long"))
         else:
-            owners = F.transform(F.col(f"_m{g}"), lambda w: _owner(w, entries, group))
-            current = current.withColumn(f"_o{g}", owners).select(
-                "*", *[F.size(F.filter(F.col(f"_o{g}"), _is_owner(k))).cast("long").alias(names[i])
-                       for k, i in enumerate(group)]
-            ).drop(f"_o{g}")
-        current = current.drop(f"_m{g}")
+            current = with_column_once(current, f"_m{g}", F.array_join(matches, " "))
+            prefixed = [
+                F.regexp_count(F.col(f"_m{g}"), F.lit(X.prefix_pattern([entries[i] for i in group[: k + 1]]))).cast("long")
+                for k in range(len(group))
+            ]
+            current = with_column_once(current, f"_c{g}", F.array(*prefixed)).drop(f"_m{g}")
+            counts = F.col(f"_c{g}")
+            current = current.select(
+                "*", *[(counts[k] - (counts[k - 1] if k else F.lit(0))).alias(names[i]) for k, i in enumerate(group)]
+            ).drop(f"_c{g}")
+        current = with_column_once(current, text_col, F.regexp_replace(F.col(text_col), pattern, F.lit(X.MASK)))
     return current, names
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewsift.functions import text as X
+from reviewsift.functions.columns import with_column_once
 from reviewsift.functions import timefn as TF
 from reviewsift.operators.versions import KEY, keep_latest_version
 
@@ -20,8 +21,8 @@ CURRENT_COLUMNS = [*KEY, "text", "rating", "published_at", "swear_word_ratio", "
 
 
 def mask_words(rows: DataFrame, entries: Sequence[str], text_col: str = "text") -> DataFrame:
-    """Replace ``text_col`` with its masked form."""
-    return rows.withColumn(text_col, X.mask_text(F.col(text_col), entries))
+    """Replace ``text_col`` with its masked form, masked once per row however many measures read it."""
+    return with_column_once(rows, text_col, X.mask_text(F.col(text_col), entries))
 
 
 def with_text_measures(rows: DataFrame) -> DataFrame:
