@@ -301,6 +301,11 @@ def processed_summary(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF)
     return S.restaurant_summary(current.where(R.processed_condition()))
 
 
+def venue_rating_trend(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Monthly count and mean rating of each venue's current reviews, by publication month."""
+    return S.venue_rating_trend(ReviewTables(spark, tables_dir).current_detail(as_of))
+
+
 def check_summary_contract(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = ReviewTables(spark, tables_dir)
     summary = S.restaurant_summary(t.current_detail(as_of))

@@ -86,3 +86,22 @@ def check_summary_contract(summary: DataFrame, rule) -> DataFrame:
         F.to_json(F.struct("*")).alias("value"),
     )
     return check_lines(records, rule).select("restaurant_id", "valid")
+
+
+def venue_rating_trend(current_detail: DataFrame) -> DataFrame:
+    """Per venue and publication month (UTC): current reviews and their mean rating.
+
+    Grouping by venue and month keeps a hot venue's rows spread over its
+    months, and the aggregates combine map-side before the shuffle.
+    """
+    micros = F.unix_micros("published_ts")
+    day = F.lit(86_400_000_000)
+    utc_date = F.date_from_unix_date(((micros - F.pmod(micros, day)) / day).cast("int"))
+    month = F.date_format(utc_date, "yyyy-MM")
+    monthly = current_detail.groupBy("restaurant_id", month.alias("month")).agg(
+        F.count("review_id").alias("review_count"),
+        F.avg("rating").alias("_mean_rating"),
+    )
+    return monthly.select(
+        "restaurant_id", "month", "review_count", round_half_up_2(F.col("_mean_rating")).alias("average_rating")
+    )

@@ -112,3 +112,21 @@ def test_routing_partitions_current_reviews(spark, mid_dir):
     assert exclusive.join(discarded, keys).count() == 0
     counts = jobs.routing_case_counts(spark, mid_dir).agg(F.sum(F.col("clean") + F.col("profane_only") + F.col("outdated_only") + F.col("both"))).first()[0]
     assert counts == n
+
+
+def test_venue_rating_trend_matches_model(spark, mid_dir):
+    from collections import defaultdict
+
+    got = {(r.restaurant_id, r.month): (r.review_count, r.average_rating) for r in jobs.venue_rating_trend(spark, mid_dir).collect()}
+    groups = defaultdict(list)
+    for r in _model_current(mid_dir):
+        groups[(r["restaurant_id"], r["published_ts"].strftime("%Y-%m"))].append(r["rating"])
+    assert set(got) == set(groups)
+    for key, ratings in groups.items():
+        rated = [x for x in ratings if x is not None]
+        count, mean = got[key]
+        assert count == len(ratings)
+        if rated:
+            assert abs(mean - sum(rated) / len(rated)) <= 0.005 + 1e-9
+        else:
+            assert mean is None
