@@ -98,6 +98,11 @@ def truncating_div(numerator: Column, denominator: int) -> Column:
     return exact.cast("long")
 
 
+def truncating_div_columns(numerator: Column, denominator: Column) -> Column:
+    """Integer division of two long columns, truncated toward zero."""
+    return (numerator.cast("decimal(38,0)") / denominator.cast("decimal(38,0)")).cast("long")
+
+
 def run_stamp(as_of: dt.datetime | str) -> str:
     """The run's stamp, ``yyyyMMdd_HHmmss`` in UTC."""
     return parse_instant(as_of).strftime("%Y%m%d_%H%M%S")

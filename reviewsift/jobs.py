@@ -558,7 +558,7 @@ def masked_review_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(folders.masked)
 
 
-def _current_stream(spark: SparkSession, tables_dir: str, as_of, with_summary: bool):
+def _current_stream(spark: SparkSession, tables_dir: str):
     from reviewsift.streaming import feed_stream as FS
 
     t = ReviewTables(spark, tables_dir)
@@ -569,8 +569,7 @@ def _current_stream(spark: SparkSession, tables_dir: str, as_of, with_summary: b
         spark.read.parquet(folders.history_landing).schema
     ).option("maxFilesPerTrigger", 1).parquet(folders.history_landing)
     feed = FS._typed(_feed_stream(spark, t, folders), rule).where("valid").select(*FS.TYPED_COLUMNS)
-    after = FS.summary_updater(folders.changes, folders.summaries, entries, as_of) if with_summary else None
-    FS.current_versions(history.unionByName(feed), folders.changes, folders.checkpoint, after)
+    FS.current_versions(history.unionByName(feed), folders.changes, folders.checkpoint)
     return folders, entries
 
 
@@ -578,14 +577,26 @@ def current_reviews_stream(spark: SparkSession, tables_dir: str, as_of=DEFAULT_A
     """Current reviews kept up to date while feed lines stream in on top of the history."""
     from reviewsift.streaming import feed_stream as FS
 
-    folders, entries = _current_stream(spark, tables_dir, as_of, with_summary=False)
+    folders, entries = _current_stream(spark, tables_dir)
     current = FS.read_current_versions(spark, folders.changes)
     return M.moderate(current, entries, as_of).select(*M.CURRENT_COLUMNS)
 
 
 def restaurant_summary_stream(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Venue summaries updated after every streamed batch."""
+    """Venue summaries maintained incrementally as reviews stream in on top of the history."""
     from reviewsift.streaming import feed_stream as FS
+    from reviewsift.streaming import summary_state as SS
 
-    folders, _ = _current_stream(spark, tables_dir, as_of, with_summary=True)
-    return FS.read_summaries(spark, folders.summaries)
+    t = ReviewTables(spark, tables_dir)
+    rule, entries = t.contract(), t.entries()
+    folders = _StreamFolders(spark, "stream-summary")
+    H.typed_history(t.read("review_history")).select(*FS.TYPED_COLUMNS).write.parquet(folders.history_landing)
+    history = spark.readStream.schema(
+        spark.read.parquet(folders.history_landing).schema
+    ).option("maxFilesPerTrigger", 1).parquet(folders.history_landing)
+    feed = FS._typed(_feed_stream(spark, t, folders), rule).where("valid").select(*FS.TYPED_COLUMNS)
+    tables = SS.maintain_summary(history.unionByName(feed), entries, as_of, folders.tables, folders.checkpoint)
+    last = tables.latest()
+    if last < 0:
+        return S.restaurant_summary(M.moderate(t.stored_rows().limit(0), entries, as_of))
+    return tables.summary(last)

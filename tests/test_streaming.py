@@ -38,3 +38,31 @@ def test_counts_and_masked_stream(spark, small_dir):
 def test_current_and_summary_streams_equal_batch(spark, small_dir):
     _same(jobs.current_reviews_stream(spark, small_dir), jobs.current_reviews(spark, small_dir))
     _same(jobs.restaurant_summary_stream(spark, small_dir), jobs.restaurant_summary(spark, small_dir))
+
+
+def test_incremental_summary_resumes_after_a_stop(spark, small_dir):
+    from reviewsift.operators import summary as S
+    from reviewsift.operators.moderation import moderate
+    from reviewsift.operators.versions import keep_latest_version
+    from reviewsift.sources import history as H
+    from reviewsift.streaming import summary_state as SS
+
+    t = jobs.ReviewTables(spark, small_dir)
+    rule, entries = t.contract(), t.entries()
+    root = shared_dir(spark, "test-summary-restart")
+    feed = t.read("feed_lines")
+    cut = feed.selectExpr("percentile_disc(0.5) within group (order by line_id)").first()[0]
+    H.typed_history(t.read("review_history")).select(*FS.TYPED_COLUMNS).write.parquet(f"{root}/history")
+    FS.stage_landing(feed.where(f"line_id <= {cut}"), f"{root}/landing", files=2)
+
+    def run():
+        history = spark.readStream.schema(spark.read.parquet(f"{root}/history").schema).parquet(f"{root}/history")
+        lines = FS._typed(FS.read_feed_stream(spark, f"{root}/landing"), rule).where("valid").select(*FS.TYPED_COLUMNS)
+        return SS.maintain_summary(history.unionByName(lines), entries, jobs.DEFAULT_AS_OF, f"{root}/tables", f"{root}/cp")
+
+    run()
+    # The second half arrives later; the query resumes from its checkpoint and state.
+    feed.where(f"line_id > {cut}").repartition(2).write.mode("append").parquet(f"{root}/landing")
+    tables = run()
+    expected = S.restaurant_summary(moderate(keep_latest_version(t.stored_rows()), entries, jobs.DEFAULT_AS_OF))
+    _same(tables.summary(tables.latest()), expected)
