@@ -73,7 +73,11 @@ def spread(df: DataFrame) -> DataFrame:
     otherwise be processed by a single task.  On a cluster reading many files
     the input already has more partitions than cores and nothing changes.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view (Spark Connect) keep the input as read
+        return df
+    if partitions < parallelism:
         return df.repartition(parallelism)
     return df
