@@ -9,7 +9,6 @@ outputs put them under a fresh folder of the shared checkpoint root (see
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -352,10 +351,6 @@ def lexicon_change_impact(spark: SparkSession, tables_dir: str, run_id: int = 20
     return LT.lexicon_change_impact(latest, t.entries(run_id - 1), t.entries(run_id))
 
 
-def as_of_default() -> dt.datetime:
-    return TF.parse_instant(DEFAULT_AS_OF)
-
-
 # --- whole runs and their outputs ---------------------------------------------
 
 
