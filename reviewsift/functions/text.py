@@ -41,19 +41,31 @@ def quote(entry: str) -> str:
     return r"\Q" + entry.replace(r"\E", r"\E\\E\Q") + r"\E"
 
 
+def first_char_guard(entries: Sequence[str]) -> str:
+    """A lookahead for the entries' first characters.
+
+    Most positions in a text start no entry; one class test rejects them
+    before the alternatives are tried.  The class is matched under the same
+    case-insensitive flags as the entries, so it never rejects a match.
+    """
+    firsts = sorted({e[0] for e in entries if e})
+    return "(?=[" + "".join(c if c.isalnum() else "\\" + c for c in firsts) + "])"
+
+
 def entry_pattern(entry: str) -> str:
-    return f"{FLAGS}{NOT_AFTER_WORD}{quote(entry)}{WORD_CLASS}*"
+    return f"{FLAGS}{first_char_guard([entry])}{NOT_AFTER_WORD}{quote(entry)}{WORD_CLASS}*"
 
 
 def alternation_pattern(entries: Sequence[str]) -> str:
     body = "|".join(quote(e) for e in entries)
-    return f"{FLAGS}{NOT_AFTER_WORD}(?:{body}){WORD_CLASS}*"
+    return f"{FLAGS}{first_char_guard(entries)}{NOT_AFTER_WORD}(?:{body}){WORD_CLASS}*"
 
 
 def prefix_pattern(entries: Sequence[str]) -> str:
     """Matches the start of each word that begins with one of ``entries``."""
-    body = "|".join(quote(e) for e in dict.fromkeys(entries))
-    return f"{FLAGS}{NOT_AFTER_WORD}(?:{body})"
+    words = list(dict.fromkeys(entries))
+    body = "|".join(quote(e) for e in words)
+    return f"{FLAGS}{first_char_guard(words)}{NOT_AFTER_WORD}(?:{body})"
 
 
 def entry_groups(entries: Sequence[str]) -> list[list[int]]:
