@@ -102,3 +102,30 @@ def test_hand_made_lines(spark):
     for i, (value, expected) in enumerate(ODD_LINES):
         assert got[i] == expected, value
         assert brute.check(value)["json_ok"] is False or brute.check(value).get("valid", False) == expected, value
+
+
+def test_optional_rating_contract(spark):
+    import json
+
+    from reviewsift.functions.contract import compile_contract
+
+    rule = compile_contract(json.dumps({
+        "type": "object", "additionalProperties": False,
+        "properties": {
+            "restaurantId": {"type": "integer", "exclusiveMinimum": 0},
+            "reviewId": {"type": "integer", "exclusiveMinimum": 0},
+            "text": {"type": "string", "minLength": 1},
+            "rating": {"type": "number", "minimum": 1, "maximum": 10},
+            "publishedAt": {"type": "string", "format": "date-time"},
+        },
+        "required": ["restaurantId", "reviewId", "text", "publishedAt"],
+    }))
+    # Made-up feed lines: no rating, a bad rating, and a good one.
+    lines = [
+        '{"restaurantId": 1, "reviewId": 1, "text": "ok", "publishedAt": "2024-01-01T00:00:00.000Z"}',
+        '{"restaurantId": 1, "reviewId": 2, "text": "ok", "rating": 0, "publishedAt": "2024-01-01T00:00:00.000Z"}',
+        '{"restaurantId": 1, "reviewId": 3, "text": "ok", "rating": 7, "publishedAt": "2024-01-01T00:00:00.000Z"}',
+    ]
+    df = spark.createDataFrame([(i, 1, "f", i, v) for i, v in enumerate(lines)], "line_id long, run_id long, file_name string, line_no long, value string")
+    loaded = {r.review_id: r.rating for r in V.load_reviews(df, rule).collect()}
+    assert loaded == {1: None, 3: 7.0}
