@@ -12,6 +12,18 @@ from reviewsift.functions.columns import with_column_once
 
 WORD_START = r"\A[\p{L}\p{N}_]"
 
+# Reference SQL over the loaded word list registered as ``lexicon``
+# (entry_id, run_id, word): every earlier entry that starts with a word
+# character and, lower-cased, prefixes the entry.
+LEXICON_DEAD_ENTRIES_SQL = r"""
+SELECT e.entry_id, e.word, min(p.entry_id) AS covered_by
+FROM lexicon e JOIN lexicon p
+  ON p.entry_id < e.entry_id
+ AND regexp_matches(p.word, '^[\pL\pN_]')
+ AND starts_with(lower(e.word), lower(p.word))
+GROUP BY e.entry_id, e.word
+"""
+
 
 def lexicon_dead_entries(lexicon: DataFrame) -> DataFrame:
     """Entries an earlier entry already covers.

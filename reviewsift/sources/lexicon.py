@@ -17,6 +17,21 @@ from reviewsift.functions.text import MAX_LEXICON_ENTRIES
 EDGE_WHITE_SPACE = r"(?U)\A[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+\z"
 
 
+# Reference SQL for the loaded word list, over lexicon_lines registered under
+# its own name: the same trimming written with the White_Space code points
+# and U+001C to U+001F spelled out.
+LOAD_LEXICON_SQL = r"""
+WITH trimmed AS (
+    SELECT entry_id, run_id,
+           regexp_replace(line,
+               '^[\t\n\x{0B}\x{0C}\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x{0B}\x{0C}\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$',
+               '', 'g') AS word
+    FROM lexicon_lines
+)
+SELECT entry_id, run_id, word FROM trimmed WHERE length(word) > 0
+"""
+
+
 def trim_white_space(line):
     return F.regexp_replace(line, F.lit(EDGE_WHITE_SPACE), F.lit(""))
 

@@ -29,3 +29,18 @@ def test_replayed_lines_sql(spark, request, folder):
     got = sorted((r.file_name, r.line_no, r.copies, list(r.run_ids), r.first_line_id) for r in jobs.replayed_lines(spark, tables_dir).collect())
     want = sorted((a, b, c, list(d), e) for a, b, c, d, e in _duck(tables_dir, quality.REPLAYED_LINES_SQL))
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_lexicon_sql(spark, request, folder):
+    from reviewsift.operators import lexicon_tools
+    from reviewsift.sources import lexicon
+
+    tables_dir = request.getfixturevalue(folder)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW lexicon_lines AS SELECT * FROM read_parquet('{os.path.join(tables_dir, 'lexicon_lines.parquet')}')")
+    loaded = sorted(tuple(r) for r in jobs.load_lexicon(spark, tables_dir).collect())
+    assert loaded == sorted(con.execute(lexicon.LOAD_LEXICON_SQL).fetchall())
+    con.execute(f"CREATE VIEW lexicon AS {lexicon.LOAD_LEXICON_SQL}")
+    dead = sorted(tuple(r) for r in jobs.lexicon_dead_entries(spark, tables_dir).collect())
+    assert dead == sorted(con.execute(lexicon_tools.LEXICON_DEAD_ENTRIES_SQL).fetchall())
