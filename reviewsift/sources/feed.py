@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 FEED_COLUMNS = ["line_id", "run_id", "file_name", "line_no", "value"]
@@ -14,16 +14,34 @@ def scan_lines(feed_lines: DataFrame) -> DataFrame:
 
 
 def read_feed_files(spark: SparkSession, path: str, run_id: int) -> DataFrame:
-    """Read JSON Lines files as raw text lines, blank ones included.
+    """Read JSON Lines files as raw text lines, blank ones included, numbered per file.
 
     Lines split on ``\\n`` only, so a carriage return stays part of its line.
-    ``line_id`` follows file then position order within this read.
+    A line belongs to the file split it starts in, and a split's lines keep
+    their order inside one task, so ``line_no`` is the number of lines in the
+    file's earlier splits plus the position within the split.  Only a small
+    table with one row per split is aggregated and joined back; the lines
+    themselves are not shuffled.  ``line_id`` orders lines by file name, then
+    line number.
     """
-    lines = spark.read.option("lineSep", "\n").text(path)
-    return lines.select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.lit(run_id).cast("long").alias("run_id"),
+    lines = spark.read.option("lineSep", "\n").text(path).select(
         F.input_file_name().alias("file_name"),
-        F.lit(None).cast("long").alias("line_no"),
+        F.input_file_block_start().alias("_split"),
+        F.monotonically_increasing_id().alias("_row"),
+        "value",
+    )
+    splits = lines.groupBy("file_name", "_split").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    files = splits.groupBy("file_name").agg(F.sum("_n").alias("_lines"))
+    earlier_files = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.withColumn("_offset", F.coalesce(F.sum("_lines").over(earlier_files), F.lit(0))).drop("_lines")
+    numbered = lines.join(splits, ["file_name", "_split"]).join(files, "file_name")
+    line_no = F.col("_before") + (F.col("_row") - F.col("_first")) + F.lit(1)
+    return numbered.select(
+        (F.col("_offset") + line_no).cast("long").alias("line_id"),
+        F.lit(run_id).cast("long").alias("run_id"),
+        "file_name",
+        line_no.cast("long").alias("line_no"),
         "value",
     )

@@ -32,3 +32,29 @@ def test_feed_and_word_list_files(spark, small_dir):
     assert sorted(r.review_id for r in loaded) == [1, 2]
     words = lexicon_entries(load_lexicon(read_lexicon_file(spark, f"{root}/words.txt", run_id=1)))
     assert words == ["darn", "heck"]
+
+
+def test_line_numbers_across_splits(spark):
+    root = shared_dir(spark, "test-line-numbers")
+    os.makedirs(root, exist_ok=True)
+    # Made-up lines of varied length in two files, split into many small pieces below.
+    files = {"a.jsonl": [f"line {i} " + "x" * (i % 7) for i in range(40)], "b.jsonl": ["", "only", "", "three"]}
+    for name, content in files.items():
+        with open(f"{root}/{name}", "w", encoding="utf-8") as f:
+            f.write("\n".join(content) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    try:
+        got = read_feed_files(spark, root, run_id=3).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    by_file = {}
+    for r in got:
+        by_file.setdefault(os.path.basename(r.file_name), {})[r.line_no] = r.value
+    for name, content in files.items():
+        assert by_file[name] == {i + 1: v for i, v in enumerate(content)}
+    ordered = sorted(got, key=lambda r: r.line_id)
+    assert [r.line_id for r in ordered] == list(range(1, len(got) + 1))
+    assert [(os.path.basename(r.file_name), r.line_no) for r in ordered] == sorted(
+        (os.path.basename(r.file_name), r.line_no) for r in got
+    )
