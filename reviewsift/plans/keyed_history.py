@@ -3,13 +3,14 @@
 ``PositionKeyedHistory`` stores each delivered line once, keyed by
 ``(file_name, line_no)``: a run repeated after a stop, or resumed from any
 point, adds nothing twice.  ``CurrentVersionTable`` keeps one row per review
-and merges batches so that only strictly newer versions replace a stored one.
-Both write a new table version per merge and record completed runs, so a job
-restarted after a failure re-reads the last complete version.
+and merges batches so that only strictly newer versions replace a stored one;
+it writes a new table version per merge, so a job restarted after a failure
+re-reads the last complete version.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,17 +47,42 @@ class _VersionedTable:
         return self.spark.read.parquet(f"{self.path}/run_log/v={self.version}")
 
 
-class PositionKeyedHistory(_VersionedTable):
-    """Stored lines keyed by position; the first delivery of a position wins."""
+class PositionKeyedHistory:
+    """Stored lines keyed by position; the first delivery of a position wins.
+
+    An append-only table partitioned by ``run_id``.  An append writes only
+    the rows whose position is not stored yet, checked against the stored
+    rows of the same files (a re-run reads the files of the run it repeats),
+    so it never rewrites what is stored.  Completed runs go to a run log
+    after their rows, so a run resumed after a stop skips what it already
+    stored and adds the rest.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def read(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.path}/rows")
+        except AnalysisException:  # nothing stored yet
+            return None
 
     def append_once(self, batch: DataFrame, run_ids: list[int]) -> None:
         order = Window.partitionBy(*POSITION).orderBy(F.col("line_id").asc())
         first = batch.withColumn("_n", F.row_number().over(order)).where("_n = 1").drop("_n")
-        existing = self.read()
-        if existing is not None:
-            first = first.join(existing.select(*POSITION), POSITION, "left_anti")
-            first = existing.unionByName(first)
-        self._commit(first, run_ids)
+        stored = self.read()
+        if stored is not None:
+            files = first.select("file_name").distinct()
+            same_files = stored.select(*POSITION).join(files, "file_name", "left_semi")
+            first = first.join(same_files, POSITION, "left_anti")
+        first.write.mode("append").partitionBy("run_id").parquet(f"{self.path}/rows")
+        self.spark.createDataFrame([(r,) for r in run_ids], "run_id long").write.mode("append").parquet(
+            f"{self.path}/run_log"
+        )
+
+    def completed_runs(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/run_log").distinct()
 
 
 class CurrentVersionTable(_VersionedTable):
