@@ -13,38 +13,10 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reviewsift.operators.versions import KEY
 
 POSITION = ["file_name", "line_no"]
-RUN_LOG = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("version", T.LongType())])
-
-
-class _VersionedTable:
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.version = 0
-        self._log: list[tuple[int, int]] = []
-
-    def _table_path(self, version: int) -> str:
-        return f"{self.path}/table/v={version}"
-
-    def read(self) -> DataFrame | None:
-        if self.version == 0:
-            return None
-        return self.spark.read.parquet(self._table_path(self.version))
-
-    def _commit(self, df: DataFrame, run_ids: list[int]) -> None:
-        nxt = self.version + 1
-        df.write.mode("overwrite").parquet(self._table_path(nxt))
-        self.version = nxt
-        self._log.extend((r, nxt) for r in run_ids)
-        self.spark.createDataFrame(self._log, RUN_LOG).write.mode("overwrite").parquet(f"{self.path}/run_log/v={nxt}")
-
-    def completed_runs(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/run_log/v={self.version}")
 
 
 class PositionKeyedHistory:
@@ -85,16 +57,50 @@ class PositionKeyedHistory:
         return self.spark.read.parquet(f"{self.path}/run_log").distinct()
 
 
-class CurrentVersionTable(_VersionedTable):
-    """One row per review; a merge replaces a row only with a strictly later instant."""
+class CurrentVersionTable:
+    """One current version per review, merged batch by batch.
+
+    A merge writes only the incoming versions that beat the stored one (a
+    strictly later published instant; ties keep what is stored), as one
+    delta per merge.  The table is the latest version per review over all
+    deltas: every delta row beat whatever was current when it was written.
+    A merge therefore writes its changes, not the table, and merging a batch
+    again writes an empty delta.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.merges = 0
+
+    def _deltas(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.path}/deltas")
+        except AnalysisException:  # nothing merged yet
+            return None
+
+    def read(self) -> DataFrame | None:
+        deltas = self._deltas()
+        if deltas is None:
+            return None
+        order = Window.partitionBy(*KEY).orderBy(F.col("published_ts").desc(), F.col("merge_seq").asc())
+        return deltas.withColumn("_n", F.row_number().over(order)).where("_n = 1").drop("_n", "merge_seq")
 
     def merge(self, incoming: DataFrame, run_ids: list[int]) -> None:
-        ranked = incoming.withColumn("_incoming", F.lit(1))
-        existing = self.read()
-        if existing is not None:
-            ranked = existing.withColumn("_incoming", F.lit(0)).unionByName(ranked)
-        order = Window.partitionBy(*KEY).orderBy(
-            F.col("published_ts").desc(), F.col("_incoming").asc(), F.col("line_id").asc()
+        order = Window.partitionBy(*KEY).orderBy(F.col("published_ts").desc(), F.col("line_id").asc())
+        best = incoming.withColumn("_n", F.row_number().over(order)).where("_n = 1").drop("_n")
+        current = self.read()
+        if current is not None:
+            stored = current.join(best.select(*KEY), KEY, "left_semi").select(
+                *KEY, F.col("published_ts").alias("_stored_ts")
+            )
+            best = best.join(stored, KEY, "left").where(
+                F.col("_stored_ts").isNull() | (F.col("published_ts") > F.col("_stored_ts"))
+            ).drop("_stored_ts")
+        self.merges += 1
+        best.withColumn("merge_seq", F.lit(self.merges)).write.mode("overwrite").parquet(
+            f"{self.path}/deltas/merge_seq={self.merges}"
         )
-        merged = ranked.withColumn("_n", F.row_number().over(order)).where("_n = 1").drop("_n", "_incoming")
-        self._commit(merged, run_ids)
+        self.spark.createDataFrame([(r, self.merges) for r in run_ids], "run_id long, merge_seq long").write.mode(
+            "append"
+        ).parquet(f"{self.path}/run_log")
