@@ -89,10 +89,15 @@ class CurrentVersionTable:
     def merge(self, incoming: DataFrame, run_ids: list[int]) -> None:
         order = Window.partitionBy(*KEY).orderBy(F.col("published_ts").desc(), F.col("line_id").asc())
         best = incoming.withColumn("_n", F.row_number().over(order)).where("_n = 1").drop("_n")
-        current = self.read()
-        if current is not None:
-            stored = current.join(best.select(*KEY), KEY, "left_semi").select(
-                *KEY, F.col("published_ts").alias("_stored_ts")
+        deltas = self._deltas()
+        if deltas is not None:
+            # Each delta row beat its predecessor, so the stored instant is the
+            # latest instant logged for the key; only keys and instants are read.
+            stored = (
+                deltas.select(*KEY, "published_ts")
+                .join(best.select(*KEY), KEY, "left_semi")
+                .groupBy(*KEY)
+                .agg(F.max("published_ts").alias("_stored_ts"))
             )
             best = best.join(stored, KEY, "left").where(
                 F.col("_stored_ts").isNull() | (F.col("published_ts") > F.col("_stored_ts"))
