@@ -66,3 +66,12 @@ def test_incremental_summary_resumes_after_a_stop(spark, small_dir):
     tables = run()
     expected = S.restaurant_summary(moderate(keep_latest_version(t.stored_rows()), entries, jobs.DEFAULT_AS_OF))
     _same(tables.summary(tables.latest()), expected)
+
+
+def test_masked_stream_equals_batch_masking(spark, small_dir):
+    from reviewsift.operators import moderation as M
+
+    t = jobs.ReviewTables(spark, small_dir)
+    streamed = jobs.masked_review_stream(spark, small_dir)
+    batch = M.with_text_measures(M.mask_words(jobs.load_reviews(spark, small_dir), t.entries())).select(*streamed.columns)
+    _same(streamed, batch)
