@@ -129,3 +129,11 @@ def test_optional_rating_contract(spark):
     df = spark.createDataFrame([(i, 1, "f", i, v) for i, v in enumerate(lines)], "line_id long, run_id long, file_name string, line_no long, value string")
     loaded = {r.review_id: r.rating for r in V.load_reviews(df, rule).collect()}
     assert loaded == {1: None, 3: 7.0}
+
+
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_json_object_job_matches_model(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    got = {r.line_id: r.ok for r in jobs.check_json_object(spark, tables_dir).collect()}
+    want = {line["line_id"]: brute.check(line["value"])["json_ok"] for line in rows(tables_dir, "feed_lines")}
+    assert got == want
