@@ -130,3 +130,20 @@ def test_venue_rating_trend_matches_model(spark, mid_dir):
             assert abs(mean - sum(rated) / len(rated)) <= 0.005 + 1e-9
         else:
             assert mean is None
+
+
+def test_processed_summary_and_future_reviews_match_model(spark, mid_dir):
+    current = _model_current(mid_dir)
+    processed = [r for r in current if not (r["ratio"] >= 0.2 and r["outdated"])]
+    model = brute.summary(processed, AS_OF)
+    got = {r.restaurant_id: r for r in jobs.processed_summary(spark, mid_dir).collect()}
+    assert set(got) == set(model)
+    for rid, m in model.items():
+        g = got[rid]
+        assert (g.review_count, g.average_review_length, g.age_oldest, g.age_newest, g.age_average) == (
+            m["review_count"], m["average_review_length"], m["age_oldest"], m["age_newest"], m["age_average"]
+        )
+    future = {(r.restaurant_id, r.review_id): r.review_age for r in jobs.future_dated_reviews(spark, mid_dir).collect()}
+    assert future == {
+        (r["restaurant_id"], r["review_id"]): brute.age(r["published_ts"], AS_OF) for r in current if r["published_ts"] > AS_OF
+    }
