@@ -147,3 +147,27 @@ def test_processed_summary_and_future_reviews_match_model(spark, mid_dir):
     assert future == {
         (r["restaurant_id"], r["review_id"]): brute.age(r["published_ts"], AS_OF) for r in current if r["published_ts"] > AS_OF
     }
+
+
+def test_routing_counts_and_age_quantiles_match_model(spark, mid_dir):
+    import math
+    from collections import Counter, defaultdict
+
+    current = _model_current(mid_dir)
+    cases = Counter()
+    ages = defaultdict(list)
+    for r in current:
+        p, o = r["ratio"] >= 0.2, r["outdated"]
+        cases[(r["restaurant_id"], "clean" if not p and not o else "profane_only" if p and not o else "outdated_only" if o and not p else "both")] += 1
+        ages[r["restaurant_id"]].append(brute.age(r["published_ts"], AS_OF))
+    for r in jobs.routing_case_counts(spark, mid_dir).collect():
+        for case in ("clean", "profane_only", "outdated_only", "both"):
+            assert getattr(r, case) == cases[(r.restaurant_id, case)]
+    for r in jobs.approx_review_age_quantiles(spark, mid_dir).collect():
+        values = sorted(ages[r.restaurant_id])
+        n = len(values)
+        assert r.n == n
+        slack = max(1, math.ceil(0.01 * n))
+        for q, got in ((0.5, r.age_p50), (0.9, r.age_p90)):
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert any(abs(k - math.ceil(q * n)) <= slack for k in ranks)
