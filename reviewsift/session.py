@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -71,20 +74,15 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per context).
 
-    Pandas UDFs run in executor Python processes; the package is zipped into
-    the shared folder and added with ``addPyFile``, as ``--py-files`` would.
+    The package is zipped on the machine that runs the driver program and
+    handed to ``addPyFile``, which copies it to every executor, as
+    ``--py-files`` would.
     """
-    import os
-    import zipfile
-
     app_id = spark.sparkContext.applicationId
     if app_id in _SHIPPED:
         return
+    archive = f"{tempfile.mkdtemp(prefix='reviewsift-')}/reviewsift.zip"
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = shared_dir(spark, "pyfiles")
-    local_target = target[len("file:"):] if target.startswith("file:") else target
-    os.makedirs(local_target, exist_ok=True)
-    archive = f"{local_target}/reviewsift.zip"
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(package_dir):
             for name in files:
