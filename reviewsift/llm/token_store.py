@@ -9,9 +9,11 @@ position with a stored fingerprint, so one document is read by one seek.
 from __future__ import annotations
 
 import io
+import re
+import struct
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reviewsift.llm.staging import SharedFile, open_shared, staged
-from reviewsift.llm.words import mix
+from reviewsift.llm.words import LOWER, mix
 from reviewsift.session import shared_dir, ship_package
 
 SHARD_DOCS = 500_000
-CACHED_WORDS = 300_000
-READ_IDS = 4_000_000
+CACHED_PIECES = 600_000
+READ_IDS = 1_000_000
 
 _MANIFEST = pa.schema(
     {"task": pa.int32(), "shard": pa.int32(), "payload": pa.string(), "index": pa.string(), "n_docs": pa.int64(), "n_tokens": pa.int64()}
@@ -120,31 +122,54 @@ class Shard:
         self._payload.close()
 
 
-class _WordEncoder:
-    """Encodes texts word by word, each distinct word once.
+class WordEncoder:
+    """Encodes texts piece by piece, each distinct piece once.
 
-    The vocabulary's rules never join characters across white space, so the
-    ids of a text are those of its words in order.
+    The vocabulary's rules lower-case the text and never join characters across
+    white space, nor an ASCII letter with a sign after it, apostrophes aside.
+    The ids of a text are therefore those of its pieces in order.
     """
 
+    _LETTER_THEN_SIGN = re.compile(rb"(?<=[a-z])(?=[!-&(-/:-@\[-`{-~])")
+
     def __init__(self, tokenizer_json: str) -> None:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
-        self.vocabulary_size = self._tokenizer.get_vocab_size()
-        self._ids: dict[bytes, list[int]] = {}
-
-    def encode(self, texts: list[str | None]) -> Iterator[list[int]]:
-        for text in texts:
-            words = (text or "").encode("utf-8", "replace").split()
-            if new := list(set(words).difference(self._ids)):
-                if len(self._ids) > CACHED_WORDS:
-                    self._ids.clear()
-                    new = list(set(words))
-                encoded = self._tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-                self._ids.update(zip(new, (e.ids for e in encoded)))
-            yield list(chain.from_iterable(map(self._ids.__getitem__, words)))
+        self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self._code = "H" if self.dtype.itemsize == 2 else "I"
+        self._ids: dict[bytes, bytes] = {}
+
+    def encode(self, text: str | None) -> bytes:
+        """The text's ids in the store's number format."""
+        lowered = (text or "").encode("utf-8", "replace").translate(LOWER)
+        pieces = self._LETTER_THEN_SIGN.sub(b" ", lowered).split()
+        new = set(pieces).difference(self._ids)
+        if len(self._ids) + len(new) > CACHED_PIECES:
+            self._ids.clear()
+            new = set(pieces)
+        self._learn(new)
+        return b"".join(map(self._ids.__getitem__, pieces))
+
+    def _learn(self, pieces: set[bytes]) -> None:
+        others = []
+        for piece in pieces:
+            if piece.isalpha():  # ASCII letters only: one word that the rules leave as it is
+                self._ids[piece] = self._packed([token.id for token in self._tokenizer.model.tokenize(piece.decode())])
+            else:
+                others.append(piece)
+        for piece, found in zip(others, self._tokenizer.encode_batch_fast([piece.decode() for piece in others], add_special_tokens=False)):
+            self._ids[piece] = self._packed(found.ids)
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self._code}", *ids)
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder per worker process, which keeps what it has learnt from task to task."""
+    return WordEncoder(tokenizer_json)
 
 
 class _ShardWriter:
@@ -157,10 +182,10 @@ class _ShardWriter:
     def __len__(self) -> int:
         return len(self._keys)
 
-    def add(self, key: int | None, ids: list[int]) -> None:
-        self._payload.write(np.array(ids, dtype=self._dtype).tobytes())
+    def add(self, key: int | None, ids: bytes) -> None:
+        self._payload.write(ids)
         self._keys.append(key)
-        self._lengths.append(len(ids))
+        self._lengths.append(len(ids) // self._dtype.itemsize)
 
     def close(self, task: int, shard: int) -> dict:
         self._payload.close()
@@ -207,14 +232,14 @@ def write_token_store(docs: DataFrame, tokenizer_path: str, end_id: int, id_col:
     folder = shared_dir(spark, "token-store")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _WordEncoder(rules.value)
-        dtype = np.dtype("<u2" if max(encoder.vocabulary_size, end_id + 1) <= 1 << 16 else "<u4")
+        encoder = _encoder(rules.value)
+        end = np.array([end_id], dtype=encoder.dtype).tobytes()
         task, shard, writer = TaskContext.get().partitionId(), 0, None
         rows = []
         for batch in batches:
-            for key, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
-                writer = writer or _ShardWriter(folder, dtype)
-                writer.add(key, [*ids, end_id])
+            for key, text in zip(batch.column(0), batch.column(1)):
+                writer = writer or _ShardWriter(folder, encoder.dtype)
+                writer.add(key.as_py(), encoder.encode(text.as_py()) + end)
                 if len(writer) >= SHARD_DOCS:
                     rows.append(writer.close(task, shard))
                     writer, shard = None, shard + 1
