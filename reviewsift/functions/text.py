@@ -1,7 +1,7 @@
 """Masking unwanted words and the counts derived from masked text.
 
 Masking rule: entries apply one after another in list order.  A match is the
-entry's characters taken literally, case ignored, not preceded by a word
+entry's characters taken literally, under simple case folding, not preceded by a word
 character, together with every word character that follows it; each match
 becomes exactly five asterisks.  Word characters are Unicode letters, digits
 and underscore.
@@ -9,7 +9,7 @@ and underscore.
 Each entry becomes one Java regular expression evaluated by
 ``regexp_replace``, so masking stays inside whole-stage codegen.  Runs of
 consecutive entries made only of word characters are merged into one
-alternation: such a match always spans a whole word, so masking with any of
+pattern: such a match always spans a whole word, so masking with any of
 them cannot create or destroy a match of another, and one pass gives the same
 text as one pass per entry.
 """
@@ -22,61 +22,72 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reviewsift.functions.folding import any_case, fold
+
 MASK = "*****"
 WORD_CLASS = r"[\p{L}\p{N}_]"
 NOT_AFTER_WORD = r"(?<![\p{L}\p{N}_])"
-FLAGS = "(?iu)"
-
-# Lexicons are collected to the driver to become regex literals; a list past
-# this size is rejected rather than compiled into an unbounded expression.
-MAX_LEXICON_ENTRIES = 20_000
 
 
 def is_word_char(ch: str) -> bool:
     return ch == "_" or unicodedata.category(ch)[0] in ("L", "N")
 
 
-def quote(entry: str) -> str:
-    """Quote an entry so every character is taken literally."""
-    return r"\Q" + entry.replace(r"\E", r"\E\\E\Q") + r"\E"
+def _literal(entry: str) -> str:
+    """Every character of an entry taken literally, in any case."""
+    return "".join(map(any_case, entry))
 
 
 def first_char_guard(entries: Sequence[str]) -> str:
     """A lookahead for the entries' first characters.
 
     Most positions in a text start no entry; one class test rejects them
-    before the alternatives are tried.  The class is matched under the same
-    case-insensitive flags as the entries, so it never rejects a match.
+    before the entries are tried.
     """
-    firsts = sorted({e[0] for e in entries if e})
-    return "(?=[" + "".join(c if c.isalnum() else "\\" + c for c in firsts) + "])"
+    return "(?=[" + "".join(sorted({any_case(e[0]) for e in entries if e})) + "])"
 
 
 def entry_pattern(entry: str) -> str:
-    return f"{FLAGS}{first_char_guard([entry])}{NOT_AFTER_WORD}{quote(entry)}{WORD_CLASS}*"
+    return f"{first_char_guard([entry])}{NOT_AFTER_WORD}{_literal(entry)}{WORD_CLASS}*"
+
+
+def tree_pattern(entries: Sequence[str]) -> str:
+    """One pattern for all of ``entries``, which share their common beginnings.
+
+    A match takes in the rest of the word, so an entry that begins with another
+    one adds nothing and is left out.
+    """
+    tree: dict = {}
+    for entry in entries:
+        node = tree
+        for char in fold(entry):
+            if None in node:
+                break
+            node = node.setdefault(char, {})
+        else:
+            node.clear()
+            node[None] = {}
 
+    def pattern(node: dict) -> str:
+        branches = [any_case(char) + pattern(below) for char, below in node.items() if char is not None]
+        return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})" if branches else ""
 
-def alternation_pattern(entries: Sequence[str]) -> str:
-    body = "|".join(quote(e) for e in entries)
-    return f"{FLAGS}{first_char_guard(entries)}{NOT_AFTER_WORD}(?:{body}){WORD_CLASS}*"
+    return f"{first_char_guard(entries)}{NOT_AFTER_WORD}{pattern(tree)}{WORD_CLASS}*"
 
 
 def prefix_pattern(entries: Sequence[str]) -> str:
     """Matches the start of each word that begins with one of ``entries``."""
     words = list(dict.fromkeys(entries))
-    body = "|".join(quote(e) for e in words)
-    return f"{FLAGS}{first_char_guard(words)}{NOT_AFTER_WORD}(?:{body})"
+    return f"{first_char_guard(words)}{NOT_AFTER_WORD}(?:{'|'.join(map(_literal, words))})"
 
 
 def entry_groups(entries: Sequence[str]) -> list[list[int]]:
     """Entry positions grouped so each group can be applied in one regex pass.
 
     A group is either one entry, or a run of consecutive entries made only of
-    word characters (their matches are whole words, so one alternation gives
+    word characters (their matches are whole words, so one pattern gives
     the same text as applying them one by one).
     """
-    if len(entries) > MAX_LEXICON_ENTRIES:
-        raise ValueError(f"lexicon has {len(entries)} entries; at most {MAX_LEXICON_ENTRIES} are supported")
     groups: list[list[int]] = []
     run: list[int] = []
     for i, entry in enumerate(entries):
@@ -94,7 +105,7 @@ def entry_groups(entries: Sequence[str]) -> list[list[int]]:
 
 def group_pattern(entries: Sequence[str], group: Sequence[int]) -> str:
     words = list(dict.fromkeys(entries[i] for i in group))
-    return entry_pattern(words[0]) if len(words) == 1 else alternation_pattern(words)
+    return entry_pattern(words[0]) if len(words) == 1 else tree_pattern(words)
 
 
 def mask_patterns(entries: Sequence[str]) -> list[str]:
@@ -127,14 +138,13 @@ def mask_ratio(masks: Column, tokens: Column) -> Column:
     Computed in integers: floor((200 k + n) / (2 n)) / 100 is k / n rounded
     half up, with no binary rounding of the quotient.
     """
-    hundredths = _long_floor_div(F.lit(200) * masks + tokens, F.lit(2) * tokens)
+    hundredths = whole_div(F.lit(200) * masks + tokens, F.lit(2) * tokens)
     return F.when(masks > 0, hundredths / F.lit(100.0)).otherwise(F.lit(0.0))
 
 
-def _long_floor_div(numerator: Column, denominator: Column) -> Column:
-    # Both operands are non-negative longs, so decimal division then a cast
-    # to long floors exactly.
-    return (numerator.cast("decimal(38,0)") / denominator.cast("decimal(38,0)")).cast("long")
+def whole_div(numerator: Column, denominator: Column) -> Column:
+    """Integer division truncated toward zero, exact for all longs; null for a divisor of 0."""
+    return F.call_function("div", numerator.cast("long"), F.nullif(denominator.cast("long"), F.lit(0).cast("long")))
 
 
 def review_length(masked: Column) -> Column:

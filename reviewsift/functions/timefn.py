@@ -11,6 +11,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reviewsift.functions.text import whole_div
+
 # publishedAt shape: 4-digit year, 1-2 digit month/day/hour/minute/second,
 # 1 to 6 fraction digits, T and Z in either case, nothing before or after.
 PUBLISHED_AT_SHAPE = r"\A\d{4}-\d{1,2}-\d{1,2}[Tt]\d{1,2}:\d{1,2}:\d{1,2}\.\d{1,6}[Zz]\z"
@@ -89,18 +91,7 @@ def is_outdated(ts: Column, as_of: dt.datetime | str) -> Column:
 
 def review_age(ts: Column, as_of: dt.datetime | str) -> Column:
     """Whole days from publication to ``as_of``, truncated toward zero."""
-    return truncating_div(F.unix_micros(as_of_literal(as_of)) - F.unix_micros(ts), MICROS_PER_DAY)
-
-
-def truncating_div(numerator: Column, denominator: int) -> Column:
-    """Integer division truncated toward zero, exact for any 64-bit numerator."""
-    exact = numerator.cast("decimal(20,0)") / F.lit(denominator).cast("decimal(20,0)")
-    return exact.cast("long")
-
-
-def truncating_div_columns(numerator: Column, denominator: Column) -> Column:
-    """Integer division of two long columns, truncated toward zero."""
-    return (numerator.cast("decimal(38,0)") / denominator.cast("decimal(38,0)")).cast("long")
+    return whole_div(F.unix_micros(as_of_literal(as_of)) - F.unix_micros(ts), F.lit(MICROS_PER_DAY))
 
 
 def run_stamp(as_of: dt.datetime | str) -> str:

@@ -30,7 +30,7 @@ from reviewsift.sources import contracts as C
 from reviewsift.sources import feed as FD
 from reviewsift.sources import history as H
 from reviewsift.sources import lexicon as L
-from reviewsift.sources.tables import read_table, spread
+from reviewsift.sources.tables import read_table
 
 # The start of the latest run in the stored tables: the fixed "now" jobs use
 # unless given another.
@@ -52,11 +52,11 @@ class ReviewTables:
 
     @cached_property
     def feed_lines(self) -> DataFrame:
-        return spread(self.read("feed_lines"))
+        return self.read("feed_lines")
 
     @cached_property
     def review_history(self) -> DataFrame:
-        return spread(self.read("review_history"))
+        return self.read("review_history")
 
     @property
     def runs(self) -> DataFrame:
@@ -87,6 +87,10 @@ class ReviewTables:
     def current_detail(self, as_of=DEFAULT_AS_OF) -> DataFrame:
         return M.current_reviews_detail(self.stored_rows(), self.entries(), as_of)
 
+    def current_versions(self, as_of=DEFAULT_AS_OF) -> DataFrame:
+        """Current reviews with ages only, for reports that never look at the text."""
+        return M.with_time_measures(VS.keep_latest_version(self.stored_rows()), as_of)
+
 
 # --- sources --------------------------------------------------------------
 
@@ -262,7 +266,7 @@ def routing_case_counts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
 
 
 def future_dated_reviews(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return R.future_dated_reviews(ReviewTables(spark, tables_dir).current_detail(as_of), as_of)
+    return R.future_dated_reviews(ReviewTables(spark, tables_dir).current_versions(as_of), as_of)
 
 
 def moderation_audit_sample(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, seed: int = 7) -> DataFrame:
@@ -278,12 +282,12 @@ def restaurant_summary(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
 
 
 def agg_review_count(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    current = ReviewTables(spark, tables_dir).current_detail(as_of)
+    current = ReviewTables(spark, tables_dir).current_versions(as_of)
     return current.groupBy("restaurant_id").agg(F.count("review_id").alias("review_count"))
 
 
 def agg_average_rating(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    current = ReviewTables(spark, tables_dir).current_detail(as_of)
+    current = ReviewTables(spark, tables_dir).current_versions(as_of)
     return current.groupBy("restaurant_id").agg(S.round_half_up_2(F.avg("rating")).alias("average_rating"))
 
 
@@ -292,7 +296,7 @@ def agg_average_length(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
 
 
 def agg_review_age(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return restaurant_summary(spark, tables_dir, as_of).select("restaurant_id", "age_oldest", "age_newest", "age_average")
+    return S.review_ages(ReviewTables(spark, tables_dir).current_versions(as_of))
 
 
 def processed_summary(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -302,7 +306,7 @@ def processed_summary(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF)
 
 def venue_rating_trend(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Monthly count and mean rating of each venue's current reviews, by publication month."""
-    return S.venue_rating_trend(ReviewTables(spark, tables_dir).current_detail(as_of))
+    return S.venue_rating_trend(ReviewTables(spark, tables_dir).current_versions(as_of))
 
 
 def check_summary_contract(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -316,11 +320,11 @@ def approx_distinct_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_rating_quantiles(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return A.approx_rating_quantiles(ReviewTables(spark, tables_dir).current_detail(as_of))
+    return A.approx_rating_quantiles(ReviewTables(spark, tables_dir).current_versions(as_of))
 
 
 def approx_review_age_quantiles(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return A.approx_review_age_quantiles(ReviewTables(spark, tables_dir).current_detail(as_of))
+    return A.approx_review_age_quantiles(ReviewTables(spark, tables_dir).current_versions(as_of))
 
 
 def approx_top_masked_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -338,9 +342,7 @@ def lexicon_dead_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lexicon_entry_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ReviewTables(spark, tables_dir)
-    rows = t.lexicon.select("entry_id", "word").orderBy("entry_id").limit(X.MAX_LEXICON_ENTRIES + 1).collect()
-    if len(rows) > X.MAX_LEXICON_ENTRIES:
-        raise ValueError("lexicon too large for per-entry analysis")
+    rows = t.lexicon.select("entry_id", "word").orderBy("entry_id").collect()
     latest = VS.keep_latest_version(t.stored_rows())
     return LT.lexicon_entry_hits(latest, t.lexicon, [(r.entry_id, r.word) for r in rows])
 
@@ -562,7 +564,7 @@ def _current_stream(spark: SparkSession, tables_dir: str):
     H.typed_history(t.read("review_history")).select(*FS.TYPED_COLUMNS).write.parquet(folders.history_landing)
     history = spark.readStream.schema(
         spark.read.parquet(folders.history_landing).schema
-    ).option("maxFilesPerTrigger", 1).parquet(folders.history_landing)
+    ).option("maxBytesPerTrigger", FS.BATCH_BYTES).parquet(folders.history_landing)
     feed = FS._typed(_feed_stream(spark, t, folders), rule).where("valid").select(*FS.TYPED_COLUMNS)
     FS.current_versions(history.unionByName(feed), folders.changes, folders.checkpoint)
     return folders, entries
@@ -588,7 +590,7 @@ def restaurant_summary_stream(spark: SparkSession, tables_dir: str, as_of=DEFAUL
     H.typed_history(t.read("review_history")).select(*FS.TYPED_COLUMNS).write.parquet(folders.history_landing)
     history = spark.readStream.schema(
         spark.read.parquet(folders.history_landing).schema
-    ).option("maxFilesPerTrigger", 1).parquet(folders.history_landing)
+    ).option("maxBytesPerTrigger", FS.BATCH_BYTES).parquet(folders.history_landing)
     feed = FS._typed(_feed_stream(spark, t, folders), rule).where("valid").select(*FS.TYPED_COLUMNS)
     tables = SS.maintain_summary(history.unionByName(feed), entries, as_of, folders.tables, folders.checkpoint)
     last = tables.latest()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewsift.functions import text as X
+from reviewsift.functions.folding import folded
 from reviewsift.functions.columns import with_column_once
 
 WORD_START = r"\A[\p{L}\p{N}_]"
@@ -33,14 +34,14 @@ def lexicon_dead_entries(lexicon: DataFrame) -> DataFrame:
     expanded into its own prefixes and equi-joined with the folded entries,
     so no pair of unrelated entries is ever formed.
     """
-    folded = lexicon.select("entry_id", "word", F.lower("word").alias("folded"))
-    prefixes = folded.select(
+    words = lexicon.select("entry_id", "word", folded(F.col("word")).alias("folded"))
+    prefixes = words.select(
         "entry_id",
         "word",
         F.explode(F.sequence(F.lit(1), F.length("folded"))).alias("_n"),
         "folded",
     ).select("entry_id", "word", F.substring("folded", F.lit(1), F.col("_n")).alias("prefix"))
-    coverers = folded.where(F.col("word").rlike(WORD_START)).select(
+    coverers = words.where(F.col("word").rlike(WORD_START)).select(
         F.col("entry_id").alias("covered_by"), F.col("folded").alias("prefix")
     )
     joined = prefixes.join(coverers, "prefix").where(F.col("covered_by") < F.col("entry_id"))
@@ -144,5 +145,5 @@ def masked_words(reviews: DataFrame, entries: Sequence[str]) -> DataFrame:
     if not words:
         return reviews.sparkSession.createDataFrame([], "word string")
     return current.select(F.explode(F.flatten(F.array(*[F.col(w) for w in words]))).alias("word")).select(
-        F.lower("word").alias("word")
+        folded(F.col("word")).alias("word")
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewsift.functions.text import _long_floor_div
+from reviewsift.functions.text import whole_div
 
 SUMMARY_COLUMNS = [
     "restaurant_id", "review_count", "average_rating", "average_review_length",
@@ -45,15 +45,20 @@ def restaurant_summary(current_detail: DataFrame, group_cols: tuple[str, ...] =
         *keys,
         "review_count",
         round_half_up_2(F.col("_mean_rating")).alias("average_rating"),
-        _long_floor_div(F.col("_length_sum"), F.col("_length_n")).alias("average_review_length"),
+        whole_div(F.col("_length_sum"), F.col("_length_n")).alias("average_review_length"),
         "age_oldest",
         "age_newest",
-        _truncating_long_div(F.col("_age_sum"), F.col("_age_n")).alias("age_average"),
+        whole_div(F.col("_age_sum"), F.col("_age_n")).alias("age_average"),
     )
 
 
-def _truncating_long_div(numerator, denominator):
-    return (numerator.cast("decimal(38,0)") / denominator.cast("decimal(38,0)")).cast("long")
+def review_ages(current: DataFrame) -> DataFrame:
+    """Oldest, newest and mean age in whole days of each venue's current reviews."""
+    return current.groupBy("restaurant_id").agg(
+        F.max("review_age").alias("age_oldest"),
+        F.min("review_age").alias("age_newest"),
+        whole_div(F.sum("review_age"), F.count("review_age")).alias("age_average"),
+    )
 
 
 def nested_summary(summary: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -36,7 +36,8 @@ def late_versions(rows: DataFrame) -> DataFrame:
     line_id, a newer version had already arrived, and it is the earliest one.
     """
     instants = rows.withColumn("_micros", F.unix_micros("published_ts"))
-    later = Window.partitionBy(*KEY).orderBy("_micros").rangeBetween(1, Window.unboundedFollowing)
+    # From the newest version on, so that the frame only ever grows.
+    later = Window.partitionBy(*KEY).orderBy(F.desc("_micros")).rangeBetween(Window.unboundedPreceding, -1)
     flagged = instants.withColumn("newer_line_id", F.min("line_id").over(later))
     return flagged.where(F.col("newer_line_id") < F.col("line_id")).select(
         "line_id", "run_id", *KEY, "published_at", "newer_line_id"

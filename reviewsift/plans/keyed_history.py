@@ -4,8 +4,8 @@
 ``(file_name, line_no)``: a run repeated after a stop, or resumed from any
 point, adds nothing twice.  ``CurrentVersionTable`` keeps one row per review
 and merges batches so that only strictly newer versions replace a stored one;
-it writes a new table version per merge, so a job restarted after a failure
-re-reads the last complete version.
+each merge adds its changes to those stored and never replaces any, so a job
+may open the table again at any time.
 """
 
 from __future__ import annotations
@@ -71,7 +71,6 @@ class CurrentVersionTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.merges = 0
 
     def _deltas(self) -> DataFrame | None:
         try:
@@ -86,7 +85,17 @@ class CurrentVersionTable:
         order = Window.partitionBy(*KEY).orderBy(F.col("published_ts").desc(), F.col("merge_seq").asc())
         return deltas.withColumn("_n", F.row_number().over(order)).where("_n = 1").drop("_n", "merge_seq")
 
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.path}/run_log")
+        except AnalysisException:  # nothing merged yet
+            return None
+
     def merge(self, incoming: DataFrame, run_ids: list[int]) -> None:
+        """Merge the runs' rows; does nothing when all of them are merged already."""
+        log = self._log()
+        if log is not None and log.where(F.col("run_id").isin(run_ids)).select("run_id").distinct().count() == len(set(run_ids)):
+            return
         order = Window.partitionBy(*KEY).orderBy(F.col("published_ts").desc(), F.col("line_id").asc())
         best = incoming.withColumn("_n", F.row_number().over(order)).where("_n = 1").drop("_n")
         deltas = self._deltas()
@@ -102,10 +111,10 @@ class CurrentVersionTable:
             best = best.join(stored, KEY, "left").where(
                 F.col("_stored_ts").isNull() | (F.col("published_ts") > F.col("_stored_ts"))
             ).drop("_stored_ts")
-        self.merges += 1
-        best.withColumn("merge_seq", F.lit(self.merges)).write.mode("overwrite").parquet(
-            f"{self.path}/deltas/merge_seq={self.merges}"
-        )
-        self.spark.createDataFrame([(r, self.merges) for r in run_ids], "run_id long, merge_seq long").write.mode(
+        # The number follows what is stored, a merge that stopped before its log entry included.
+        stored_seqs = [table.agg(F.max("merge_seq")).first()[0] or 0 for table in (deltas, log) if table is not None]
+        merge_seq = max(stored_seqs, default=0) + 1
+        best.withColumn("merge_seq", F.lit(merge_seq)).write.mode("append").partitionBy("merge_seq").parquet(f"{self.path}/deltas")
+        self.spark.createDataFrame([(r, merge_seq) for r in run_ids], "run_id long, merge_seq long").write.mode(
             "append"
         ).parquet(f"{self.path}/run_log")

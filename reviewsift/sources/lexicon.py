@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewsift.functions.text import MAX_LEXICON_ENTRIES
-
 # Unicode white space as a trimming rule sees it: the White_Space property
 # plus the information separators U+001C to U+001F.
 EDGE_WHITE_SPACE = r"(?U)\A[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+\z"
@@ -59,24 +57,20 @@ def read_lexicon_file(spark: SparkSession, path: str, run_id: int, first_entry_i
 def lexicon_entries(lexicon: DataFrame, up_to_run: int | None = None) -> list[str]:
     """Entry words in application order, for compiling into masking expressions.
 
-    The list is configuration-sized; its size is checked before it is
-    brought to the driver.
+    The list is configuration that people maintain; it does not grow with the
+    reviews.
     """
     if up_to_run is not None:
         lexicon = lexicon.where(F.col("run_id") <= F.lit(up_to_run))
-    rows = lexicon.select("entry_id", "word").orderBy("entry_id").limit(MAX_LEXICON_ENTRIES + 1).collect()
-    if len(rows) > MAX_LEXICON_ENTRIES:
-        raise ValueError(f"lexicon exceeds {MAX_LEXICON_ENTRIES} entries")
+    rows = lexicon.select("entry_id", "word").orderBy("entry_id").collect()
     return [r.word for r in rows]
 
 
 def lexicon_versions(lexicon: DataFrame) -> list[tuple[int, list[str]]]:
     """(run_id, words added by that run) in run order; each run extends the list."""
     rows = (
-        lexicon.select("entry_id", "run_id", "word").orderBy("entry_id").limit(MAX_LEXICON_ENTRIES + 1).collect()
+        lexicon.select("entry_id", "run_id", "word").orderBy("entry_id").collect()
     )
-    if len(rows) > MAX_LEXICON_ENTRIES:
-        raise ValueError(f"lexicon exceeds {MAX_LEXICON_ENTRIES} entries")
     versions: dict[int, list[str]] = {}
     for r in rows:
         versions.setdefault(r.run_id, []).append(r.word)

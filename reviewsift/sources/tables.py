@@ -64,20 +64,3 @@ SCHEMAS = {
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over every core when the input has fewer partitions than cores.
-
-    Parsing and masking are CPU-bound; a feed held in one large file would
-    otherwise be processed by a single task.  On a cluster reading many files
-    the input already has more partitions than cores and nothing changes.
-    """
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without an RDD view (Spark Connect) keep the input as read
-        return df
-    if partitions < parallelism:
-        return df.repartition(parallelism)
-    return df

@@ -169,10 +169,10 @@ class IncrementalSummary:
             "restaurant_id",
             F.col("n").alias("review_count"),
             round_half_up_2(F.when(F.col("rating_n") > 0, F.col("rating_sum") / F.col("rating_n"))).alias("average_rating"),
-            X._long_floor_div(F.col("length_sum"), F.col("n")).alias("average_review_length"),
+            X.whole_div(F.col("length_sum"), F.col("n")).alias("average_review_length"),
             "age_oldest",
             "age_newest",
-            TF.truncating_div_columns(F.col("age_sum"), F.col("n")).alias("age_average"),
+            X.whole_div(F.col("age_sum"), F.col("n")).alias("age_average"),
         ).select(*SUMMARY_COLUMNS)
 
 

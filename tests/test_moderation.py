@@ -171,3 +171,36 @@ def test_routing_counts_and_age_quantiles_match_model(spark, mid_dir):
         for q, got in ((0.5, r.age_p50), (0.9, r.age_p90)):
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert any(abs(k - math.ceil(q * n)) <= slack for k in ranks)
+
+
+def test_masking_uses_simple_case_folding(spark):
+    from pyspark.sql import functions as F
+
+    from reviewsift.functions.text import mask_text
+
+    # Made-up words with letters whose case forms differ between folding rules.
+    words = ["dirt", "Kelvin", "mess", "σας", "a.b", "stra\u00dfe", "x", "xy"]
+    texts = ["D\u0130rt d\u0131rt DIRTY", "\u212aelvins kelvin", "me\u017f\u017f MESS", "\u03a3\u0391\u03a3 \u03c3\u03b1\u03c3", "A.B a-b", "STRA\u1e9eE strasse", "xylo ax _x X"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", mask_text(F.col("text"), words).alias("masked")).collect()
+    assert {r.text: r.masked for r in rows} == {t: brute.mask(t, words) for t in texts}
+    assert brute.mask(texts[0], words) == "D\u0130rt d\u0131rt *****"
+
+
+def test_masking_with_a_long_word_list(spark):
+    from pyspark.sql import functions as F
+
+    from reviewsift.functions.text import mask_text
+
+    words = [f"w{k:05d}x" for k in range(25_000)]
+    row = spark.createDataFrame([("w00000x w24999xyz w25000x w1x",)], "text string").select(mask_text(F.col("text"), words).alias("m")).first()
+    assert row.m == "***** ***** w25000x w1x"
+
+
+def test_whole_division_truncates(spark):
+    from pyspark.sql import functions as F
+
+    from reviewsift.functions.text import whole_div
+
+    pairs = [(409_999_997, 10_000_000, 40), (-7, 2, -3), (2**62, 3, 2**62 // 3), (1, 0, None)]
+    rows = spark.createDataFrame(pairs, "a long, b long, want long").select("want", whole_div(F.col("a"), F.col("b")).alias("got")).collect()
+    assert [r.got for r in rows] == [r.want for r in rows]

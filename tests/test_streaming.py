@@ -16,7 +16,7 @@ def test_ingest_equals_load_and_survives_restart(spark, small_dir):
     t = jobs.ReviewTables(spark, small_dir)
     rule = t.contract()
     root = shared_dir(spark, "test-ingest")
-    FS.stage_landing(t.read("feed_lines"), f"{root}/landing", files=3)
+    FS.stage_landing(t.read("feed_lines"), f"{root}/landing")
     for _ in range(2):  # the second start resumes from the checkpoint and finds nothing new
         FS.ingest(FS.read_feed_stream(spark, f"{root}/landing"), rule, f"{root}/history", f"{root}/quarantine", f"{root}/cp")
     history = spark.read.parquet(f"{root}/history").select(*FS.TYPED_COLUMNS)
@@ -53,7 +53,7 @@ def test_incremental_summary_resumes_after_a_stop(spark, small_dir):
     feed = t.read("feed_lines")
     cut = feed.selectExpr("percentile_disc(0.5) within group (order by line_id)").first()[0]
     H.typed_history(t.read("review_history")).select(*FS.TYPED_COLUMNS).write.parquet(f"{root}/history")
-    FS.stage_landing(feed.where(f"line_id <= {cut}"), f"{root}/landing", files=2)
+    FS.stage_landing(feed.where(f"line_id <= {cut}"), f"{root}/landing")
 
     def run():
         history = spark.readStream.schema(spark.read.parquet(f"{root}/history").schema).parquet(f"{root}/history")
