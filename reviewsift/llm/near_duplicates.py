@@ -33,6 +33,8 @@ BANDS = 32
 #: Differing two-bit fields of 128 that a pair may have: 24 are expected at a
 #: similarity of 0.75, and 52 lie more than six deviations above.
 SKETCH_LIMIT = 52
+#: Longs of the parity sketch that follows the four of two-bit fields.
+PARITY = range(4, 12)
 
 _SIGNATURE = "doc_id long, n_shingles long, set_id array<long>, bands array<long>, sketch array<long>"
 
@@ -57,6 +59,19 @@ def signatures(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return values.reshape(texts, BINS)
 
 
+def parities(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One bit per slot and text: whether an odd number of its shingles fall there.
+
+    The parities of two texts differ in at most as many bits as there are
+    shingles that only one of them has.
+    """
+    slots = np.zeros((len(ends) - 1) * len(PARITY), dtype=np.uint64)
+    owner = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
+    slot = (hashes & np.uint64(64 * len(PARITY) - 1)).astype(np.int64)
+    np.bitwise_xor.at(slots, owner * len(PARITY) + (slot >> 6), np.uint64(1) << (slot & 63).astype(np.uint64))
+    return slots.reshape(-1, len(PARITY)).view(np.int64)
+
+
 def _describe(width: int):
     """Batches of (doc_id, text) to one signature row per document with words."""
 
@@ -82,7 +97,7 @@ def _describe(width: int):
                     [
                         pa.array(block[there].astype(np.int64)),
                         pa.array(sizes[there].astype(np.int64)),
-                        *(_lists(x) for x in (set_id, bands, np.concatenate(sketch, axis=1))),
+                        *(_lists(x) for x in (set_id, bands, np.concatenate([*sketch, parities(hashes, ends)], axis=1))),
                     ],
                     names=["doc_id", "n_shingles", "set_id", "bands", "sketch"],
                 )
@@ -121,15 +136,21 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, threshold: int) -
 
 
 def _alike(x: str, y: str, threshold: int) -> F.Column:
-    """Whether sizes and sketches of two texts allow the threshold."""
+    """Whether sizes and sketches of two texts allow the threshold.
+
+    The parity test never fails a pair that reaches it: such texts have at most
+    ``(100 - threshold) / (100 + threshold)`` of their shingles not in common.
+    """
     differ = sum(
         F.bit_count(
             F.col(f"{x}.sketch")[k].bitwiseXOR(F.col(f"{y}.sketch")[k]).bitwiseOR(F.col(f"{x}.sketch")[k + 2].bitwiseXOR(F.col(f"{y}.sketch")[k + 2]))
         )
         for k in (0, 1)
     )
+    odd = sum(F.bit_count(F.col(f"{x}.sketch")[k].bitwiseXOR(F.col(f"{y}.sketch")[k])) for k in PARITY)
+    apart = (100 + threshold) * odd <= (100 - threshold) * (F.col(f"{x}.n_shingles") + F.col(f"{y}.n_shingles"))
     small, large = F.least(f"{x}.n_shingles", f"{y}.n_shingles"), F.greatest(f"{x}.n_shingles", f"{y}.n_shingles")
-    return (100 * small >= threshold * large) & (differ <= SKETCH_LIMIT)
+    return (100 * small >= threshold * large) & apart & (differ <= SKETCH_LIMIT)
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -152,6 +152,19 @@ def test_near_duplicates(spark):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in rows)
 
 
+def test_parities_never_overstate_a_difference():
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    for size in (1, 3, 40, 500, 3000):
+        a = np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64))
+        b = np.unique(np.concatenate((a[size // 4 :], rng.integers(0, 1 << 63, size // 3).astype(np.uint64))))
+        one, other = near_duplicates.parities(np.concatenate((a, b)), np.array([0, len(a), len(a) + len(b)]))
+        differ = int(np.bitwise_count(one ^ other).sum())
+        apart = len(np.setxor1d(a, b))
+        assert differ <= apart and (apart - differ) % 2 == 0
+
+
 def test_near_duplicates_without_ids_or_rows(spark):
     docs = spark.createDataFrame([(1, PLAIN), (1, PLAIN), (None, PLAIN), (2, PLAIN)], "doc_id long, text string")
     found = near_duplicates.near_duplicates(docs).collect()
