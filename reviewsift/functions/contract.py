@@ -32,7 +32,7 @@ class ContractError(ValueError):
 @dataclass(frozen=True)
 class FieldRule:
     name: str
-    type: str | None = None
+    types: tuple[str, ...] = ()
     exclusive_minimum: float | None = None
     minimum: float | None = None
     maximum: float | None = None
@@ -93,22 +93,30 @@ def _number(value: object, keyword: str) -> float | None:
     return value
 
 
+def _types(declared: object, name: str) -> tuple[str, ...]:
+    """The JSON types a property may have; none declared means any."""
+    if declared is None:
+        return ()
+    types = declared if isinstance(declared, list) else [declared]
+    if not types or not all(isinstance(t, str) and t in JSON_TYPES for t in types):
+        raise ContractError(f"property {name!r} has unsupported type {declared!r}")
+    return tuple(types)
+
+
 def _object_rule(schema: dict) -> ObjectRule:
     props = schema.get("properties", {})
     rules = []
     for name, sub in props.items():
         if not isinstance(sub, dict):
             raise ContractError(f"property {name!r} must be an object")
-        declared = sub.get("type")
-        if declared is not None and declared not in JSON_TYPES:
-            raise ContractError(f"property {name!r} has unsupported type {declared!r}")
-        nested = _object_rule(sub) if declared == "object" and ("properties" in sub or "required" in sub) else None
+        types = _types(sub.get("type"), name)
+        nested = _object_rule(sub) if "object" in types and ("properties" in sub or "required" in sub) else None
         min_length = sub.get("minLength")
         if min_length is not None and (isinstance(min_length, bool) or not isinstance(min_length, int)):
             raise ContractError("minLength must be an integer")
         rules.append(FieldRule(
             name=name,
-            type=declared,
+            types=types,
             exclusive_minimum=_number(sub.get("exclusiveMinimum"), "exclusiveMinimum"),
             minimum=_number(sub.get("minimum"), "minimum"),
             maximum=_number(sub.get("maximum"), "maximum"),

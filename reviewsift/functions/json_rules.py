@@ -95,9 +95,17 @@ def is_whole_long(value: Column, tname: Column) -> Column:
     )
 
 
-def type_ok(value: Column, tname: Column, declared: str | None) -> Column:
-    if declared is None:
+def type_ok(value: Column, tname: Column, types: tuple[str, ...]) -> Column:
+    """Whether the value has one of the declared types; none declared allow any."""
+    if not types:
         return F.lit(True)
+    fits = _has_type(value, tname, types[0])
+    for declared in types[1:]:
+        fits = fits | _has_type(value, tname, declared)
+    return fits
+
+
+def _has_type(value: Column, tname: Column, declared: str) -> Column:
     if declared == "integer":
         return is_whole_long(value, tname)
     if declared == "number":
@@ -118,7 +126,7 @@ def type_ok(value: Column, tname: Column, declared: str | None) -> Column:
 def range_ok(value: Column, tname: Column, rule: FieldRule) -> Column:
     """Bounds on a correctly typed number; other values pass this rule."""
     bounds = []
-    numeric = as_long(value) if rule.type == "integer" else as_double(value)
+    numeric = as_long(value) if "integer" in rule.types and "number" not in rule.types else as_double(value)
     if rule.exclusive_minimum is not None:
         bounds.append(numeric > F.lit(rule.exclusive_minimum))
     if rule.minimum is not None:
@@ -130,7 +138,7 @@ def range_ok(value: Column, tname: Column, rule: FieldRule) -> Column:
     within = bounds[0]
     for b in bounds[1:]:
         within = within & b
-    applies = type_ok(value, tname, rule.type) & is_number(tname)
+    applies = type_ok(value, tname, rule.types) & is_number(tname)
     return F.when(applies, F.coalesce(within, F.lit(False))).otherwise(F.lit(True))
 
 
@@ -223,7 +231,7 @@ def object_rules(staged: StagedObject, top_level: bool = True) -> dict[str, Colu
     for prop in rule.properties:
         value, tname = F.col(staged.value[prop.name]), F.col(staged.type[prop.name])
         present = value.isNotNull()
-        kinds["types"].append(~present | type_ok(value, tname, prop.type))
+        kinds["types"].append(~present | type_ok(value, tname, prop.types))
         kinds["ranges"].append(~present | range_ok(value, tname, prop))
         kinds["min_length"].append(~present | min_length_ok(value, tname, prop))
         if prop.nested is not None:

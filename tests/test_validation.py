@@ -131,6 +131,26 @@ def test_optional_rating_contract(spark):
     assert loaded == {1: None, 3: 7.0}
 
 
+def test_property_with_several_types(spark):
+    import json
+
+    from reviewsift.functions.contract import ContractError, compile_contract
+
+    def contract(types):
+        return json.dumps({"properties": {"rating": {"type": types, "minimum": 1, "maximum": 10}}, "required": ["rating"]})
+
+    rule = compile_contract(contract(["number", "null"]))
+    # Made-up feed lines that differ in the rating only.
+    ratings = {"7": True, "2.5": True, "null": True, "0": False, '"7"': False, "true": False, "[7]": False}
+    lines = [(i, 1, "f", i, f'{{"rating": {rating}, "publishedAt": "2024-01-01T00:00:00.000Z"}}') for i, rating in enumerate(ratings)]
+    df = spark.createDataFrame(lines, "line_id long, run_id long, file_name string, line_no long, value string")
+    got = {r.line_id: r.valid for r in V.split_by_contract(df, rule).collect()}
+    assert got == dict(enumerate(ratings.values()))
+    for unknown in (["number", "date"], [], [["number"]], 3):
+        with pytest.raises(ContractError):
+            compile_contract(contract(unknown))
+
+
 @pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
 def test_json_object_job_matches_model(spark, request, folder):
     tables_dir = request.getfixturevalue(folder)
