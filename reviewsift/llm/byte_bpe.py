@@ -27,7 +27,8 @@ CHUNK_CHARS = 50_000
 _SAFE_BOUNDARY = re.compile(r"(?<=\S)(?=[ \t\n\r])")
 # What the pattern's \s stands for; Python's own \s has four characters more.
 _BLANKS = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_LONG_BLANK_RUN = re.compile(f"[{_BLANKS}]{{10000,}}")
+_LONG_RUN = 10_000
+_LONG_BLANK_RUN = re.compile(f"[{_BLANKS}]{{{_LONG_RUN},}}")
 
 
 def pieces(text: str) -> Iterator[tuple[str, bool]]:
@@ -38,7 +39,7 @@ def pieces(text: str) -> Iterator[tuple[str, bool]]:
     visible character follows.
     """
     at = 0
-    for run in _LONG_BLANK_RUN.finditer(text):
+    for run in _LONG_BLANK_RUN.finditer(text) if len(text) >= _LONG_RUN else ():
         end = run.end() if run.end() == len(text) else run.end() - 1
         yield from ((part, False) for part in _chunks(text, at, run.start()))
         yield text[run.start() : end], True
@@ -66,9 +67,7 @@ def encoding(rank_file: bytes, pattern: str = SPLIT_PATTERN):
 def encode_text(bpe, text: str | None) -> np.ndarray:
     """Token ids of a whole text; null is encoded as an empty text."""
     parts = [
-        np.array(bpe._encode_single_piece(part), dtype=np.int32)
-        if single
-        else bpe.encode_to_numpy(part, disallowed_special=()).astype(np.int32)
+        np.array(bpe._encode_single_piece(part) if single else bpe.encode_ordinary(part), dtype=np.int32)
         for part, single in pieces(text or "")
     ]
     return np.concatenate(parts) if parts else np.empty(0, dtype=np.int32)
@@ -103,6 +102,8 @@ class ByteBpe:
         @F.arrow_udf("binary")
         def decode(rows: pa.Array) -> pa.Array:
             bpe = encoding(ranks.value, pattern)
-            return pa.array([bpe.decode_bytes(row.as_py()) if row.is_valid else None for row in rows], pa.binary())
+            values, ends, valid = rows.values.to_numpy(), rows.offsets.to_numpy(), rows.is_valid().to_pylist()
+            decoded = (bpe.decode_bytes(values[a:b].tolist()) if there else None for a, b, there in zip(ends[:-1], ends[1:], valid))
+            return pa.array(decoded, pa.binary())
 
         return decode(ids)
