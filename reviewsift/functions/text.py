@@ -75,12 +75,6 @@ def tree_pattern(entries: Sequence[str]) -> str:
     return f"{first_char_guard(entries)}{NOT_AFTER_WORD}{pattern(tree)}{WORD_CLASS}*"
 
 
-def prefix_pattern(entries: Sequence[str]) -> str:
-    """Matches the start of each word that begins with one of ``entries``."""
-    words = list(dict.fromkeys(entries))
-    return f"{first_char_guard(words)}{NOT_AFTER_WORD}(?:{'|'.join(map(_literal, words))})"
-
-
 def entry_groups(entries: Sequence[str]) -> list[list[int]]:
     """Entry positions grouped so each group can be applied in one regex pass.
 

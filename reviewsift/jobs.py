@@ -152,8 +152,14 @@ def split_by_contract(spark: SparkSession, tables_dir: str, contract_id: int = R
 
 
 def line_rejection_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine rejected lines with their text; return their positions and reasons read back."""
+    from reviewsift.session import shared_dir
+
     t = ReviewTables(spark, tables_dir)
-    return V.line_rejection_reasons(t.feed_lines, t.contract())
+    rejected = V.line_rejection_reasons(t.feed_lines, t.contract())
+    quarantine = shared_dir(spark, "quarantine") + "/lines"
+    rejected.write.parquet(quarantine)
+    return spark.read.schema(rejected.schema).parquet(quarantine).drop("value")
 
 
 def rejection_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -330,7 +336,7 @@ def approx_review_age_quantiles(spark: SparkSession, tables_dir: str, as_of=DEFA
 def approx_top_masked_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ReviewTables(spark, tables_dir)
     latest = VS.keep_latest_version(t.stored_rows())
-    return A.approx_top_words(LT.masked_words(latest, t.entries()))
+    return A.approx_top_words(LT.matched_words(latest, t.entries()))
 
 
 # --- lexicon tuning -----------------------------------------------------------
@@ -473,16 +479,18 @@ def run_restart_idempotent(spark: SparkSession, tables_dir: str) -> DataFrame:
     from reviewsift.session import shared_dir
 
     t = ReviewTables(spark, tables_dir)
-    store = PositionKeyedHistory(spark, shared_dir(spark, "keyed-history"))
-    history = H.typed_history(t.review_history).drop("published_ts")
-    feed = _loaded_with_position(t).drop("published_ts")
-    history_runs = [r.run_id for r in t.review_history.select("run_id").distinct().collect()]
-    feed_runs = [r.run_id for r in t.feed_lines.select("run_id").distinct().collect()]
-    store.append_once(history, sorted(history_runs))
-    store.append_once(feed, sorted(feed_runs))
-    return store.read().select(
-        "file_name", "line_no", "line_id", "run_id", "restaurant_id", "review_id", "text", "rating", "published_at"
-    )
+    root = shared_dir(spark, "keyed-history")
+    columns = ["file_name", "line_no", "line_id", "run_id", "restaurant_id", "review_id", "text", "rating", "published_at"]
+    incoming = H.typed_history(t.review_history).select(*columns).unionByName(_loaded_with_position(t).select(*columns))
+    incoming.write.parquet(f"{root}/_staging/incoming")
+    incoming = spark.read.schema(incoming.schema).parquet(f"{root}/_staging/incoming")
+    # Runs are delivered one by one, the one with the earliest line first, and logged when complete.
+    runs = incoming.groupBy("run_id").agg(F.min("line_id").alias("first")).orderBy("first").collect()
+    store = PositionKeyedHistory(spark, root)
+    for run in runs:
+        store.append_once(incoming.where(F.col("run_id") == run.run_id), [run.run_id])
+    stored = store.read()
+    return incoming.limit(0) if stored is None else stored.select(*columns)
 
 
 def current_reviews_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

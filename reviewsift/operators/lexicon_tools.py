@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewsift.functions import text as X
-from reviewsift.functions.folding import folded
+from reviewsift.functions.folding import fold, folded
 from reviewsift.functions.columns import with_column_once
+from reviewsift.operators.versions import KEY
 
 WORD_START = r"\A[\p{L}\p{N}_]"
 
@@ -48,66 +50,40 @@ def lexicon_dead_entries(lexicon: DataFrame) -> DataFrame:
     return joined.groupBy("entry_id", "word").agg(F.min("covered_by").alias("covered_by"))
 
 
-def sequential_hits(rows: DataFrame, entries: Sequence[str], text_col: str = "text") -> tuple[DataFrame, list[str]]:
-    """Apply entries in order, adding per entry the number of matches it replaced.
-
-    Entries are applied group by group (see ``text.entry_groups``): one pass
-    finds a group's matches and one masks them.  Applied one by one, the
-    entries of a word-only group would each take the words that no earlier
-    entry of the group prefixes, so entry k's count is the number of matched
-    words prefixed by one of the first k entries minus those prefixed by one
-    of the first k - 1.  Those counts run over the short list of matched
-    words, not the text.  Returns the frame with ``_hits_<i>`` columns, in
-    entry order, and the masked text in ``text_col``.
-    """
-    current = rows
-    names = [f"_hits_{i}" for i in range(len(entries))]
-    for g, group in enumerate(X.entry_groups(entries)):
-        pattern = F.lit(X.group_pattern(entries, group))
-        matches = F.regexp_extract_all(F.col(text_col), pattern, 0)
-        if len(group) == 1:
-            current = current.withColumn(names[group[0]], F.size(matches).cast("long"))
-        else:
-            current = with_column_once(current, f"_m{g}", F.array_join(matches, " "))
-            prefixed = [
-                F.regexp_count(F.col(f"_m{g}"), F.lit(X.prefix_pattern([entries[i] for i in group[: k + 1]]))).cast("long")
-                for k in range(len(group))
-            ]
-            current = with_column_once(current, f"_c{g}", F.array(*prefixed)).drop(f"_m{g}")
-            counts = F.col(f"_c{g}")
-            current = current.select(
-                "*", *[(counts[k] - (counts[k - 1] if k else F.lit(0))).alias(names[i]) for k, i in enumerate(group)]
-            ).drop(f"_c{g}")
-        current = with_column_once(current, text_col, F.regexp_replace(F.col(text_col), pattern, F.lit(X.MASK)))
-    return current, names
-
-
 def lexicon_entry_hits(reviews: DataFrame, lexicon: DataFrame, entries_with_ids: Sequence[tuple[int, str]]) -> DataFrame:
     """Per entry: reviews it masks something in, and matches it replaces.
 
-    Each entry is applied to the text as earlier entries left it.  The
-    per-entry counts are summed in one global aggregation (partial sums per
-    task), then turned into one row per entry.
+    Each entry counts on the text as earlier entries left it.  The matches of
+    all entries are taken out of a text once; a match belongs to the earliest
+    entry of its group that it begins with.  That entry is found by joining the
+    beginnings of the matched words with the word list, so neither the plan nor
+    the work per text grows with the number of plain words in the list.
+    ``entries_with_ids`` holds the word list by ascending id.
     """
-    entries = [w for _, w in entries_with_ids]
-    hits, names = sequential_hits(reviews.select("text"), entries)
-    if not names:
-        return lexicon.select("entry_id", "word", F.lit(0).cast("long").alias("reviews"), F.lit(0).cast("long").alias("replacements"))
-    totals = hits.agg(
-        *[F.sum(n).alias(f"r{i}") for i, n in enumerate(names)],
-        *[F.count_if(F.col(n) > 0).alias(f"v{i}") for i, n in enumerate(names)],
+    entries = [word for _, word in entries_with_ids]
+    groups = [(number, i) for number, group in enumerate(X.entry_groups(entries)) for i in group]
+    owners = reviews.sparkSession.createDataFrame(
+        pa.table(
+            {
+                "group_no": pa.array([number for number, _ in groups], pa.int32()),
+                "prefix": pa.array([fold(entries[i]) for _, i in groups], pa.string()),
+                "entry_id": pa.array([entries_with_ids[i][0] for _, i in groups], pa.int64()),
+            }
+        )
     )
-    pairs = ", ".join(f"{eid}L, v{i}, r{i}" for i, (eid, _) in enumerate(entries_with_ids))
-    per_entry = totals.select(F.expr(f"stack({len(names)}, {pairs}) as (entry_id, reviews, replacements)"))
+    match = [*KEY, "group_no", "word"]
+    counted = matched_words(reviews, entries, KEY).groupBy(*match).agg(F.count(F.lit(1)).alias("n"))
+    longest = max(map(len, entries), default=1)
+    sizes = F.sequence(F.lit(1), F.least(F.length("word"), F.lit(longest)))
+    begun = counted.select("*", F.explode(sizes).alias("_size")).withColumn("prefix", F.substring("word", F.lit(1), F.col("_size")))
+    owned = begun.join(owners, ["group_no", "prefix"]).groupBy(*match).agg(F.min("entry_id").alias("entry_id"), F.max("n").alias("n"))
+    by_review = owned.groupBy("entry_id", *KEY).agg(F.sum("n").alias("n"))
+    hits = by_review.groupBy("entry_id").agg(F.count(F.lit(1)).alias("reviews"), F.sum("n").alias("replacements"))
+    none = F.lit(0).cast("long")
     return (
         lexicon.select("entry_id", "word")
-        .join(F.broadcast(per_entry), "entry_id", "left")
-        .select(
-            "entry_id",
-            "word",
-            F.coalesce(F.col("reviews").cast("long"), F.lit(0).cast("long")).alias("reviews"),
-            F.coalesce(F.col("replacements").cast("long"), F.lit(0).cast("long")).alias("replacements"),
-        )
+        .join(hits, "entry_id", "left")
+        .select("entry_id", "word", F.coalesce("reviews", none).alias("reviews"), F.coalesce("replacements", none).alias("replacements"))
     )
 
 
@@ -134,16 +110,19 @@ def lexicon_change_impact(reviews: DataFrame, old_entries: Sequence[str], new_en
     )
 
 
-def masked_words(reviews: DataFrame, entries: Sequence[str]) -> DataFrame:
-    """Every replaced substring, case-folded, one row per replacement."""
-    current = reviews.select("text")
-    words = []
-    for g, pattern in enumerate(X.mask_patterns(entries)):
-        current = current.withColumn(f"_w{g}", F.regexp_extract_all(F.col("text"), F.lit(pattern), 0))
-        current = current.withColumn("text", F.regexp_replace(F.col("text"), F.lit(pattern), F.lit(X.MASK)))
-        words.append(f"_w{g}")
-    if not words:
-        return reviews.sparkSession.createDataFrame([], "word string")
-    return current.select(F.explode(F.flatten(F.array(*[F.col(w) for w in words]))).alias("word")).select(
-        folded(F.col("word")).alias("word")
-    )
+def matched_words(reviews: DataFrame, entries: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Every replaced substring, case-folded, one row per replacement.
+
+    ``group_no`` numbers the group of entries that replaced it (see
+    ``text.entry_groups``); the columns in ``keep`` stay.
+    """
+    current = reviews.select(*keep, "text")
+    found = []
+    for number, pattern in enumerate(X.mask_patterns(entries)):
+        current = with_column_once(current, f"_w{number}", F.regexp_extract_all(F.col("text"), F.lit(pattern), 0))
+        current = with_column_once(current, "text", F.regexp_replace(F.col("text"), F.lit(pattern), F.lit(X.MASK)))
+        found.append(F.struct(F.lit(number).alias("group_no"), F.col(f"_w{number}").alias("words")))
+    if not found:
+        return current.select(*keep, F.lit(0).alias("group_no"), F.lit("").alias("word")).where(F.lit(False))
+    words = current.select(*keep, F.inline(F.array(*found))).select(*keep, "group_no", F.explode("words").alias("word"))
+    return words.withColumn("word", folded(F.col("word")))

@@ -25,13 +25,8 @@ REVIEW_FIELDS = {
 CHECK_COLUMNS = {kind: f"{kind}_ok" for kind in J.RULE_KINDS}
 
 
-def check_lines(lines: DataFrame, rule: ObjectRule, value_col: str = "value") -> DataFrame:
-    """Add ``json_ok``, one ``<rule>_ok`` column per rule kind and ``valid``.
-
-    Also keeps the staged field columns (``_f*``, named by
-    ``json_rules.staged_names``) so typed values can be read without parsing
-    again; ``typed_fields`` uses them.
-    """
+def parsed_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """Add ``_map``: the line's fields, or null when it is not exactly one JSON object."""
     staged = lines.withColumn("_clean", J.strip_bom(F.col(value_col))).withColumn(
         "_wrapped", J.wrapped_parse(F.col("_clean"))
     )
@@ -42,8 +37,17 @@ def check_lines(lines: DataFrame, rule: ObjectRule, value_col: str = "value") ->
     # explode(array(x)) yields exactly one row per line.  It is a barrier the
     # optimizer does not push filters or projections through, so the parse
     # below it runs once per line however many rules read its result.
-    staged = staged.select("*", F.explode(F.array(parsed)).alias("_map")).drop("_clean", "_wrapped")
-    staged, fields = J.stage_object(staged, "_map", rule)
+    return staged.select("*", F.explode(F.array(parsed)).alias("_map")).drop("_clean", "_wrapped")
+
+
+def check_lines(lines: DataFrame, rule: ObjectRule, value_col: str = "value") -> DataFrame:
+    """Add ``json_ok``, one ``<rule>_ok`` column per rule kind and ``valid``.
+
+    Also keeps the staged field columns (``_f*``, named by
+    ``json_rules.staged_names``) so typed values can be read without parsing
+    again; ``typed_fields`` uses them.
+    """
+    staged, fields = J.stage_object(parsed_lines(lines, value_col), "_map", rule)
     json_ok = F.col("_map").isNotNull()
     rules = J.object_rules(fields)
     checks = [F.when(json_ok, rules[kind]).alias(CHECK_COLUMNS[kind]) for kind in J.RULE_KINDS]
@@ -63,10 +67,7 @@ def rule_check(lines: DataFrame, rule: ObjectRule, kind: str) -> DataFrame:
 
 def json_object_check(lines: DataFrame) -> DataFrame:
     """``line_id, ok``: the line is exactly one JSON object."""
-    staged = lines.withColumn("_clean", J.strip_bom(F.col("value")))
-    wrapped = J.wrapped_parse(F.col("_clean"))
-    ok = J.single_value_guard(wrapped, F.col("_clean")) & J.as_object_map(J.first_value(wrapped)).isNotNull()
-    return staged.select("line_id", F.coalesce(ok, F.lit(False)).alias("ok"))
+    return parsed_lines(lines).select("line_id", F.col("_map").isNotNull().alias("ok"))
 
 
 def split_by_contract(lines: DataFrame, rule: ObjectRule) -> DataFrame:
@@ -112,9 +113,9 @@ def rejection_reasons(checked: DataFrame) -> DataFrame:
 
 
 def line_rejection_reasons(lines: DataFrame, rule: ObjectRule) -> DataFrame:
-    """Rejected lines with their position and every rule they break."""
+    """Rejected lines with their position, their text and every rule they break."""
     checked = rejection_reasons(check_lines(lines, rule))
-    return checked.where(~F.col("valid")).select("line_id", "run_id", "file_name", "line_no", "reasons")
+    return checked.where(~F.col("valid")).select("line_id", "run_id", "file_name", "line_no", "reasons", "value")
 
 
 ALL_REASON_CODES = sorted([J.NOT_OBJECT, *J.REASON_CODES.values()])

@@ -41,6 +41,9 @@ class PositionKeyedHistory:
             return None
 
     def append_once(self, batch: DataFrame, run_ids: list[int]) -> None:
+        """Store the runs' lines; does nothing when all of them are complete already."""
+        if set(run_ids) <= {row.run_id for row in self.completed_runs().where(F.col("run_id").isin(run_ids)).collect()}:
+            return
         order = Window.partitionBy(*POSITION).orderBy(F.col("line_id").asc())
         first = batch.withColumn("_n", F.row_number().over(order)).where("_n = 1").drop("_n")
         stored = self.read()
@@ -54,7 +57,10 @@ class PositionKeyedHistory:
         )
 
     def completed_runs(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/run_log").distinct()
+        try:
+            return self.spark.read.parquet(f"{self.path}/run_log").distinct()
+        except AnalysisException:  # no run is complete yet
+            return self.spark.createDataFrame([], "run_id long")
 
 
 class CurrentVersionTable:

@@ -52,7 +52,8 @@ class HistoryStore:
         self.path = path
 
     def append(self, rows: DataFrame) -> None:
-        conform(rows).write.mode("append").partitionBy("run_id").parquet(self.path)
+        # Rows of one run come together, so a run has few files; a large run is split again.
+        conform(rows).hint("rebalance", F.col("run_id")).write.mode("append").partitionBy("run_id").parquet(self.path)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(STORED).parquet(self.path)
