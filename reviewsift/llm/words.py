@@ -79,7 +79,7 @@ def shingle_sets(texts: list[str | None], width: int) -> Iterator[tuple[np.ndarr
         first = np.searchsorted(start, begins)
         counts = np.diff(first)
         total = np.zeros(len(words), dtype=np.uint64)
-        for k in range(width):
+        for k in range(min(width, len(words))):
             # A text shorter than the width stops at its own last word.
             here = total[: len(words) - k]
             if k:

@@ -172,6 +172,12 @@ def test_near_duplicates_without_ids_or_rows(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("text", ["a", "a b", "a b c", "a b c d"])
+def test_near_duplicates_of_a_single_short_text(spark, text):
+    found = near_duplicates.near_duplicates(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [(r["n_shingles"], r["component_id"], r["kept"]) for r in found] == [(1, 1, True)]
+
+
 def test_components_of_long_chains(spark):
     rng = random.Random(5)
     names = rng.sample(range(1000), 200)
