@@ -60,8 +60,8 @@ def file_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     counts = texts.select("notice", "files", F.explode(terms(F.col("notice"))).alias("term")).groupBy("notice", "files", "term").agg(F.count("*").alias("n"))
     templates = _templates(files)
     total = texts.agg(F.sum("files").alias("total"))
-    rare = counts.groupBy("term").agg(F.sum("files").alias("df")).join(F.broadcast(templates.select("term").distinct()), "term", "right")
-    # A row per template term at most, and one total.
+    rare = counts.select("term", "files").union(templates.select("term", F.lit(0))).groupBy("term").agg(F.sum("files").alias("df"))
+    # A row per term, and one total.
     rare = rare.withColumn("joined", F.lit(1)).join(F.broadcast(total.withColumn("joined", F.lit(1))), "joined")
     rare = rare.select("term", (F.log((F.coalesce("total", F.lit(0)) + 1) / (F.coalesce("df", F.lit(0)) + 1)) + 1).alias("idf"))
 
@@ -69,7 +69,7 @@ def file_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
         return weighted.groupBy(key).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias(f"{key}_length"))
 
     ours = templates.join(rare, "term").select("license", "term", (F.col("n") * F.col("idf")).alias("weight"))
-    theirs = counts.join(F.broadcast(rare), "term").select("notice", "term", (F.col("n") * F.col("idf")).alias("weight"))
+    theirs = counts.join(rare, "term").select("notice", "term", (F.col("n") * F.col("idf")).alias("weight"))
     dots = theirs.join(F.broadcast(ours.withColumnRenamed("weight", "other")), "term").groupBy("notice", "license").agg(F.sum(F.col("weight") * F.col("other")).alias("dot"))
     scored = dots.join(lengths(theirs, "notice"), "notice").join(F.broadcast(lengths(ours, "license")), "license")
     cosine = F.round(F.col("dot") / (F.col("notice_length") * F.col("license_length")), 6)

@@ -211,3 +211,9 @@ def test_licenses(spark):
         "": (None, None),
     }
     assert len(rows) == 8
+
+
+def test_prose_about_a_license_is_no_notice(spark):
+    files = [("a/COPYING", "This work is licensed under the GNU General Public License, version 3."), ("a/news.txt", "MIT raised license fees again.")]
+    rows = licenses.file_licenses(spark.createDataFrame(files, "path string, text string")).collect()
+    assert {r["path"]: (r["license"], r["source"]) for r in rows} == {"a/COPYING": ("GPL-3.0", "own"), "a/news.txt": ("GPL-3.0", "inherited")}
