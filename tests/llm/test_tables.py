@@ -6,6 +6,7 @@ import os
 import random
 import re
 from collections import defaultdict
+from importlib.resources import files as resources
 
 import pytest
 
@@ -217,3 +218,21 @@ def test_prose_about_a_license_is_no_notice(spark):
     files = [("a/COPYING", "This work is licensed under the GNU General Public License, version 3."), ("a/news.txt", "MIT raised license fees again.")]
     rows = licenses.file_licenses(spark.createDataFrame(files, "path string, text string")).collect()
     assert {r["path"]: (r["license"], r["source"]) for r in rows} == {"a/COPYING": ("GPL-3.0", "own"), "a/news.txt": ("GPL-3.0", "inherited")}
+
+
+def test_license_texts_and_headers(spark):
+    texts = resources("reviewsift.llm").joinpath("license_texts")
+    full = {text.name.removesuffix(".txt"): text.read_text("utf-8") for text in texts.iterdir()}
+    files = [(f"full/{name}/LICENSE", text, name) for name, text in full.items()]
+    files.append(("body/LICENSE", full["MIT"].split("\n", 1)[1].replace("<year> <copyright holders>", "2020 Some Body"), "MIT"))
+    gnu = "Draws maps.\n\nThis program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation; either version {} of the License, or\n(at your option) any later version.\n\nThis program is distributed in the hope that it will be useful,\nbut WITHOUT ANY WARRANTY; without even the implied warranty of\nMERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the\nGNU General Public License for more details."
+    files += [(f"head/{k}.c", "/* " + gnu.format(k) + " */\nint main;", f"GPL-{k}.0") for k in (2, 3)]
+    files += [("head/mit.py", "#!/usr/bin/python\n" + "".join(f"# {line}\n" for line in full["MIT"].splitlines()) + "\nimport os\n", "MIT")]
+    files += [
+        ("line/gpl", "This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+        ("line/long", "It runs everywhere and has many friends. Released under the MIT License. Send us patches.", "MIT"),
+        ("line/other", "Licensed under the Made Up License, Version 2.0", None),
+        ("line/spdx", "// SPDX-License-Identifier: GPL-2.0-or-later OR Zlib\nint x;", "GPL-2.0 OR Zlib"),
+    ]
+    rows = licenses.file_licenses(spark.createDataFrame([f[:2] for f in files], "path string, text string")).collect()
+    assert {r["path"]: r["license"] for r in rows} == {path: name for path, _, name in files}
