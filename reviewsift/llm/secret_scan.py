@@ -2,15 +2,15 @@
 
 Assignments to secret names, access keys and long hexadecimal strings are found
 by pattern.  Other long tokens are tested for being random.  A token's encoding
-(base 32, letters and digits, base 64) is inferred from its characters, and
-three tests ask whether it could be random in that encoding: chi-squared
+(hexadecimal, base 32, letters of one case or both with digits, base 64) is
+inferred from its characters, and three tests ask whether it could be random in that encoding: chi-squared
 uniformity of the alphabet, runs of character classes and serial correlation.
 A token that fails one is ordinary.
 
 Ordinary tokens may pass by chance, short ones more often.  What passes gets the
-probability that an ordinary token of its length changes between character
-classes as often.  Within each band of lengths, over the whole corpus, the
-Benjamini-Hochberg rule sets how small this must be, so that about one reported
+probability that an ordinary token of its length and encoding changes between
+character classes as often.  Within each encoding and band of lengths, over the
+whole corpus, the Benjamini-Hochberg rule sets how small this must be, so that about one reported
 token in a hundred is ordinary, however many tokens the corpus has.
 """
 
@@ -35,17 +35,22 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _TOKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 
-#: Alphabets by inferred encoding; the first that holds every character counts.
+_UPPER, _LOWER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+#: Alphabets by inferred encoding, the first that holds every character counts,
+#: and how often ordinary tokens change between letter cases, digits and signs.
+#: Those of one case are words and numbers, which change less.
 ALPHABETS = (
-    "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
-    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
-    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
-    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
+    (_DIGITS + "ABCDEF", 0.05),
+    (_UPPER + "234567", 0.05),
+    (_UPPER + _DIGITS, 0.05),
+    (_LOWER + _DIGITS, 0.05),
+    (_UPPER + _LOWER + _DIGITS, 0.2),
+    (_UPPER + _LOWER + _DIGITS + "+/", 0.2),
+    (_UPPER + _LOWER + _DIGITS + "-_", 0.2),
 )
+_CHARS = [frozenset(alphabet) for alphabet, _ in ALPHABETS]
 #: Share of random tokens that the battery may turn away.
 LEVEL = 0.001
-#: How often ordinary tokens change between letter cases, digits and signs.
-ORDINARY_CHANGES = 0.2
 #: First lengths of the bands.
 BANDS = (20, 24, 32, 48, 64)
 FALSE_SHARE = 0.01
@@ -63,13 +68,18 @@ def _two_sided(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2))
 
 
+def _encoding(token: str) -> int | None:
+    chars = set(token)
+    return next((k for k, known in enumerate(_CHARS) if chars <= known), None)
+
+
 def chance_of_ordinary(token: str) -> float:
     """Probability that an ordinary token looks as random; 1 if it fails the battery."""
     token = token.rstrip("=")
-    alphabet = next((a for a in ALPHABETS if set(token) <= set(a)), None)
-    n = len(token)
-    if alphabet is None or n < BANDS[0]:
+    n, encoding = len(token), _encoding(token)
+    if encoding is None or n < BANDS[0]:
         return 1.0
+    alphabet, ordinary = ALPHABETS[encoding]
     size = len(alphabet)
     uniform = size / n * sum(token.count(char) ** 2 for char in set(token)) - n
     p_uniform = math.erfc((uniform - (size - 1)) / math.sqrt(2 * (size - 1)) / math.sqrt(2)) / 2
@@ -90,16 +100,19 @@ def chance_of_ordinary(token: str) -> float:
         return 1.0
     # Upper tail of a binomial distribution, bounded by its divergence.
     share = changes / (n - 1)
-    if share <= ORDINARY_CHANGES:
+    if share <= ordinary:
         return 1.0
-    apart = share * math.log(share / ORDINARY_CHANGES)
+    apart = share * math.log(share / ordinary)
     if share < 1:
-        apart += (1 - share) * math.log((1 - share) / (1 - ORDINARY_CHANGES))
+        apart += (1 - share) * math.log((1 - share) / (1 - ordinary))
     return math.exp(-(n - 1) * apart)
 
 
-def _band(length: int) -> int:
-    return max(first for first in BANDS if first <= length)
+def _band(token: str) -> int:
+    """Number of the token's encoding and band of lengths; mixed alphabets come last."""
+    token = token.rstrip("=")
+    encoding = _encoding(token)
+    return (len(ALPHABETS) if encoding is None else encoding) * 100 + max(first for first in BANDS if first <= len(token))
 
 
 def _rarity(chance: float) -> int:
@@ -115,17 +128,17 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def _tested(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tuple[int, int, int, int]]:
-    """Start, end, length band and rarity of every long token outside ``taken``."""
+    """Start, end, band and rarity of every long token outside ``taken``."""
     covered = bytearray(len(text) if taken else 0)
     for _, start, end in taken:
         covered[start:end] = b"\1" * (end - start)
     for m in _TOKEN.finditer(text):
         if 1 not in covered[m.start() : m.end()]:
-            yield m.start(), m.end(), _band(len(m[0].rstrip("="))), _rarity(chance_of_ordinary(m[0]))
+            yield m.start(), m.end(), _band(m[0]), _rarity(chance_of_ordinary(m[0]))
 
 
 def rarity_limits(texts: DataFrame, text_col: str = "text", false_share: float = FALSE_SHARE) -> dict[int, int]:
-    """Rarity that a token of each length band must have to be reported.
+    """Rarity that a token of each band must have to be reported.
 
     Counts the tokens of all texts by band and rarity.  The result has one
     entry per band in which anything is reported.

@@ -179,3 +179,20 @@ def test_empty_tables(spark):
     assert secret_scan.rarity_limits(none) == {}
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert spark.createDataFrame([("a b",)], "text string").select(benchmark_overlap(F.col("text"), benchmark).alias("o")).first()["o"]["n_words"] == 2
+
+
+def test_random_keys_of_every_encoding_are_found(spark):
+    import random
+    import string
+
+    rng = random.Random(9)
+    alphabets = ["0123456789ABCDEF", string.ascii_uppercase + "234567", string.ascii_uppercase + string.digits, string.ascii_lowercase + string.digits, string.ascii_letters + string.digits + "+/"]
+    keys = {"".join(rng.choices(alphabet, k=40)): k for k, alphabet in enumerate(alphabets) for _ in range(40)}  # made up for the test
+    words = ["get", "user", "account", "internal", "value", "2024", "list", "north"]
+    names = [case("".join(rng.choices(words, k=7))) for case in (str.upper, str.lower) for _ in range(200)]
+    texts = spark.createDataFrame([(f"see {token} there",) for token in [*keys, *names]], "text string")
+    limits = secret_scan.rarity_limits(texts)
+    flagged = [row["text"][4:-6] for row in texts.filter(F.size(secret_scan.secret_spans(F.col("text"), limits)) > 0).collect()]
+    found = Counter(keys[token] for token in flagged if token in keys)
+    assert all(found[k] >= 30 for k in range(len(alphabets))), found
+    assert sum(token not in keys for token in flagged) <= 4
