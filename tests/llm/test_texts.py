@@ -196,3 +196,10 @@ def test_random_keys_of_every_encoding_are_found(spark):
     found = Counter(keys[token] for token in flagged if token in keys)
     assert all(found[k] >= 30 for k in range(len(alphabets))), found
     assert sum(token not in keys for token in flagged) <= 4
+
+
+def test_account_numbers_end_before_other_words(spark):
+    # Example numbers from the standard's own documentation.
+    text = "IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX, account GB82WEST12345698765432 2024 and NO93 8601 1117 947 GB82 WEST 1234 5698 7654 32 OK"
+    found = personal_data.with_personal_data(spark.createDataFrame([(text,)], "text string")).first()["personal_data"]["iban"]
+    assert [text[s["start"] : s["end"]] for s in found] == ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947", "GB82 WEST 1234 5698 7654 32"]
