@@ -203,3 +203,12 @@ def test_account_numbers_end_before_other_words(spark):
     text = "IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX, account GB82WEST12345698765432 2024 and NO93 8601 1117 947 GB82 WEST 1234 5698 7654 32 OK"
     found = personal_data.with_personal_data(spark.createDataFrame([(text,)], "text string")).first()["personal_data"]["iban"]
     assert [text[s["start"] : s["end"]] for s in found] == ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947", "GB82 WEST 1234 5698 7654 32"]
+
+
+def test_sentence_ends_of_other_scripts(spark):
+    hindi = "नदी पुराने पत्थर के पुल के ऊपर धीरे धीरे बढ़ रही थी और लोग देख रहे थे।"
+    urdu = "دریا پرانے پتھر کے پل کے اوپر آہستہ آہستہ بڑھ رہا تھا اور لوگ دیکھ رہے تھے۔"
+    thai = "แม่น้ำ ค่อยๆ สูงขึ้น เหนือ สะพานหิน เก่า ขณะที่ ผู้คน เฝ้าดู จาก ริมฝั่ง อย่างเงียบๆ"
+    menu = "नदी पुराने पत्थर के पुल के ऊपर धीरे धीरे बढ़ रही थी और"
+    rows = quality_rules.judged(spark.createDataFrame([(text,) for text in (hindi, urdu, thai, menu)], "text string")).collect()
+    assert {row["text"]: row["quality"]["kept"] for row in rows} == {hindi: True, urdu: True, thai: True, menu: False}
