@@ -17,6 +17,7 @@ passes is confirmed on the full sets too.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,16 +30,27 @@ from reviewsift.llm.words import mix, shingle_sets
 from reviewsift.session import ship_package
 
 BINS = 128
-BANDS = 32
-#: Differing two-bit fields of 128 that a pair may have: 24 are expected at a
-#: similarity of 0.75, and 52 lie more than six deviations above.
-SKETCH_LIMIT = 52
 #: Longs of the parity sketch that follows the four of two-bit fields.
 PARITY = range(4, 12)
 
 _SIGNATURE = "doc_id long, n_shingles long, set_id array<long>, bands array<long>, sketch array<long>"
 
 
+def band_width(threshold: int) -> int:
+    """Bins per band, so that one linked pair in 100,000 at most shares no bucket."""
+    return next((width for width in (4, 2) if (1 - (threshold / 100) ** width) ** (BINS // width) <= 1e-5), 1)
+
+
+def sketch_limit(threshold: int) -> int:
+    """Differing two-bit fields of 128 that a pair may have, over six deviations above the mean.
+
+    Three of four fields differ by chance where the bins do; above a similarity
+    of 0.75 the limit stays at its 52.
+    """
+    share = 0.75 * (1 - min(threshold, 75) / 100)
+    return math.ceil(BINS * share + 6.3 * math.sqrt(BINS * share * (1 - share)))
+
+
 def signatures(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Smallest hash per bin and text; every text needs at least one shingle."""
     texts = len(ends) - 1
@@ -72,7 +84,7 @@ def parities(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return slots.reshape(-1, len(PARITY)).view(np.int64)
 
 
-def _describe(width: int):
+def _describe(width: int, band: int):
     """Batches of (doc_id, text) to one signature row per document with words."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,9 +99,9 @@ def _describe(width: int):
                     continue
                 ends = np.concatenate(([0], np.cumsum(sizes[there])))
                 bins = signatures(hashes, ends)
-                bands = np.arange(BANDS, dtype=np.uint64)[None, :].repeat(len(bins), 0)
-                for k in range(BINS // BANDS):
-                    bands = mix(bands + bins[:, k * BANDS : (k + 1) * BANDS])
+                bands = np.arange(BINS // band, dtype=np.uint64)[None, :].repeat(len(bins), 0)
+                for k in range(band):
+                    bands = mix(bands + bins[:, k * (BINS // band) : (k + 1) * (BINS // band)])
                 low = mix(bins + np.arange(BINS, dtype=np.uint64))
                 sketch = [np.packbits((low >> np.uint64(k)).astype(np.uint8) & 1, axis=1).view(np.int64) for k in (0, 1)]
                 set_id = np.stack([np.add.reduceat(mix(hashes + np.uint64(k)), ends[:-1]) for k in (1, 2)], axis=1)
@@ -150,7 +162,7 @@ def _alike(x: str, y: str, threshold: int) -> F.Column:
     odd = sum(F.bit_count(F.col(f"{x}.sketch")[k].bitwiseXOR(F.col(f"{y}.sketch")[k])) for k in PARITY)
     apart = (100 + threshold) * odd <= (100 - threshold) * (F.col(f"{x}.n_shingles") + F.col(f"{y}.n_shingles"))
     small, large = F.least(f"{x}.n_shingles", f"{y}.n_shingles"), F.greatest(f"{x}.n_shingles", f"{y}.n_shingles")
-    return (100 * small >= threshold * large) & apart & (differ <= SKETCH_LIMIT)
+    return (100 * small >= threshold * large) & apart & (differ <= sketch_limit(threshold))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -196,7 +208,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ship_package(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     known = texts.filter("doc_id is not null")
-    described = staged(known.mapInArrow(_describe(width), _SIGNATURE), "signatures")
+    described = staged(known.mapInArrow(_describe(width, band_width(threshold)), _SIGNATURE), "signatures")
 
     # Copies of one shingle set are linked to the smallest of them and leave the search.
     twins = described.groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))

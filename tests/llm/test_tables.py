@@ -179,6 +179,18 @@ def test_near_duplicates_of_a_single_short_text(spark, text):
     assert [(r["n_shingles"], r["component_id"], r["kept"]) for r in found] == [(1, 1, True)]
 
 
+def test_near_duplicates_at_a_low_threshold(spark):
+    docs = []
+    for k in range(150):
+        words = prose(k, 304).split()
+        docs += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(words[:204] + prose(1000 + k, 96).split()))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), threshold=50).collect()
+    expected = _groups(docs, threshold=50)
+    assert sum(key != label for key, (_, label) in expected.items()) > 100
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == expected
+    assert (near_duplicates.band_width(75), near_duplicates.sketch_limit(75)) == (4, 52)
+
+
 def test_components_of_long_chains(spark):
     rng = random.Random(5)
     names = rng.sample(range(1000), 200)
