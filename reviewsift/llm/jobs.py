@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from reviewsift.llm import near_duplicates, personal_data, quality_rules, secret_scan, token_store, warc
 from reviewsift.llm.byte_bpe import ByteBpe
 from reviewsift.llm.decontamination import benchmark_overlap, is_contaminated
+from reviewsift.llm.page_text import main_text
+from reviewsift.llm.token_alignment import align_tokenizers
 from reviewsift.llm.url_rules import HOST_WORDS, UrlRule, judged_urls
 
 URL_RULES = [
@@ -125,3 +127,15 @@ def token_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     manifest = token_store.write_token_store(table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT)
     stored = token_store.read_token_store(spark, manifest)
     return stored.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), token_store.ids_crc32(F.col("ids")).alias("ids_crc32"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return align_tokenizers(table(spark, tables_dir, "documents"), *files).documents
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    pages = table(spark, tables_dir, "pages").select("page_id", "url", main_text(spark, F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
