@@ -36,9 +36,9 @@ from reviewsift.session import ship_package
 
 SEGMENT_DOCS = 1 << 16
 SEGMENT_POSTINGS = 4_000_000
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 2_000_000
 BLOCK_DOCS = 1 << 14
-CACHED_UNITS = 1_000_000
+CACHED_UNITS = 400_000
 _LONG_UNIT = 10_000
 
 #: Neither tokenizer joins characters across a single space between visible ones.
