@@ -1,8 +1,8 @@
 """Simple Unicode case folding, one character to one character.
 
-Masking and word list reports compare words under this folding: ``K`` and the
-Kelvin sign are equal, as are the two small sigmas, while dotted capital and
-dotless small i equal only themselves.
+Word list reports compare words under this folding: ``K`` and the Kelvin sign
+are equal, as are the two small sigmas, while dotted capital and dotless small i
+equal only themselves.  Masking takes all four forms of i for one another.
 """
 
 from __future__ import annotations
@@ -26,6 +26,15 @@ def fold(text: str) -> str:
     return "".join(map(fold_char, text))
 
 
+#: Dotted capital and dotless small i, which masking takes for an i.
+OTHER_I = "\u0130\u0131"
+
+
+def mask_fold(text: str) -> str:
+    """The text as masking compares it."""
+    return fold(text).translate(dict.fromkeys(map(ord, OTHER_I), "i"))
+
+
 @cache
 def _case_forms() -> dict[str, str]:
     """All characters that fold to each character with more than one form."""
@@ -37,8 +46,10 @@ def _case_forms() -> dict[str, str]:
 
 
 def any_case(char: str) -> str:
-    """A regular expression for the character in any case."""
-    forms = _case_forms().get(fold_char(char), char)
+    """A regular expression for all characters that masking takes for ``char``."""
+    forms = _case_forms().get(mask_fold(char), char)
+    if mask_fold(char) == "i":
+        forms += OTHER_I
     if len(forms) > 1:
         return f"[{forms}]"
     return char if char.isalnum() or char in "_ " else "\\x{%x}" % ord(char)
@@ -48,3 +59,8 @@ def folded(text: Column) -> Column:
     """The column's texts under simple case folding."""
     pairs = [(form, forms[0]) for forms in _case_forms().values() for form in forms[1:]]
     return F.translate(text, "".join(a for a, _ in pairs), "".join(b for _, b in pairs))
+
+
+def mask_folded(text: Column) -> Column:
+    """The column's texts as masking compares them."""
+    return F.translate(folded(text), OTHER_I, "ii")

@@ -1,8 +1,8 @@
 """Masking unwanted words and the counts derived from masked text.
 
 Masking rule: entries apply one after another in list order.  A match is the
-entry's characters taken literally, under simple case folding, not preceded by a word
-character, together with every word character that follows it; each match
+entry's characters taken literally, under simple case folding with all forms of i
+equal, not preceded by a word character, together with every word character that follows it; each match
 becomes exactly five asterisks.  Word characters are Unicode letters, digits
 and underscore.
 
@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reviewsift.functions.folding import any_case, fold
+from reviewsift.functions.folding import any_case, mask_fold
 
 MASK = "*****"
 WORD_CLASS = r"[\p{L}\p{N}_]"
@@ -60,7 +60,7 @@ def tree_pattern(entries: Sequence[str]) -> str:
     tree: dict = {}
     for entry in entries:
         node = tree
-        for char in fold(entry):
+        for char in mask_fold(entry):
             if None in node:
                 break
             node = node.setdefault(char, {})

@@ -37,6 +37,7 @@ from reviewsift.sources.tables import read_table
 DEFAULT_AS_OF = "2024-10-04T03:14:46Z"
 REVIEW_CONTRACT_ID = 1
 SUMMARY_CONTRACT_ID = 2
+RATING_OPTIONAL_CONTRACT_ID = 3
 
 
 class ReviewTables:
@@ -162,6 +163,33 @@ def line_rejection_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(rejected.schema).parquet(quarantine).drop("value")
 
 
+def rejected_line_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hand every rejected line back for repair, in folders by run and reason; returns what was written."""
+    from reviewsift.plans.quarantine import hand_over_rejected
+    from reviewsift.session import shared_dir
+
+    t = ReviewTables(spark, tables_dir)
+    return hand_over_rejected(V.line_rejection_reasons(t.feed_lines, t.contract()), shared_dir(spark, "hand-over") + "/rejected")
+
+
+def quarantine_reprocess(spark: SparkSession, tables_dir: str, contract_id: int = RATING_OPTIONAL_CONTRACT_ID) -> DataFrame:
+    """Readmit rejected lines that another contract accepts; returns them and whether they are current."""
+    from reviewsift.plans.quarantine import Quarantine, readmitted_reviews
+    from reviewsift.plans.review_run import checked_feed, stage
+    from reviewsift.session import shared_dir
+
+    t = ReviewTables(spark, tables_dir)
+    rule, looser = t.contract(), t.contract(contract_id)
+    root = shared_dir(spark, "quarantine")
+    checked = stage(checked_feed(t.feed_lines, rule), f"{root}/checked")
+    store, quarantine = H.HistoryStore(spark, f"{root}/history"), Quarantine(spark, f"{root}/quarantine")
+    store.append(H.typed_history(t.review_history))
+    store.append(checked.where("valid"))
+    quarantine.add(checked.where("not valid"))
+    readmitted = quarantine.readmit(looser, store)
+    return readmitted_reviews(store.read(), readmitted)
+
+
 def rejection_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ReviewTables(spark, tables_dir)
     return V.rejection_reason_counts(t.feed_lines, t.contract())
@@ -207,6 +235,15 @@ def review_version_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return VS.review_version_counts(ReviewTables(spark, tables_dir).stored_rows())
 
 
+def feed_line_outcomes(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """What became of every feed line, judged over everything stored."""
+    from reviewsift.operators.outcomes import feed_line_outcomes as outcomes
+    from reviewsift.plans.review_run import checked_feed
+
+    t = ReviewTables(spark, tables_dir)
+    return outcomes(checked_feed(t.feed_lines, t.contract()), H.typed_history(t.review_history), t.entries(), as_of)
+
+
 # --- per stored row measures --------------------------------------------------
 
 
@@ -321,6 +358,12 @@ def check_summary_contract(spark: SparkSession, tables_dir: str, as_of=DEFAULT_A
     return S.check_summary_contract(summary, t.contract(SUMMARY_CONTRACT_ID))
 
 
+def summary_contract_failures(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per venue, the fields and rules of the summary contract that its summary breaks."""
+    t = ReviewTables(spark, tables_dir)
+    return S.contract_failures(S.restaurant_summary(t.current_detail(as_of)), t.contract(SUMMARY_CONTRACT_ID))
+
+
 def approx_distinct_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.approx_distinct_reviews(ReviewTables(spark, tables_dir).stored_rows())
 
@@ -353,6 +396,24 @@ def lexicon_entry_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LT.lexicon_entry_hits(latest, t.lexicon, [(r.entry_id, r.word) for r in rows])
 
 
+def lexicon_near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of current reviews that one changed character keeps off the word list."""
+    t = ReviewTables(spark, tables_dir)
+    return LT.lexicon_near_misses(M.mask_words(VS.keep_latest_version(t.stored_rows()), t.entries()), t.lexicon)
+
+
+def append_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store each run's words after those of earlier runs; returns the list in force at every run."""
+    from reviewsift.session import shared_dir
+
+    t = ReviewTables(spark, tables_dir)
+    store = L.LexiconStore(spark, shared_dir(spark, "lexicon") + "/words")
+    runs = _runs_in_order(t)
+    for run_id in sorted({run_id for run_id, _ in L.lexicon_versions(t.lexicon)}):
+        store.append(t.lexicon.where(F.col("run_id") == run_id))
+    return L.lexicon_in_force(store.read(), runs)
+
+
 def lexicon_change_impact(spark: SparkSession, tables_dir: str, run_id: int = 20) -> DataFrame:
     t = ReviewTables(spark, tables_dir)
     latest = VS.keep_latest_version(t.stored_rows())
@@ -462,6 +523,15 @@ def summary_run_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.summary_run_deltas(summaries, RP.previous_completed(snapshots, spark))
 
 
+def processed_run_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every completed run changes in the processed output of the one before it."""
+    from reviewsift.plans import replay as RP
+    from reviewsift.plans.run_changes import processed_changes
+
+    t = ReviewTables(spark, tables_dir)
+    return processed_changes(t.stored_rows(), RP.completed_runs(t.runs), L.lexicon_versions(t.lexicon))
+
+
 def _loaded_with_position(t: ReviewTables) -> DataFrame:
     from reviewsift.plans.review_run import checked_feed
 

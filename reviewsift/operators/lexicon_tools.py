@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewsift.functions import text as X
-from reviewsift.functions.folding import fold, folded
+from reviewsift.functions.folding import folded, mask_fold, mask_folded
 from reviewsift.functions.columns import with_column_once
 from reviewsift.operators.versions import KEY
 
@@ -66,7 +66,7 @@ def lexicon_entry_hits(reviews: DataFrame, lexicon: DataFrame, entries_with_ids:
         pa.table(
             {
                 "group_no": pa.array([number for number, _ in groups], pa.int32()),
-                "prefix": pa.array([fold(entries[i]) for _, i in groups], pa.string()),
+                "prefix": pa.array([mask_fold(entries[i]) for _, i in groups], pa.string()),
                 "entry_id": pa.array([entries_with_ids[i][0] for _, i in groups], pa.int64()),
             }
         )
@@ -75,7 +75,7 @@ def lexicon_entry_hits(reviews: DataFrame, lexicon: DataFrame, entries_with_ids:
     counted = matched_words(reviews, entries, KEY).groupBy(*match).agg(F.count(F.lit(1)).alias("n"))
     longest = max(map(len, entries), default=1)
     sizes = F.sequence(F.lit(1), F.least(F.length("word"), F.lit(longest)))
-    begun = counted.select("*", F.explode(sizes).alias("_size")).withColumn("prefix", F.substring("word", F.lit(1), F.col("_size")))
+    begun = counted.select("*", F.explode(sizes).alias("_size")).withColumn("prefix", F.substring(mask_folded(F.col("word")), F.lit(1), F.col("_size")))
     owned = begun.join(owners, ["group_no", "prefix"]).groupBy(*match).agg(F.min("entry_id").alias("entry_id"), F.max("n").alias("n"))
     by_review = owned.groupBy("entry_id", *KEY).agg(F.sum("n").alias("n"))
     hits = by_review.groupBy("entry_id").agg(F.count(F.lit(1)).alias("reviews"), F.sum("n").alias("replacements"))
@@ -126,3 +126,35 @@ def matched_words(reviews: DataFrame, entries: Sequence[str], keep: Sequence[str
         return current.select(*keep, F.lit(0).alias("group_no"), F.lit("").alias("word")).where(F.lit(False))
     words = current.select(*keep, F.inline(F.array(*found))).select(*keep, "group_no", F.explode("words").alias("word"))
     return words.withColumn("word", folded(F.col("word")))
+
+
+def _shortened(text: Column) -> Column:
+    """The text and all its forms that lack one character."""
+    left_out = F.transform(
+        F.sequence(F.lit(1), F.length(text)), lambda at: F.concat(F.left(text, at - 1), F.substring(text, at + 1, F.length(text)))
+    )
+    return F.array_distinct(F.concat(F.array(text), left_out))
+
+
+def lexicon_near_misses(current: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Words of masked reviews that one inserted, removed or replaced character keeps off the word list.
+
+    Two words that are one edit apart share a form that lacks at most one
+    character of each, so words and entries meet in an equi-join on such forms
+    and only those that meet are compared.  Both are case-folded; entries with
+    anything but letters, digits and underscores are left out.  The words are
+    counted first, with partial counts per task, so a frequent word is one row.
+    """
+    entries = lexicon.where(F.col("word").rlike(r"\A[\p{L}\p{N}_]+\z")).select(folded(F.col("word")).alias("entry")).distinct()
+    lengths = entries.select(F.explode(F.sequence(F.length("entry") - 1, F.length("entry") + 1)).alias("length")).distinct()
+
+    found = current.select(F.sort_array(F.regexp_extract_all(folded(F.col("text")), F.lit(f"{X.WORD_CLASS}+"), 0)).alias("words"))
+    # Equal words of a review stand side by side; the first of them counts the review.
+    marked = F.transform("words", lambda word, at: F.struct(word.alias("word"), ((at == 0) | (F.get("words", at - 1) != word)).cast("long").alias("first")))
+    words = found.select(F.inline(marked)).groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"), F.sum("first").alias("reviews"))
+    words = words.withColumn("length", F.length("word")).join(lengths, "length", "left_semi")
+
+    keyed = words.select("word", "occurrences", "reviews", F.explode(_shortened(F.col("word"))).alias("form"))
+    met = keyed.join(entries.select("entry", F.explode(_shortened(F.col("entry"))).alias("form")), "form")
+    near = met.where(F.levenshtein("word", "entry") == 1)
+    return near.select("word", "entry", "occurrences", "reviews").distinct()

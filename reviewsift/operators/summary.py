@@ -7,9 +7,10 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewsift.functions.contract import FieldRule, ObjectRule
 from reviewsift.functions.text import whole_div
 
 SUMMARY_COLUMNS = [
@@ -93,6 +94,36 @@ def check_summary_contract(summary: DataFrame, rule) -> DataFrame:
     return check_lines(records, rule).select("restaurant_id", "valid")
 
 
+def contract_failures(summary: DataFrame, rule: ObjectRule) -> DataFrame:
+    """``restaurant_id, field, rule``: every rule of the summary contract that a venue's summary breaks.
+
+    The contract becomes one condition per field and keyword, all judged in one
+    pass.  A missing value breaks ``type`` and is not judged further.  Nested
+    fields are named with a dot.
+    """
+    records = nested_summary(summary)
+    checks: list[Column] = []
+
+    def add(fields: tuple[FieldRule, ...], above: str) -> None:
+        for field in fields:
+            name = above + field.name
+            if field.nested:
+                add(field.nested.properties, name + ".")
+                continue
+            value = F.col(name)
+            missing = value.isNull() | F.isnan(value.cast("double"))
+            broken = {
+                "type": missing,
+                "exclusiveMinimum": ~missing & (value <= F.lit(field.exclusive_minimum)),
+                "minimum": ~missing & (value < F.lit(field.minimum)),
+                "maximum": ~missing & (value > F.lit(field.maximum)),
+            }
+            checks.extend(F.when(failed, F.struct(F.lit(name).alias("field"), F.lit(keyword).alias("rule"))) for keyword, failed in broken.items())
+
+    add(rule.properties, "")
+    return records.select(F.col("restaurantId").alias("restaurant_id"), F.inline(F.array_compact(F.array(*checks))))
+
+
 def venue_rating_trend(current_detail: DataFrame) -> DataFrame:
     """Per venue and publication month (UTC): current reviews and their mean rating.
 

@@ -36,9 +36,11 @@ class PositionKeyedHistory:
 
     def read(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(f"{self.path}/rows")
+            stored = self.spark.read.parquet(f"{self.path}/rows")
         except AnalysisException:  # nothing stored yet
             return None
+        # Spark guesses the type of a folder's name.
+        return stored.withColumn("run_id", F.col("run_id").cast("long"))
 
     def append_once(self, batch: DataFrame, run_ids: list[int]) -> None:
         """Store the runs' lines; does nothing when all of them are complete already."""

@@ -58,16 +58,19 @@ def run_review_job(
     output_root: str,
     history: HistoryStore | None = None,
     exclusive: bool = False,
+    stamp: str | None = None,
+    summary_root: str | None = None,
 ) -> RunResult:
     """Run the whole job once; outputs land under ``output_root/<dataset>/run_ts=<stamp>``.
 
     The contract is compiled before this is called, so a malformed contract
     fails before any line is read.  With ``history``, this run's valid rows
     are appended first and every output covers all stored rows; without it
-    the run behaves as a first run.
+    the run behaves as a first run.  ``stamp`` defaults to the time in ``as_of``,
+    ``summary_root``, the folder of the summary output, to ``output_root``.
     """
-    stamp = run_stamp(as_of)
-    outputs = O.RunOutputs(spark, output_root)
+    stamp = stamp or run_stamp(as_of)
+    outputs = O.RunOutputs(spark, output_root, summary_root)
     staging = f"{outputs.root}/_staging/run_ts={stamp}"
 
     checked = stage(checked_feed(feed_lines, rule), f"{staging}/checked")

@@ -13,18 +13,19 @@ def scan_lines(feed_lines: DataFrame) -> DataFrame:
     return feed_lines.select(*FEED_COLUMNS)
 
 
-def read_feed_files(spark: SparkSession, path: str, run_id: int) -> DataFrame:
-    """Read JSON Lines files as raw text lines, blank ones included, numbered per file.
+def numbered_lines(spark: SparkSession, path: str, line_sep: str | None = "\n") -> DataFrame:
+    """``file_name, line_no, number, value`` for every line of the text files at ``path``.
+
+    Lines end with ``line_sep``; without one, LF, CR or CRLF ends a line.
+    ``number`` counts over all files, in the order of their names.
 
-    Lines split on ``\\n`` only, so a carriage return stays part of its line.
     A line belongs to the file split it starts in, and a split's lines keep
     their order inside one task, so ``line_no`` is the number of lines in the
     file's earlier splits plus the position within the split.  Only a small
     table with one row per split is aggregated and joined back; the lines
-    themselves are not shuffled.  ``line_id`` orders lines by file name, then
-    line number.
+    themselves are not shuffled.
     """
-    lines = spark.read.option("lineSep", "\n").text(path).select(
+    lines = spark.read.text(path, lineSep=line_sep).select(
         F.input_file_name().alias("file_name"),
         F.input_file_block_start().alias("_split"),
         F.monotonically_increasing_id().alias("_row"),
@@ -39,9 +40,15 @@ def read_feed_files(spark: SparkSession, path: str, run_id: int) -> DataFrame:
     numbered = lines.join(splits, ["file_name", "_split"]).join(files, "file_name")
     line_no = F.col("_before") + (F.col("_row") - F.col("_first")) + F.lit(1)
     return numbered.select(
-        (F.col("_offset") + line_no).cast("long").alias("line_id"),
-        F.lit(run_id).cast("long").alias("run_id"),
-        "file_name",
-        line_no.cast("long").alias("line_no"),
-        "value",
+        "file_name", line_no.cast("long").alias("line_no"), (F.col("_offset") + line_no).cast("long").alias("number"), "value"
     )
+
+
+def read_feed_files(spark: SparkSession, path: str, run_id: int, line_sep: str | None = "\n") -> DataFrame:
+    """Read JSON Lines files as raw text lines, blank ones included, numbered per file.
+
+    By default a carriage return stays part of its line; see ``numbered_lines``.
+    ``line_id`` orders lines by file name, then line number.
+    """
+    lines = numbered_lines(spark, path, line_sep)
+    return lines.select(F.col("number").alias("line_id"), F.lit(run_id).cast("long").alias("run_id"), "file_name", "line_no", "value")

@@ -7,8 +7,12 @@ repeats are kept.  ``entry_id`` order is the order in which entries apply.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Unicode white space as a trimming rule sees it: the White_Space property
 # plus the information separators U+001C to U+001F.
@@ -75,3 +79,45 @@ def lexicon_versions(lexicon: DataFrame) -> list[tuple[int, list[str]]]:
     for r in rows:
         versions.setdefault(r.run_id, []).append(r.word)
     return sorted(versions.items())
+
+
+WORDS = T.StructType(
+    [T.StructField("entry_id", T.LongType()), T.StructField("word", T.StringType()), T.StructField("run_id", T.LongType())]
+)
+
+
+class LexiconStore:
+    """The stored word list: every run adds its words, and none changes or removes any.
+
+    Words that are stored already are not added again, so a run can be repeated
+    after a stop.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def append(self, words: DataFrame) -> None:
+        """Store ``entry_id, word, run_id`` rows of one or more runs."""
+        rows = words.select(*(F.col(field.name).cast(field.dataType) for field in WORDS.fields))
+        new = rows.join(self.read().select("entry_id", "run_id"), ["entry_id", "run_id"], "left_anti")
+        new.coalesce(1).write.mode("append").partitionBy("run_id").parquet(self.path)
+
+    def read(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(WORDS).parquet(self.path)
+        except AnalysisException:  # no run has stored words yet
+            return self.spark.createDataFrame([], WORDS)
+
+
+def lexicon_in_force(words: DataFrame, run_ids: Sequence[int]) -> DataFrame:
+    """``run_id, position, entry_id, word``: the list as each run applies it.
+
+    A run applies its own words and those of runs with smaller ids.  Every word
+    is repeated for the runs that know it, so no pair of a run and an unknown
+    word is formed, and positions are counted per run.
+    """
+    later = F.filter(F.lit(list(run_ids)).cast("array<long>"), lambda run_id: run_id >= F.col("added_by"))
+    known = words.withColumnRenamed("run_id", "added_by").select("entry_id", "word", F.explode(later).alias("run_id"))
+    position = F.row_number().over(Window.partitionBy("run_id").orderBy("entry_id")).cast("long")
+    return known.select("run_id", position.alias("position"), "entry_id", "word")

@@ -110,10 +110,15 @@ def fold(text: str) -> str:
     return "".join(map(_fold_char, text))
 
 
+def mask_fold(text: str) -> str:
+    """Masking also takes dotted capital and dotless small i for an i."""
+    return fold(text).replace("\u0130", "i").replace("\u0131", "i")
+
+
 def mask_entry(text: str, entry: str) -> tuple[str, int]:
     """The text with the words that begin with ``entry`` masked, and how many."""
     word = lambda c: c.isalnum() or c == "_"
-    plain, wanted = fold(text), fold(entry)
+    plain, wanted = mask_fold(text), mask_fold(entry)
     out, done, at, count = [], 0, plain.find(wanted), 0
     while at >= 0:
         end = at + len(entry)

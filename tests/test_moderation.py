@@ -173,7 +173,7 @@ def test_routing_counts_and_age_quantiles_match_model(spark, mid_dir):
             assert any(abs(k - math.ceil(q * n)) <= slack for k in ranks)
 
 
-def test_masking_uses_simple_case_folding(spark):
+def test_masking_takes_case_forms_for_one_another(spark):
     from pyspark.sql import functions as F
 
     from reviewsift.functions.text import mask_text
@@ -183,7 +183,28 @@ def test_masking_uses_simple_case_folding(spark):
     texts = ["D\u0130rt d\u0131rt DIRTY", "\u212aelvins kelvin", "me\u017f\u017f MESS", "\u03a3\u0391\u03a3 \u03c3\u03b1\u03c3", "A.B a-b", "STRA\u1e9eE strasse", "xylo ax _x X"]
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", mask_text(F.col("text"), words).alias("masked")).collect()
     assert {r.text: r.masked for r in rows} == {t: brute.mask(t, words) for t in texts}
-    assert brute.mask(texts[0], words) == "D\u0130rt d\u0131rt *****"
+    assert brute.mask(texts[0], words) == "***** ***** *****"
+
+
+def test_masking_examples(spark):
+    from pyspark.sql import functions as F
+
+    from reviewsift.functions.text import mask_text
+
+    # Made-up texts around one mild word.
+    expected = {"DARNED socks": "***** socks", "undarned": "undarned", "darn's": "*****'s", "darn,darn": "*****,*****", "darn\u00e9 \u00e9darn": "***** \u00e9darn"}
+    rows = spark.createDataFrame([(t,) for t in expected], "text string").select("text", mask_text(F.col("text"), ["darn"]).alias("masked")).collect()
+    assert {r.text: r.masked for r in rows} == expected
+
+
+def test_entry_hits_count_all_forms_of_i(spark):
+    from reviewsift.operators.lexicon_tools import lexicon_entry_hits
+
+    # Made-up reviews.
+    reviews = spark.createDataFrame([(1, 1, "D\u0130RTY d\u0131rt"), (1, 2, "dirt"), (1, 3, "clean")], "restaurant_id long, review_id long, text string")
+    lexicon = spark.createDataFrame([(1, "dirt"), (2, "d\u0131rty")], "entry_id long, word string")
+    hits = lexicon_entry_hits(reviews, lexicon, [(1, "dirt"), (2, "d\u0131rty")]).collect()
+    assert {(r.entry_id, r.reviews, r.replacements) for r in hits} == {(1, 2, 3), (2, 0, 0)}
 
 
 def test_masking_with_a_long_word_list(spark):
