@@ -124,8 +124,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the ids of all documents in key order and list what is read back."""
-    manifest = token_store.write_token_store(table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT)
-    stored = token_store.read_token_store(spark, manifest)
+    docs = table(spark, tables_dir, "documents")
+    manifest = token_store.write_token_store(docs, tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT)
+    stored = token_store.read_token_store(manifest, docs)
     return stored.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), token_store.ids_crc32(F.col("ids")).alias("ids_crc32"))
 
 

@@ -9,10 +9,10 @@ proposed, so a bucket of n texts costs n edges, and each edge is confirmed on
 the full shingle sets.
 
 Star edges alone can miss a link between two members that are both unlike the
-centre.  Buckets that still hold more than one component are therefore
-compared once more, each text outside the bucket's largest component against
-the members of other components, with a sketch of both texts as filter; what
-passes is confirmed on the full sets too.
+centre.  The texts of buckets that still hold more than one component are
+therefore compared once more, those of different components that share one of
+their rarest shingles; two linked texts always do.  A sketch of both texts is the
+filter before an edge of either kind is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ from reviewsift.llm.words import mix, shingle_sets
 from reviewsift.session import ship_package
 
 BINS = 128
+#: Counts of how common shingles are, 2**16 for a corpus of any size.
+SLOT_BITS = 16
 #: Longs of the parity sketch that follows the four of two-bit fields.
 PARITY = range(4, 12)
 
@@ -147,22 +149,78 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, threshold: int) -
     return both.filter(100 * shared >= threshold * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
 
 
-def _alike(x: str, y: str, threshold: int) -> F.Column:
-    """Whether sizes and sketches of two texts allow the threshold.
+def _alike(pairs: DataFrame, sketches: DataFrame, threshold: int) -> DataFrame:
+    """The pairs ``a, b`` whose sizes and sketches allow the threshold.
 
     The parity test never fails a pair that reaches it: such texts have at most
     ``(100 - threshold) / (100 + threshold)`` of their shingles not in common.
     """
-    differ = sum(
-        F.bit_count(
-            F.col(f"{x}.sketch")[k].bitwiseXOR(F.col(f"{y}.sketch")[k]).bitwiseOR(F.col(f"{x}.sketch")[k + 2].bitwiseXOR(F.col(f"{y}.sketch")[k + 2]))
-        )
-        for k in (0, 1)
-    )
-    odd = sum(F.bit_count(F.col(f"{x}.sketch")[k].bitwiseXOR(F.col(f"{y}.sketch")[k])) for k in PARITY)
-    apart = (100 + threshold) * odd <= (100 - threshold) * (F.col(f"{x}.n_shingles") + F.col(f"{y}.n_shingles"))
-    small, large = F.least(f"{x}.n_shingles", f"{y}.n_shingles"), F.greatest(f"{x}.n_shingles", f"{y}.n_shingles")
-    return (100 * small >= threshold * large) & apart & (differ <= sketch_limit(threshold))
+    both = pairs.join(sketches.toDF("a", "size_a", "of_a"), "a").join(sketches.toDF("b", "size_b", "of_b"), "b")
+    apart = lambda k: F.get("of_a", F.lit(k)).bitwiseXOR(F.get("of_b", F.lit(k)))
+    differ = sum(F.bit_count(apart(k).bitwiseOR(apart(k + 2))) for k in (0, 1))
+    odd = sum(F.bit_count(apart(k)) for k in PARITY)
+    near = (100 + threshold) * odd <= (100 - threshold) * (F.col("size_a") + F.col("size_b"))
+    sizes = 100 * F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b")
+    return both.filter(sizes & near & (differ <= sketch_limit(threshold))).select("a", "b").distinct()
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (mix(hashes) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _rare_shingles(texts: DataFrame, chosen: DataFrame, width: int, threshold: int) -> DataFrame:
+    """``shingle, doc_id, component``: the rarest shingles of every chosen text.
+
+    In any one order of all shingles, two texts that reach the threshold share
+    one of their first ``n - threshold * n / 100 + 1``.  Rare ones come first, so
+    texts that only have common passages in common do not meet.  How common a
+    shingle is comes from counts in a fixed number of slots; the order needs no more.
+    """
+    sets = texts.join(chosen, "doc_id").select("doc_id", "text", "component")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << SLOT_BITS, dtype=np.int64)
+        for batch in batches:
+            for hashes, _ in shingle_sets(batch.column(0).to_pylist(), width):
+                total += np.bincount(_slots(hashes), minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["slot", "n"])
+
+    # At most one row per slot comes to the driver, however many texts there are.
+    common = np.zeros(1 << SLOT_BITS, dtype=np.int64)
+    for row in sets.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).collect():
+        common[row.slot] = row.n
+    held = texts.sparkSession.sparkContext.broadcast(common)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for hashes, ends in shingle_sets(batch.column(1).to_pylist(), width):
+                sizes = np.diff(ends)
+                owner = np.repeat(np.arange(len(sizes)), sizes)
+                order = np.lexsort((hashes, held.value[_slots(hashes)], owner))
+                kept = np.arange(len(hashes)) - ends[owner] < (sizes - (threshold * sizes + 99) // 100 + 1)[owner]
+                rows = pa.array(owner[kept] + at)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes[order][kept].view(np.int64)), batch.column(0).take(rows), batch.column(2).take(rows)], names=["shingle", "doc_id", "component"]
+                )
+                at += len(sizes)
+
+    return sets.mapInArrow(rarest, "shingle long, doc_id long, component long")
+
+
+def _apart(postings: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of different components that share a shingle.
+
+    Members of a shingle's largest component meet only the others.
+    """
+    spread = postings.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
+    met = staged(postings.join(spread, "shingle", "left_semi"), "rare-shingles")
+    parts = met.groupBy("shingle", "component").count().groupBy("shingle")
+    main = parts.agg(F.max_by("component", F.struct("count", "component")).alias("main"))
+    outside = met.join(main, "shingle").filter("component <> main").select("shingle", F.col("doc_id").alias("x"), F.col("component").alias("of_x"))
+    pairs = outside.join(met, "shingle").filter("component <> of_x")
+    return pairs.select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).distinct()
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -200,8 +258,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Texts that are null, empty or white space have no shingles, are linked with
     nothing and are kept.  Shorter texts than ``width`` words count as one
-    shingle.  Rows that repeat an id are one document, judged by any of its
-    texts.  A row whose id is null is left alone: its component is null and it
+    shingle.  Rows that repeat an id are one document: it is linked by each of
+    its texts, and ``n_shingles`` is that of the longest.  A row whose id is null is left alone: its component is null and it
     is kept.  Other columns of ``docs`` are not read.
     """
     spark = docs.sparkSession
@@ -212,43 +270,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # Copies of one shingle set are linked to the smallest of them and leave the search.
     twins = described.groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    copies = described.join(twins.filter("copies > 1"), "set_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
-    single = described.join(twins.select(F.col("first").alias("doc_id"), "set_id"), ["doc_id", "set_id"], "left_semi").dropDuplicates(["doc_id"])
+    copies = described.select("doc_id", "set_id").join(twins.filter("copies > 1"), "set_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
+    single = twins.select(F.col("first").alias("doc_id")).distinct()
+    sketches = described.select("doc_id", "n_shingles", "sketch").distinct()
 
-    members = single.select("doc_id", "n_shingles", "sketch", F.explode("bands").alias("bucket"))
-    centre = F.min(F.struct("doc_id", "n_shingles", "sketch"))
-    shared = members.groupBy("bucket").agg(centre.alias("centre"), F.count("*").alias("size")).filter("size > 1")
+    # Only ids travel to the buckets; sketches are looked up for the distinct edges.
+    members = described.select("doc_id", "bands").join(single, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count("*").alias("size")).filter("size > 1").drop("size")
     members = staged(members.join(shared, "bucket"), "buckets")
-    star = (
-        members.select("centre", F.struct("doc_id", "n_shingles", "sketch").alias("member"))
-        .filter("centre.doc_id <> member.doc_id")
-        .filter(_alike("centre", "member", threshold))
-        .select(F.col("centre.doc_id").alias("a"), F.col("member.doc_id").alias("b"))
-        .distinct()
-    )
-    links = staged(_confirmed(staged(star, "star-edges"), known, width, threshold), "links")
+    star = members.filter("centre <> doc_id").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct()
+    links = staged(_confirmed(staged(_alike(star, sketches, threshold), "star-edges"), known, width, threshold), "links")
 
-    # Links that no star showed: between components that still share a bucket.
+    # Links that no star showed lie between components that still share a bucket.
     groups = components(links)
-    placed = members.select("bucket", "doc_id", "n_shingles", "sketch").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = staged(placed.withColumn("component", F.coalesce("component", "doc_id")), "placed")
-    parts = placed.groupBy("bucket", "component").count().groupBy("bucket")
-    mixed = parts.agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")).filter("parts > 1")
-    open_members = placed.join(mixed.select("bucket", "main"), "bucket")
-    rest = (
-        open_members.filter("component <> main")
-        .alias("x")
-        .join(
-            open_members.alias("y"),
-            (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component")) & _alike("x", "y", threshold),
-        )
-        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-        .distinct()
-    )
-    more = _confirmed(staged(rest, "rest-edges"), known, width, threshold)
+    placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    placed = staged(placed.drop("centre"), "placed")
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
+    unsettled = staged(placed.join(mixed, "bucket", "left_semi").select("doc_id", "component").distinct(), "unsettled")
+    rest = _apart(_rare_shingles(known, unsettled, width, threshold))
+    more = _confirmed(staged(_alike(rest, sketches, threshold), "rest-edges"), known, width, threshold)
 
     groups = components(links.union(more).union(copies))
-    found = described.select("doc_id", "n_shingles").dropDuplicates(["doc_id"]).join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    found = described.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")).join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     result = texts.select("doc_id").join(found, "doc_id", "left")
     component = F.coalesce("component", "doc_id")
     return result.select(

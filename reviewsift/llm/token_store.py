@@ -3,7 +3,9 @@
 Documents are sorted by key over the whole cluster.  Every task writes its
 range as shards: a payload of raw ids, two bytes each when the vocabulary fits,
 and an index file.  The index holds a minimal perfect hash from document key to
-position with a stored fingerprint, so one document is read by one seek.
+position with a stored fingerprint; the keys themselves are not stored.  The
+manifest has every shard's range of keys, so a document is found by opening one
+shard and read by one seek.
 """
 
 from __future__ import annotations
@@ -14,11 +16,12 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -29,9 +32,11 @@ from reviewsift.session import shared_dir, ship_package
 SHARD_DOCS = 500_000
 CACHED_PIECES = 600_000
 READ_IDS = 1_000_000
+LEARN_TEXTS = 500
 
 _MANIFEST = pa.schema(
-    {"task": pa.int32(), "shard": pa.int32(), "payload": pa.string(), "index": pa.string(), "n_docs": pa.int64(), "n_tokens": pa.int64()}
+    [("task", pa.int32()), ("shard", pa.int32()), ("payload", pa.string()), ("index", pa.string())]
+    + [(name, pa.int64()) for name in ("first_key", "last_key", "n_unkeyed", "n_docs", "n_tokens")]
 )
 
 
@@ -43,8 +48,8 @@ class KeyIndex:
     places before its own.
     """
 
-    def __init__(self, levels: list[np.ndarray], fingerprints: np.ndarray, positions: np.ndarray) -> None:
-        self.levels, self.fingerprints, self.positions = levels, fingerprints, positions
+    def __init__(self, levels: list[np.ndarray], fingerprints: np.ndarray, positions: np.ndarray, counts: np.ndarray) -> None:
+        self.levels, self.fingerprints, self.positions, self.counts = levels, fingerprints, positions, counts
         taken = [np.cumsum(level, dtype=np.int64) for level in levels]
         offsets = np.cumsum([0, *(int(t[-1]) for t in taken)])
         self._slots = [t - 1 + offset for t, offset in zip(taken, offsets)]
@@ -58,18 +63,18 @@ class KeyIndex:
         return (mix(keys ^ np.uint64(0x5BD1E995)) >> np.uint64(32)).astype(np.uint32)
 
     @classmethod
-    def build(cls, keys: np.ndarray, positions: np.ndarray) -> KeyIndex:
-        """``keys`` are distinct; ``positions`` say where each key's rows begin."""
+    def build(cls, keys: np.ndarray, positions: np.ndarray, counts: np.ndarray) -> KeyIndex:
+        """``keys`` are distinct; each has ``counts`` rows from its position on."""
         levels, left = [], keys
         while len(left):
             place = cls._place(left, len(levels), 2 * len(left))
             level = np.bincount(place, minlength=2 * len(left)) == 1
             levels.append(level)
             left = left[~level[place]]
-        index = cls(levels, np.zeros(len(keys), np.uint32), np.zeros(len(keys), np.int64))
+        index = cls(levels, np.zeros(len(keys), np.uint32), *(np.zeros(len(keys), np.int64) for _ in range(2)))
         slots = index._slot(keys)
         index.fingerprints[slots] = cls._fingerprint(keys)
-        index.positions[slots] = positions
+        index.positions[slots], index.counts[slots] = positions, counts
         return index
 
     def _slot(self, keys: np.ndarray) -> np.ndarray:
@@ -82,13 +87,13 @@ class KeyIndex:
             live = live[~here]
         return slots
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """Position of each key's first row, -1 for keys that are not stored."""
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Position of each key's first row and their number, 0 for keys that are not stored."""
         slots = self._slot(keys)
         if not len(self.positions):
-            return slots
+            return slots, np.zeros(len(keys), np.int64)
         known = (slots >= 0) & (self.fingerprints[slots] == self._fingerprint(keys))
-        return np.where(known, self.positions[slots], -1)
+        return self.positions[slots], np.where(known, self.counts[slots], 0)
 
 
 class Shard:
@@ -97,11 +102,10 @@ class Shard:
     def __init__(self, payload: str, index: str) -> None:
         with open_shared(index) as source:
             held = np.load(io.BytesIO(source.read()))
-        self.ends, self.keys, self.known = held["ends"], held["keys"], held["known"]
-        self.dtype = np.dtype(str(held["dtype"]))
+        self.ends, self.dtype = held["ends"], np.dtype(str(held["dtype"]))
         sizes = np.cumsum(held["level_sizes"])
         levels = np.unpackbits(held["levels"])[: sizes[-1] if len(sizes) else 0].astype(bool)
-        self.index = KeyIndex(np.split(levels, sizes[:-1]) if len(sizes) else [], held["fingerprints"], held["positions"])
+        self.index = KeyIndex(np.split(levels, sizes[:-1]) if len(sizes) else [], held["fingerprints"], held["positions"], held["counts"])
         self._payload = open_shared(payload)
 
     def read(self, first: int, last: int) -> np.ndarray:
@@ -111,12 +115,8 @@ class Shard:
 
     def get(self, key: int) -> list[np.ndarray]:
         """Ids of every document stored under ``key``."""
-        at = int(self.index.find(np.array([key], dtype=np.int64).view(np.uint64))[0])
-        found = []
-        while 0 <= at < len(self.keys) and self.known[at] and self.keys[at] == key:
-            found.append(self.read(at, at + 1))
-            at += 1
-        return found
+        (at,), (count,) = self.index.find(np.array([key], dtype=np.int64).view(np.uint64))
+        return [self.read(int(k), int(k) + 1) for k in range(at, at + count)]
 
     def close(self) -> None:
         self._payload.close()
@@ -141,16 +141,16 @@ class WordEncoder:
         self._code = "H" if self.dtype.itemsize == 2 else "I"
         self._ids: dict[bytes, bytes] = {}
 
-    def encode(self, text: str | None) -> bytes:
-        """The text's ids in the store's number format."""
-        lowered = (text or "").encode("utf-8", "replace").translate(LOWER)
-        pieces = self._LETTER_THEN_SIGN.sub(b" ", lowered).split()
-        new = set(pieces).difference(self._ids)
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """Every text's ids in the store's number format; new pieces of all texts are learnt at once."""
+        split = [self._LETTER_THEN_SIGN.sub(b" ", (text or "").encode("utf-8", "replace").translate(LOWER)).split() for text in texts]
+        new = set(chain.from_iterable(split)).difference(self._ids)
         if len(self._ids) + len(new) > CACHED_PIECES:
             self._ids.clear()
-            new = set(pieces)
+            new = set(chain.from_iterable(split))
         self._learn(new)
-        return b"".join(map(self._ids.__getitem__, pieces))
+        for pieces in split:
+            yield b"".join(map(self._ids.__getitem__, pieces))
 
     def _learn(self, pieces: set[bytes]) -> None:
         others = []
@@ -189,28 +189,27 @@ class _ShardWriter:
 
     def close(self, task: int, shard: int) -> dict:
         self._payload.close()
-        known = np.array([key is not None for key in self._keys], dtype=bool)
-        keys = np.array([key or 0 for key in self._keys], dtype=np.int64)
-        fresh = np.ones(len(keys), dtype=bool)
-        fresh[1:] = (keys[1:] != keys[:-1]) | ~known[:-1]
-        first = np.flatnonzero(known & fresh)
-        index = KeyIndex.build(keys[first].view(np.uint64), first)
+        unkeyed = self._keys.count(None)  # they come first
+        keys = np.array(self._keys[unkeyed:], dtype=np.int64)
+        first = np.flatnonzero(np.concatenate((np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1])))
+        index = KeyIndex.build(keys[first].view(np.uint64), first + unkeyed, np.diff(np.append(first, len(keys))))
         held = io.BytesIO()
         np.savez(
             held,
             dtype=str(self._dtype),
             ends=np.concatenate(([0], np.cumsum(self._lengths, dtype=np.int64))),
-            keys=keys,
-            known=known,
             level_sizes=np.array([len(level) for level in index.levels], dtype=np.int64),
             levels=np.packbits(np.concatenate([np.empty(0, bool), *index.levels])),
             fingerprints=index.fingerprints,
             positions=index.positions,
+            counts=index.counts,
         )
         file = SharedFile(self._folder, ".index")
         file.write(held.getvalue())
         file.close()
-        return {"task": task, "shard": shard, "payload": self._payload.uri, "index": file.uri, "n_docs": len(keys), "n_tokens": sum(self._lengths)}
+        bounds = {"first_key": int(keys[0]), "last_key": int(keys[-1])} if len(keys) else {}
+        sizes = {"n_unkeyed": unkeyed, "n_docs": len(self), "n_tokens": sum(self._lengths)}
+        return {"task": task, "shard": shard, "payload": self._payload.uri, "index": file.uri, **bounds, **sizes}
 
 
 def write_token_store(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -220,7 +219,7 @@ def write_token_store(docs: DataFrame, tokenizer_path: str, end_id: int, id_col:
     space; strings of special tokens in a text are ordinary text, and
     ``end_id`` follows each document.  Null texts are stored as empty ones.
     Rows that repeat a key are all stored, side by side; rows without key come
-    first and are found by reading in order only.
+    first.
 
     Returns the stored manifest, one row per shard in corpus order, with
     ``start``, the number of ids before it.
@@ -237,12 +236,14 @@ def write_token_store(docs: DataFrame, tokenizer_path: str, end_id: int, id_col:
         task, shard, writer = TaskContext.get().partitionId(), 0, None
         rows = []
         for batch in batches:
-            for key, text in zip(batch.column(0), batch.column(1)):
-                writer = writer or _ShardWriter(folder, encoder.dtype)
-                writer.add(key.as_py(), encoder.encode(text.as_py()) + end)
-                if len(writer) >= SHARD_DOCS:
-                    rows.append(writer.close(task, shard))
-                    writer, shard = None, shard + 1
+            for at in range(0, len(batch), LEARN_TEXTS):
+                keys, texts = (column.slice(at, LEARN_TEXTS).to_pylist() for column in batch.columns)
+                for key, ids in zip(keys, encoder.encode(texts)):
+                    writer = writer or _ShardWriter(folder, encoder.dtype)
+                    writer.add(key, ids + end)
+                    if len(writer) >= SHARD_DOCS:
+                        rows.append(writer.close(task, shard))
+                        writer, shard = None, shard + 1
         if writer:
             rows.append(writer.close(task, shard))
         yield pa.RecordBatch.from_pylist(rows, _MANIFEST)
@@ -255,37 +256,69 @@ def write_token_store(docs: DataFrame, tokenizer_path: str, end_id: int, id_col:
     return manifest.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
 
 
-def read_token_store(spark: SparkSession, manifest: DataFrame, key_name: str = "doc_id") -> DataFrame:
-    """Every stored document: its key, ``start`` in the corpus and ``ids``.
+def _router(manifest: DataFrame) -> Column:
+    """The shards that may hold a key: one, but for a repeated key that fills several.
 
-    Each shard's index is checked on the way: every key must lead to its rows.
+    Reads one small row per shard, which holds up to ``SHARD_DOCS`` documents.
     """
-    ship_package(spark)
+    rows = manifest.select("task", "shard", "first_key", "last_key", "n_unkeyed").orderBy("task", "shard").collect()
+    keyed = [k for k, row in enumerate(rows) if row.first_key is not None]
+    first, last = (np.array([rows[k][name] for k in keyed], dtype=np.int64) for name in ("first_key", "last_key"))
+    unkeyed = [k for k, row in enumerate(rows) if row.n_unkeyed]
+
+    @F.arrow_udf("array<int>")
+    def shards(keys: pa.Array) -> pa.Array:
+        values = keys.fill_null(0).to_numpy()
+        found = zip(keys.is_valid().to_pylist(), np.searchsorted(last, values, "left").tolist(), np.searchsorted(first, values, "right").tolist())
+        return pa.array([keyed[a:b] if there else unkeyed for there, a, b in found], pa.list_(pa.int32()))
+
+    return shards(F.col("key"))
+
+
+def read_token_store(manifest: DataFrame, wanted: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The stored documents under the keys in ``wanted``: key, ``start`` in the corpus and ``ids``.
+
+    Every key is looked up in its shard's index.  All documents stored under a
+    key are returned once, however often it is asked for; a null asks for those
+    without key, and an unknown key returns nothing.
+    """
+    ship_package(manifest.sparkSession)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             shard = Shard(row["payload"], row["index"])
-            at = shard.index.find(shard.keys.view(np.uint64))
-            if (shard.known & ((at < 0) | (shard.keys[at] != shard.keys))).any():
-                raise ValueError(f"the index of {row['index']} does not find its own keys")
-            first = 0
-            while first < len(shard.keys):
-                last = max(first + 1, int(np.searchsorted(shard.ends, shard.ends[first] + READ_IDS, side="right")) - 1)
-                ends = shard.ends[first : last + 1]
-                ids = shard.read(first, last).astype(np.int32)
+            keys = np.array(row["keys"], dtype=np.int64)
+            at, count = shard.index.find(keys.view(np.uint64))
+            key = np.repeat(keys, count)
+            at = np.repeat(at, count) + np.arange(len(key)) - np.repeat(np.cumsum(count) - count, count)
+            order = np.argsort(at)
+            unkeyed = row["n_unkeyed"] if row["without"] else 0
+            key, at = np.concatenate((np.zeros(unkeyed, np.int64), key[order])), np.concatenate((np.arange(unkeyed), at[order]))
+            gaps, first = np.append(np.flatnonzero(np.diff(at) != 1) + 1, len(at)), 0
+            while first < len(at):
+                # Neighbours are read together, some ids at a time.
+                last = int(gaps[np.searchsorted(gaps, first, side="right")])
+                full = int(np.searchsorted(shard.ends, shard.ends[at[first]] + READ_IDS, side="right")) - 1
+                last = max(first + 1, min(last, first + full - int(at[first])))
+                ends = shard.ends[at[first] : at[last - 1] + 2]
+                ids = shard.read(int(at[first]), int(at[last - 1]) + 1).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(shard.keys[first:last], mask=~shard.known[first:last]),
+                        pa.array(key[first:last], mask=np.arange(first, last) < unkeyed),
                         pa.array(row["start"] + ends[:-1]),
                         pa.ListArray.from_arrays(pa.array((ends - ends[0]).astype(np.int32)), pa.array(ids)),
                     ],
-                    names=[key_name, "start", "ids"],
+                    names=[id_col, "start", "ids"],
                 )
                 first = last
             shard.close()
 
-    spread = manifest.repartition(max(1, manifest.count()))
-    return spread.mapInArrow(read, f"{key_name} long, start long, ids array<int>")
+    keys = wanted.select(F.col(id_col).cast("long").alias("key")).distinct().select("key", F.explode(_router(manifest)).alias("number"))
+    # A shard's keys are one row: no more than it has documents, which is bounded, and a few unknown ones.
+    by_shard = keys.groupBy("number").agg(F.collect_list("key").alias("keys"), F.bool_or(F.col("key").isNull()).alias("without"))
+    numbered = manifest.withColumn("number", F.row_number().over(Window.orderBy("task", "shard")) - 1)
+    asked = numbered.join(by_shard, "number").select("payload", "index", "start", "n_unkeyed", "keys", "without")
+    return asked.repartition(max(1, manifest.count())).mapInArrow(read, f"{id_col} long, start long, ids array<int>")
 
 
 def ids_crc32(ids: Column) -> Column:

@@ -100,7 +100,7 @@ def test_token_store(spark):
     docs = [(7 * k - 30, text) for k, text in enumerate(ODD + [prose(k, 30) for k in range(40)])] + [(12, "twice"), (12, "twice"), (None, "no key")]
     df = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
     manifest = token_store.write_token_store(df, path, 2)
-    rows = token_store.read_token_store(spark, manifest).collect()
+    rows = token_store.read_token_store(manifest, df).collect()
     ids = lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
     assert sorted((str(r["doc_id"]), r["ids"]) for r in rows) == sorted((str(key), ids(text)) for key, text in docs)
     rows.sort(key=lambda r: r["start"])
@@ -109,6 +109,8 @@ def test_token_store(spark):
     assert [r["start"] for r in rows] == [sum(len(r["ids"]) for r in rows[:k]) for k in range(len(rows))]
 
     stored = defaultdict(list)
+    some = spark.createDataFrame([(12,), (-30,), (12,), (99_999,), (-23,)], "doc_id long")
+    assert sorted(r["doc_id"] for r in token_store.read_token_store(manifest, some).collect()) == [-30, -23, 12, 12, 12]
     for shard in (token_store.Shard(m["payload"], m["index"]) for m in manifest.collect()):
         for key in range(-40, 500):
             stored[key] += [found.tolist() for found in shard.get(key)]
@@ -173,6 +175,13 @@ def test_near_duplicates_without_ids_or_rows(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_of_an_id_with_two_texts(spark):
+    one, other = prose(1, 50), prose(2, 80)
+    docs = [(5, one), (5, other), (2, one + " more"), (7, other), (9, other + " more"), (8, prose(3, 40))]
+    rows = near_duplicates.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["n_shingles"], r["component_id"]) for r in rows) == [(2, 47, 2), (5, 76, 2), (5, 76, 2), (7, 76, 2), (8, 36, 8), (9, 77, 2)]
+
+
 @pytest.mark.parametrize("text", ["a", "a b", "a b c", "a b c d"])
 def test_near_duplicates_of_a_single_short_text(spark, text):
     found = near_duplicates.near_duplicates(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
@@ -248,3 +257,17 @@ def test_license_texts_and_headers(spark):
     ]
     rows = licenses.file_licenses(spark.createDataFrame([f[:2] for f in files], "path string, text string")).collect()
     assert {r["path"]: r["license"] for r in rows} == {path: name for path, _, name in files}
+
+
+def test_near_duplicates_among_half_alike_texts(spark):
+    """Many texts share half their words; only some of them are linked, and not to the smallest one."""
+    common, docs = prose(1, 120), []
+    for k in range(400):
+        own = prose(100 + k, 110)
+        docs.append((len(docs), f"{common} {own}"))
+        if k % 40 == 7:
+            docs.append((len(docs), f"{common} {own} and a little more"))
+    rows = near_duplicates.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    expected = _groups(docs)
+    assert len(docs) - len({component for _, component in expected.values()}) == 10
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == expected
