@@ -18,6 +18,7 @@ from importlib.resources import files as resources
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewsift.functions.columns import with_column_once
 from reviewsift.llm.staging import staged
 
 #: What sentences say of a licence; those words after an asterisk must occur.
@@ -70,6 +71,18 @@ def terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0))
 
 
+def with_term_counts(notices: DataFrame) -> DataFrame:
+    """Replace ``notice`` by ``terms``, its distinct terms with their counts, counted within the row."""
+    # Each step is a column of its own: a lambda would work out anything else anew for every term.
+    found = with_column_once(notices, "_terms", F.array_sort(terms(F.col("notice"))))
+    fresh = lambda at: (at == 0) | (F.get("_terms", at - 1) != F.get("_terms", at))
+    numbers = F.filter(F.sequence(F.lit(0), F.size("_terms")), lambda at: at < F.size("_terms"))
+    found = with_column_once(found, "_starts", F.filter(numbers, fresh))
+    ends = lambda k: F.coalesce(F.get("_starts", k + 1), F.size("_terms"))
+    counted = F.transform("_starts", lambda at, k: F.struct(F.get("_terms", at).alias("term"), (ends(k) - at).cast("long").alias("n")))
+    return found.withColumn("terms", counted).drop("notice", "_terms", "_starts")
+
+
 def _templates(like: DataFrame) -> DataFrame:
     """A row per template and term; ``block`` ones are for whole files and headers."""
     full = [(text.name.removesuffix(".txt"), re.sub(_HOLDER, "", text.read_text("utf-8")).replace("*", " ")) for text in resources("reviewsift.llm").joinpath("license_texts").iterdir()]
@@ -106,14 +119,15 @@ def file_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     """
     paths = F.coalesce(F.col(path_col), F.lit(""))
     speaking = files.filter(F.col(text_col).rlike(_NOTICE)).select(paths.alias("path"), F.explode(_said(paths, F.col(text_col))).alias("said"))
-    notices = staged(speaking.select("path", "said.*", F.sha2("said.notice", 256).alias("key")), "license-notices")
+    notices = staged(speaking.select("path", "said.*", F.unhex(F.md5("said.notice")).alias("key")), "license-notices")
     identifier = F.regexp_replace(F.regexp_extract("notice", _SPDX, 1), r"-only\b|-or-later\b|\+", "")
     named = notices.filter("rank = 2").select("path", F.lit(-1).alias("rank"), identifier.alias("license"), F.lit(1.0).alias("cosine")).filter("license <> ''")
 
     # Equal notices are compared once, however many files carry them.
     block = (F.col("rank") < 2).alias("block")
-    texts = notices.filter((F.col("rank") < 2) | ~F.col("notice").rlike(_SPDX)).groupBy("key", block, "notice").agg(F.count("*").alias("files"))
-    counts = texts.select("key", "block", "files", F.explode(terms(F.col("notice"))).alias("term")).groupBy("key", "block", "files", "term").agg(F.count("*").alias("n"))
+    texts = notices.filter((F.col("rank") < 2) | ~F.col("notice").rlike(_SPDX)).groupBy(block, "notice").agg(F.count("*").alias("files"))
+    texts = staged(with_term_counts(texts.withColumn("key", F.unhex(F.md5("notice")))), "license-terms")
+    counts = texts.select("key", "block", "files", F.inline("terms"))
     templates = _templates(files)
     total = texts.agg(F.coalesce(F.sum("files"), F.lit(0)).alias("total")).withColumn("joined", F.lit(1))
     rare = counts.select("term", "files").union(templates.select("term", F.lit(0))).groupBy("term").agg(F.sum("files").alias("df"))
@@ -124,10 +138,17 @@ def file_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     length = F.sqrt(F.sum(F.col("weight") ** 2))
     ours = templates.join(rare, "term").select("template", "block", "license", "term", "needed", weight)
     theirs = counts.join(rare, "term").select("key", "block", "term", weight)
-    shared = theirs.join(F.broadcast(ours.withColumnRenamed("weight", "other")), ["block", "term"])
-    dots = shared.groupBy("key", "block", "template").agg(F.sum(F.col("weight") * F.col("other")).alias("dot"), F.sum("needed").alias("met"))
+    # A notice's product with itself, under template -1, is its squared length.
+    itself = F.array(F.struct(F.lit(-1).cast("long").alias("template"), F.col("weight").alias("other"), F.lit(0).cast("long").alias("needed")))
+    against = ours.groupBy("block", "term").agg(F.collect_list(F.struct("template", F.col("weight").alias("other"), "needed")).alias("found"))
+    met = theirs.join(F.broadcast(against), ["block", "term"], "left").select("key", "block", "weight", F.inline(F.concat(itself, F.coalesce("found", F.array().cast(against.schema["found"].dataType)))))
+    dots = met.groupBy("key", "block", "template").agg(F.sum(F.col("weight") * F.col("other")).alias("dot"), F.sum("needed").alias("met"))
+    # One entry per template at most.
+    per_notice = dots.groupBy("key", "block").agg(
+        F.sqrt(F.max(F.when(F.col("template") < 0, F.col("dot")))).alias("length"), F.collect_list(F.when(F.col("template") >= 0, F.struct("template", "dot", "met"))).alias("dots")
+    )
     about = ours.groupBy("template", "license").agg(length.alias("template_length"), F.sum("needed").alias("needed"))
-    scored = dots.join(theirs.groupBy("key", "block").agg(length.alias("length")), ["key", "block"]).join(F.broadcast(about), "template").filter("met = needed")
+    scored = per_notice.select("key", "block", "length", F.inline("dots")).join(F.broadcast(about), "template").filter("met = needed")
     cosine = F.round(F.col("dot") / (F.col("length") * F.col("template_length")), 6)
     first = lambda *rank: F.min_by("license", F.struct(*rank, -F.col("cosine"), F.col("license")))
     matched = scored.select("key", "block", "license", cosine.alias("cosine")).filter(F.col("cosine") >= F.when(F.col("block"), LEAST_BLOCK_COSINE).otherwise(LEAST_COSINE))

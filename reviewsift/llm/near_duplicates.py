@@ -169,7 +169,9 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
 
 
 def _rare_shingles(texts: DataFrame, chosen: DataFrame, width: int, threshold: int) -> DataFrame:
-    """``shingle, doc_id, component``: the rarest shingles of every chosen text.
+    """``shingle, doc_id, component, size, left``: the rarest shingles of every chosen text.
+
+    ``left`` is how many of its ``size`` shingles come from this one on.
 
     In any one order of all shingles, two texts that reach the threshold share
     one of their first ``n - threshold * n / 100 + 1``.  Rare ones come first, so
@@ -199,28 +201,33 @@ def _rare_shingles(texts: DataFrame, chosen: DataFrame, width: int, threshold: i
                 sizes = np.diff(ends)
                 owner = np.repeat(np.arange(len(sizes)), sizes)
                 order = np.lexsort((hashes, held.value[_slots(hashes)], owner))
-                kept = np.arange(len(hashes)) - ends[owner] < (sizes - (threshold * sizes + 99) // 100 + 1)[owner]
+                left = ends[owner + 1] - np.arange(len(hashes))
+                kept = left >= ((threshold * sizes + 99) // 100)[owner]
                 rows = pa.array(owner[kept] + at)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[order][kept].view(np.int64)), batch.column(0).take(rows), batch.column(2).take(rows)], names=["shingle", "doc_id", "component"]
-                )
+                texts = [pa.array(hashes[order][kept].view(np.int64)), batch.column(0).take(rows), batch.column(2).take(rows)]
+                places = [pa.array(sizes[owner][kept].astype(np.int32)), pa.array(left[kept].astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(texts + places, names=["shingle", "doc_id", "component", "size", "left"])
                 at += len(sizes)
 
-    return sets.mapInArrow(rarest, "shingle long, doc_id long, component long")
+    return sets.mapInArrow(rarest, "shingle long, doc_id long, component long, size int, left int")
 
 
-def _apart(postings: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of different components that share a shingle.
+def _apart(postings: DataFrame, threshold: int) -> DataFrame:
+    """Pairs ``a, b`` of different components that share a shingle and may reach the threshold.
 
-    Members of a shingle's largest component meet only the others.
+    Members of a shingle's largest component meet only the others.  Two linked
+    texts meet at their first common shingle, where what is left of either must
+    still hold all that they need to have in common; near copies of one group
+    whose differences come first are thus not paired.
     """
     spread = postings.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
     met = staged(postings.join(spread, "shingle", "left_semi"), "rare-shingles")
     parts = met.groupBy("shingle", "component").count().groupBy("shingle")
     main = parts.agg(F.max_by("component", F.struct("count", "component")).alias("main"))
-    outside = met.join(main, "shingle").filter("component <> main").select("shingle", F.col("doc_id").alias("x"), F.col("component").alias("of_x"))
-    pairs = outside.join(met, "shingle").filter("component <> of_x")
-    return pairs.select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).distinct()
+    x, y = met.join(main, "shingle").filter("component <> main").alias("x"), met.alias("y")
+    enough = (100 + threshold) * F.least("x.left", "y.left") >= threshold * (F.col("x.size") + F.col("y.size"))
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & enough)
+    return pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -287,7 +294,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = staged(placed.drop("centre"), "placed")
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
     unsettled = staged(placed.join(mixed, "bucket", "left_semi").select("doc_id", "component").distinct(), "unsettled")
-    rest = _apart(_rare_shingles(known, unsettled, width, threshold))
+    rest = _apart(_rare_shingles(known, unsettled, width, threshold), threshold)
     more = _confirmed(staged(_alike(rest, sketches, threshold), "rest-edges"), known, width, threshold)
 
     groups = components(links.union(more).union(copies))

@@ -113,8 +113,8 @@ def good_line(line: Column, marked: Column) -> Column:
     return (ended & ~boilerplate & ~crowded) | (F.btrim(line, F.lit(BLANKS)) == "")
 
 
-def judged(docs: DataFrame, text_col: str = "text", max_lost_percent: int = 50) -> DataFrame:
-    """Add the struct column ``quality`` to every row.
+def judged(docs: DataFrame, text_col: str = "text", max_lost_percent: int = 50, into: str = "quality") -> DataFrame:
+    """Add the struct column ``into`` to every row.
 
     Its fields are the counts ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines`` and ``n_repeat_words``; ``base_failed``, true below ten
@@ -122,26 +122,26 @@ def judged(docs: DataFrame, text_col: str = "text", max_lost_percent: int = 50)
     without failed lines; and ``kept``, the verdict.
 
     Null and empty texts have no words and are not kept.  A column that is
-    already called ``quality`` is replaced.
+    already called that is replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     words = words_of(text)
     lines = F.split(text, "\n", -1)
     measured = with_column_once(
-        with_column_once(docs, "quality", text.rlike(_MARKS)),
-        "quality",
+        with_column_once(docs, into, text.rlike(_MARKS)),
+        into,
         F.struct(
             F.transform(words, lambda word: F.xxhash64(word)).alias("hashes"),
             F.filter(lines, lambda line: F.btrim(line, F.lit(BLANKS)) != "").alias("lines"),
-            F.array_join(F.filter(lines, lambda line: good_line(line, F.col("quality"))), "\n").alias("cleaned"),
+            F.array_join(F.filter(lines, lambda line: good_line(line, F.col(into))), "\n").alias("cleaned"),
             F.length(without(text, BLANKS)).cast("long").alias("word_chars"),
-            F.when(F.col("quality"), F.length(text) - F.length(without(text, SIGNS))).otherwise(0).cast("long").alias("n_symbols"),
+            F.when(F.col(into), F.length(text) - F.length(without(text, SIGNS))).otherwise(0).cast("long").alias("n_symbols"),
         ),
     )
-    q = F.col("quality")
+    q = F.col(into)
     counted = with_column_once(
         measured,
-        "quality",
+        into,
         F.struct(
             F.size(q["hashes"]).cast("long").alias("n_words"),
             q["word_chars"].alias("word_chars"),
@@ -154,4 +154,4 @@ def judged(docs: DataFrame, text_col: str = "text", max_lost_percent: int = 50)
     base_failed = (q["n_words"] < 10) | (100 * q["n_repeat_words"] > 20 * q["n_words"])
     left = F.length(without(q["cleaned"], BLANKS))
     enough = 100 * left >= (100 - max_lost_percent) * q["word_chars"]
-    return counted.withColumn("quality", q.withField("base_failed", base_failed).withField("kept", ~base_failed & enough))
+    return counted.withColumn(into, q.withField("base_failed", base_failed).withField("kept", ~base_failed & enough))

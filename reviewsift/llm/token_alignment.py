@@ -349,7 +349,8 @@ def align_tokenizers(
     pairs = staged(postings.groupBy("a", "b").agg(F.sum("fresh").alias("n_docs"), links.alias("n_links")), "token-pairs")
     most = pairs.groupBy("b").agg(F.max("n_links").alias("most"))
     scored = pairs.join(most, "b").select("a", "b", "n_links", (F.col("n_links") == F.col("most")).alias("is_best"))
-    returned = postings.select("segment", "a", "b", "plane", "n", "docs").join(scored, ["a", "b"]).drop("a", "b")
+    # The pairs grow with the corpus, so they are never broadcast, however few they are at first.
+    returned = postings.select("segment", "a", "b", "plane", "n", "docs").join(scored.hint("merge"), ["a", "b"]).drop("a", "b")
     scores = returned.groupBy("segment").applyInArrow(_scores, "segment long, place int, n_best long, count_sum long")
 
     rows = found.filter("a is null").join(scores, ["segment", "place"], "left")
