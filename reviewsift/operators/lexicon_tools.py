@@ -148,7 +148,8 @@ def lexicon_near_misses(current: DataFrame, lexicon: DataFrame) -> DataFrame:
     entries = lexicon.where(F.col("word").rlike(r"\A[\p{L}\p{N}_]+\z")).select(folded(F.col("word")).alias("entry")).distinct()
     lengths = entries.select(F.explode(F.sequence(F.length("entry") - 1, F.length("entry") + 1)).alias("length")).distinct()
 
-    found = current.select(F.sort_array(F.regexp_extract_all(folded(F.col("text")), F.lit(f"{X.WORD_CLASS}+"), 0)).alias("words"))
+    words = F.sort_array(F.regexp_extract_all(folded(F.col("text")), F.lit(f"{X.WORD_CLASS}+"), 0))
+    found = with_column_once(current.select("text"), "words", words)
     # Equal words of a review stand side by side; the first of them counts the review.
     marked = F.transform("words", lambda word, at: F.struct(word.alias("word"), ((at == 0) | (F.get("words", at - 1) != word)).cast("long").alias("first")))
     words = found.select(F.inline(marked)).groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"), F.sum("first").alias("reviews"))
