@@ -244,6 +244,22 @@ def feed_line_outcomes(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
     return outcomes(checked_feed(t.feed_lines, t.contract()), H.typed_history(t.review_history), t.entries(), as_of)
 
 
+def run_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every run's lines by what became of them: rejected, new review, newer version, repeat or late version."""
+    from reviewsift.operators.ledger import run_ledger as ledger
+    from reviewsift.plans.review_run import checked_feed
+
+    t = ReviewTables(spark, tables_dir)
+    return ledger(t.runs, checked_feed(t.feed_lines, t.contract()), H.typed_history(t.review_history))
+
+
+def feed_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys and value types that the feed's objects use, run by run."""
+    from reviewsift.operators.profile import feed_field_profile as profile
+
+    return profile(ReviewTables(spark, tables_dir).feed_lines)
+
+
 # --- per stored row measures --------------------------------------------------
 
 
@@ -396,6 +412,20 @@ def lexicon_entry_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LT.lexicon_entry_hits(latest, t.lexicon, [(r.entry_id, r.word) for r in rows])
 
 
+def discard_explanations(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Why every discarded review was set aside, with its masked words."""
+    t = ReviewTables(spark, tables_dir)
+    rows = t.lexicon.select("entry_id", "word").orderBy("entry_id").collect()
+    return LT.discard_explanations(VS.keep_latest_version(t.stored_rows()), [(r.entry_id, r.word) for r in rows], as_of)
+
+
+def venue_review_bursts(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Each venue's busiest days and their ratings, against all its reviews."""
+    from reviewsift.operators.bursts import venue_review_bursts as bursts
+
+    return bursts(VS.keep_latest_version(ReviewTables(spark, tables_dir).stored_rows()), days)
+
+
 def lexicon_near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of current reviews that one changed character keeps off the word list."""
     t = ReviewTables(spark, tables_dir)

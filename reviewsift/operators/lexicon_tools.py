@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewsift.functions import text as X
 from reviewsift.functions.folding import folded, mask_fold, mask_folded
 from reviewsift.functions.columns import with_column_once
+from reviewsift.functions.timefn import is_outdated
+from reviewsift.operators.moderation import with_text_measures
+from reviewsift.operators.routing import profane
 from reviewsift.operators.versions import KEY
 
 WORD_START = r"\A[\p{L}\p{N}_]"
@@ -50,6 +54,20 @@ def lexicon_dead_entries(lexicon: DataFrame) -> DataFrame:
     return joined.groupBy("entry_id", "word").agg(F.min("covered_by").alias("covered_by"))
 
 
+def entry_owners(spark: SparkSession, entries_with_ids: Sequence[tuple[int, str]]) -> DataFrame:
+    """``group_no, prefix, entry_id``: the folded beginning by which an entry claims a match of its group."""
+    groups = [(number, i) for number, group in enumerate(X.entry_groups([word for _, word in entries_with_ids])) for i in group]
+    return spark.createDataFrame(
+        pa.table(
+            {
+                "group_no": pa.array([number for number, _ in groups], pa.int32()),
+                "prefix": pa.array([mask_fold(entries_with_ids[i][1]) for _, i in groups], pa.string()),
+                "entry_id": pa.array([entries_with_ids[i][0] for _, i in groups], pa.int64()),
+            }
+        )
+    )
+
+
 def lexicon_entry_hits(reviews: DataFrame, lexicon: DataFrame, entries_with_ids: Sequence[tuple[int, str]]) -> DataFrame:
     """Per entry: reviews it masks something in, and matches it replaces.
 
@@ -61,16 +79,7 @@ def lexicon_entry_hits(reviews: DataFrame, lexicon: DataFrame, entries_with_ids:
     ``entries_with_ids`` holds the word list by ascending id.
     """
     entries = [word for _, word in entries_with_ids]
-    groups = [(number, i) for number, group in enumerate(X.entry_groups(entries)) for i in group]
-    owners = reviews.sparkSession.createDataFrame(
-        pa.table(
-            {
-                "group_no": pa.array([number for number, _ in groups], pa.int32()),
-                "prefix": pa.array([mask_fold(entries[i]) for _, i in groups], pa.string()),
-                "entry_id": pa.array([entries_with_ids[i][0] for _, i in groups], pa.int64()),
-            }
-        )
-    )
+    owners = entry_owners(reviews.sparkSession, entries_with_ids)
     match = [*KEY, "group_no", "word"]
     counted = matched_words(reviews, entries, KEY).groupBy(*match).agg(F.count(F.lit(1)).alias("n"))
     longest = max(map(len, entries), default=1)
@@ -110,22 +119,57 @@ def lexicon_change_impact(reviews: DataFrame, old_entries: Sequence[str], new_en
     )
 
 
-def matched_words(reviews: DataFrame, entries: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Every replaced substring, case-folded, one row per replacement.
-
-    ``group_no`` numbers the group of entries that replaced it (see
-    ``text.entry_groups``); the columns in ``keep`` stay.
-    """
-    current = reviews.select(*keep, "text")
-    found = []
+def masked_with_matches(reviews: DataFrame, entries: Sequence[str]) -> DataFrame:
+    """Mask ``text`` and add ``matches``: per group of entries (see ``text.entry_groups``) the words it replaced, as written."""
+    kept, current, found = reviews.columns, reviews, []
     for number, pattern in enumerate(X.mask_patterns(entries)):
         current = with_column_once(current, f"_w{number}", F.regexp_extract_all(F.col("text"), F.lit(pattern), 0))
         current = with_column_once(current, "text", F.regexp_replace(F.col("text"), F.lit(pattern), F.lit(X.MASK)))
         found.append(F.struct(F.lit(number).alias("group_no"), F.col(f"_w{number}").alias("words")))
-    if not found:
-        return current.select(*keep, F.lit(0).alias("group_no"), F.lit("").alias("word")).where(F.lit(False))
-    words = current.select(*keep, F.inline(F.array(*found))).select(*keep, "group_no", F.explode("words").alias("word"))
-    return words.withColumn("word", folded(F.col("word")))
+    return current.select(*kept, F.array(*found).cast("array<struct<group_no:int,words:array<string>>>").alias("matches"))
+
+
+def matched_words(reviews: DataFrame, entries: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Every replaced substring, case-folded, one row per replacement; the columns in ``keep`` stay."""
+    found = masked_with_matches(reviews.select(*keep, "text"), entries).select(*keep, F.inline("matches"))
+    return found.select(*keep, "group_no", F.explode("words").alias("word")).withColumn("word", folded(F.col("word")))
+
+
+def discard_explanations(latest: DataFrame, entries_with_ids: Sequence[tuple[int, str]], as_of: dt.datetime | str) -> DataFrame:
+    """Why each discarded review was set aside, and the words masked in it with the entries that masked them.
+
+    ``latest`` holds current versions with their text as stored; ``entries_with_ids``
+    the word list by ascending id.  Words are listed as they stood when they were
+    replaced, by entry and then from left to right.  Asterisks that the author typed
+    count towards ``profane`` but are not listed.
+
+    Texts are masked once, which yields the words as well.  As in
+    ``lexicon_entry_hits``, the entry behind a word is found by joining the word's
+    beginnings with the word list.
+    """
+    entries = [word for _, word in entries_with_ids]
+    measured = with_text_measures(masked_with_matches(latest.select(*KEY, "text", "published_ts"), entries))
+    reasons = [profane().alias("profane"), is_outdated(F.col("published_ts"), as_of).alias("outdated")]
+    discarded = measured.select(*KEY, *reasons, "matches").where("profane or outdated")
+
+    words = F.flatten(F.transform("matches", lambda m: F.transform(m["words"], lambda word, at: F.struct(m["group_no"].alias("group_no"), at.alias("at"), word.alias("word")))))
+    longest = max(map(len, entries), default=1)
+    placed = discarded.select(*KEY, "profane", "outdated", F.inline_outer(words))
+    sizes = F.sequence(F.lit(1), F.least(F.length("word"), F.lit(longest)))
+    begun = placed.select("*", F.explode_outer(sizes).alias("_size")).withColumn("prefix", F.substring(mask_folded(F.col("word")), F.lit(1), F.col("_size")))
+    owned = begun.join(entry_owners(latest.sparkSession, entries_with_ids), ["group_no", "prefix"], "left")
+
+    # Several entries may begin a word; the earliest one of its group replaced it.
+    claim = F.when(F.col("entry_id").isNotNull(), F.struct("group_no", "at", "entry_id", "word"))
+    claims = owned.groupBy(*KEY).agg(F.first("profane").alias("profane"), F.first("outdated").alias("outdated"), F.sort_array(F.collect_list(claim)).alias("claims"))
+
+    def is_first(claim: Column, at: Column) -> Column:
+        before = F.get("claims", at - 1)
+        return (at == 0) | (before["group_no"] != claim["group_no"]) | (before["at"] != claim["at"])
+
+    made = F.transform(F.filter("claims", is_first), lambda claim: F.struct(claim["entry_id"], claim["at"], claim["word"]))
+    listed = with_column_once(claims, "made", F.sort_array(made))
+    return listed.select(*KEY, "profane", "outdated", F.col("made.word").alias("masked_words"), F.col("made.entry_id").alias("entry_ids"))
 
 
 def _shortened(text: Column) -> Column:
