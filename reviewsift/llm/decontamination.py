@@ -3,13 +3,19 @@
 Benchmark items are cut into phrases of ``window`` consecutive words.  Each
 task takes its documents in shards of bounded size, builds an FM-index per
 shard and searches all phrases in it.  The corpus is never shuffled.
+
+Spark tasks write the phrases to the shared folder in parts of bounded size, and
+a task that searches holds one part at a time, so neither the driver nor the
+workers need memory for the whole benchmark.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
@@ -18,11 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewsift.llm.fm_index import FmIndex
-from reviewsift.session import ship_package
+from reviewsift.llm.staging import SharedFile, open_shared
+from reviewsift.session import shared_dir, ship_package
 
 SHARD_WORDS = 1_000_000
-#: Benchmark words per broadcast part; parts are searched one after the other.
-PART_WORDS = 5_000_000
+#: Benchmark words per part; parts are loaded and searched one after the other.
+PART_WORDS = 1_000_000
+#: Least bytes that a word and the space after it usually take; sizes the tasks that write parts.
+_BYTES_PER_WORD = 4
 
 #: Letters and digits are words, and so is every character outside ASCII.
 _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
@@ -82,8 +91,8 @@ def _char_spans(text: str, hit: np.ndarray) -> list[dict[str, int]]:
     return spans
 
 
-def overlaps(parts: list[Phrases], texts: list[str | None]) -> Iterator[dict]:
-    """One result per text: word counts, items found and removal spans."""
+def overlaps(parts: list[str], texts: list[str | None]) -> Iterator[dict]:
+    """One result per text: word counts, items found and removal spans; ``parts`` names files of phrases."""
     shard: list[tuple[str | None, list[bytes]]] = []
     size = 0
     for text in texts:
@@ -97,13 +106,11 @@ def overlaps(parts: list[Phrases], texts: list[str | None]) -> Iterator[dict]:
         yield from _search(parts, shard)
 
 
-def _search(parts: list[Phrases], shard: list[tuple[str | None, list[bytes]]]) -> Iterator[dict]:
+def _search(parts: list[str], shard: list[tuple[str | None, list[bytes]]]) -> Iterator[dict]:
     begins = np.concatenate(([0], np.cumsum([len(doc) + 1 for _, doc in shard])))
     edges = np.zeros(begins[-1] + 1, dtype=np.int64)
     items: dict[int, set[str]] = defaultdict(set)
-    for phrases in parts:
-        if not phrases.owners:
-            continue
+    for phrases in map(_load, parts):
         phrase, start = _occurrences(phrases, [doc for _, doc in shard])
         np.add.at(edges, start, 1)
         np.add.at(edges, start + phrases.lengths[phrase], -1)
@@ -117,18 +124,50 @@ def _search(parts: list[Phrases], shard: list[tuple[str | None, list[bytes]]]) -
         yield {"n_words": len(doc), "n_hit": n_hit, "items": sorted(items[k]) if k in items else [], "spans": _char_spans(text, own) if n_hit else []}
 
 
-def _parts(benchmark: DataFrame, item_col: str, text_col: str, window: int) -> Iterator[Phrases]:
-    part, size = [], 0
-    for item, text in benchmark.select(F.col(item_col).cast("string"), text_col).filter(F.col(item_col).isNotNull()).toLocalIterator():
-        part.append((item, words(text)))
-        size += len(part[-1][1])
-        if size > PART_WORDS:
-            yield Phrases(part, window)
-            part, size = [], 0
-    yield Phrases(part, window)
+@lru_cache(maxsize=1)
+def _load(uri: str) -> Phrases:
+    """The phrases of one file; the last ones stay, as most benchmarks have a single part."""
+    with open_shared(uri) as source:
+        return pickle.loads(source.read())
+
+
+def _pieces(items: Iterable[tuple[str, str | None]], window: int, part_words: int) -> Iterator[tuple[str, list[bytes]]]:
+    """The items' words; a long item comes in pieces that overlap by all but one word of a phrase."""
+    for item, text in items:
+        item_words = words(text)
+        for at in range(0, max(1, len(item_words) - window + 1) if item_words else 0, part_words):
+            yield item, item_words[at : at + part_words + window - 1]
+
+
+def write_phrases(benchmark: DataFrame, item_col: str, text_col: str, window: int, part_words: int) -> list[str]:
+    """Write the phrases of all items to the shared folder; returns one file name per part."""
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text")).where("item is not null")
+    size = items.agg(F.sum(F.octet_length("text"))).head()[0] or 0
+    folder = shared_dir(benchmark.sparkSession, "benchmark-phrases")
+
+    def save(part: list[tuple[str, list[bytes]]]) -> pa.RecordBatch:
+        file = SharedFile(folder, ".phrases")
+        file.write(pickle.dumps(Phrases(part, window), pickle.HIGHEST_PROTOCOL))
+        file.close()
+        return pa.RecordBatch.from_pydict({"uri": [file.uri]})
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((row["item"], row["text"]) for batch in batches for row in batch.to_pylist())
+        part, held = [], 0
+        for piece in _pieces(rows, window, part_words):
+            if part and held + len(piece[1]) > part_words + window:
+                yield save(part)
+                part, held = [], 0
+            part.append(piece)
+            held += len(piece[1])
+        if part:
+            yield save(part)
+
+    tasks = 1 + size // (part_words * _BYTES_PER_WORD)
+    return sorted(row.uri for row in items.repartition(tasks).mapInArrow(write, "uri string").collect())  # one short row per part
 
 
-def benchmark_overlap(text: Column, benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text", window: int = 13) -> Column:
+def benchmark_overlap(text: Column, benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text", window: int = 13, part_words: int = PART_WORDS) -> Column:
     """Where each text repeats a benchmark item.
 
     A struct of ``n_words``; ``n_hit``, the words inside any occurrence of a
@@ -137,12 +176,12 @@ def benchmark_overlap(text: Column, benchmark: DataFrame, item_col: str = "item_
 
     Items with fewer words than ``window`` are one phrase; items without words
     or without id are skipped, repeated items count once.  Null and empty texts
-    have no words.  The benchmark is read through the driver in parts of at
-    most five million words, each broadcast on its own.
+    have no words.  Each task holds about ``part_words`` words of the benchmark at
+    a time, and searches every part in turn.
     """
     spark = benchmark.sparkSession
     ship_package(spark)
-    parts = [spark.sparkContext.broadcast(part) for part in _parts(benchmark, item_col, text_col, window)]
+    parts = write_phrases(benchmark, item_col, text_col, window, part_words)
     kind = pa.struct(
         {
             "n_words": pa.int64(),
@@ -154,7 +193,7 @@ def benchmark_overlap(text: Column, benchmark: DataFrame, item_col: str = "item_
 
     @F.arrow_udf("n_words long, n_hit long, items array<string>, spans array<struct<start: int, end: int>>")
     def overlap(texts: pa.Array) -> pa.Array:
-        return pa.array(overlaps([part.value for part in parts], texts.to_pylist()), kind)
+        return pa.array(overlaps(parts, texts.to_pylist()), kind)
 
     return overlap(text)
 

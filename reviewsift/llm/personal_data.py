@@ -20,6 +20,8 @@ from reviewsift.functions.columns import with_column_once
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 CONTEXT_CHARS = 40
+#: Matches gathered at a time.
+BLOCK = 200
 _SPANS = "array<struct<start: int, end: int, score: double>>"
 
 #: Countries by the length of their bank account numbers (IBAN).
@@ -102,10 +104,11 @@ def spans_of(text: Column, kind: Kind) -> Column:
     """Confirmed spans of one kind by start, in code points, ends exclusive.
 
     Matches and the texts between them alternate; their lengths give the places.
+    Each step of an aggregate copies the spans found so far, so they are gathered
+    in short blocks first.
     """
     found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     between = F.transform(F.split(text, kind.pattern, -1), lambda gap: F.length(gap))
-    state = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
 
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + pair["gap"]
@@ -121,7 +124,18 @@ def spans_of(text: Column, kind: Kind) -> Column:
 
     pairs = F.zip_with(found, F.slice(between, F.lit(1), F.size(found)), lambda f, g: F.struct(f.alias("found"), g.alias("gap")))
     nothing = F.array().cast(_SPANS)
-    return F.when(text.rlike(kind.hint), F.aggregate(pairs, state, step, lambda s: s["spans"])).otherwise(nothing)
+
+    def gather(state: Column, block: Column) -> Column:
+        begun = F.struct(state["at"].alias("at"), nothing.alias("spans"))
+        return F.aggregate(block, begun, step, lambda s: F.struct(s["at"].alias("at"), F.concat(state["blocks"], F.array(s["spans"])).alias("blocks")))
+
+    def blocks(pairs: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(pairs), F.lit(BLOCK)), lambda at: F.slice(pairs, at, F.lit(BLOCK)))
+
+    none_yet = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("blocks"))
+    # The one-element array gives the pairs a name, so they are made once.
+    all_blocks = F.flatten(F.transform(F.array(pairs), lambda p: F.when(F.size(p) > 0, blocks(p)).otherwise(F.array())))
+    return F.when(text.rlike(kind.hint), F.aggregate(all_blocks, none_yet, gather, lambda s: F.flatten(s["blocks"]))).otherwise(nothing)
 
 
 def with_personal_data(docs: DataFrame, text_col: str = "text", kinds: tuple[Kind, ...] = KINDS) -> DataFrame:

@@ -180,17 +180,23 @@ def secret_spans(text: Column, limits: dict[int, int]) -> Column:
 
 
 def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """The text with every span replaced by ``mark``; overlapping spans count as one."""
-    ordered = F.array_sort(spans, lambda a, b: a["start"] - b["start"])
-    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
-
-    def replace(state: Column, span: Column) -> Column:
-        ahead = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        fresh = span["start"] >= state["at"]
-        return F.struct(
-            F.when(fresh, F.concat(state["done"], ahead, F.lit(mark))).otherwise(state["done"]).alias("done"),
-            F.greatest(state["at"], span["end"]).alias("at"),
-        )
-
-    rest = lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(ordered, start, replace, rest)).otherwise(text)
+    """The text with every span replaced by ``mark``; overlapping spans count as one.
+
+    A null text stays null.  The time grows with the text, however many spans it has.
+    """
+
+    def replaced(text: str, found: list[dict]) -> str:
+        pieces, at = [], 0
+        for start, end in sorted((span["start"], span["end"]) for span in found):
+            if start >= at:
+                pieces += [text[at:start], mark]
+            at = max(at, end)
+        return "".join([*pieces, text[at:]])
+
+    @F.arrow_udf("string")
+    def replace(texts: pa.Array, found: pa.Array) -> pa.Array:
+        return pa.array((replaced(text.as_py(), own.as_py()) for text, own in zip(texts, found)), pa.string())
+
+    # Only texts with spans travel to Python.
+    hit = F.size(spans) > 0
+    return F.when(hit, replace(F.when(hit, text).otherwise(""), F.when(hit, spans).otherwise(F.array()))).otherwise(text)

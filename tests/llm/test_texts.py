@@ -118,6 +118,13 @@ def test_context_and_checksums_decide(docs):
     assert [text[s["start"] : s["end"]] for s in found["national_id"]] == ["078-05-1120"]  # the second lies too far from the words
 
 
+def test_spans_of_texts_with_many_matches(spark):
+    for count in (199, 200, 201, 1234):
+        text = "".join(f"write to n{k}@example.org, " for k in range(count))
+        found = personal_data.with_personal_data(spark.createDataFrame([(text,)], "text string")).first()["personal_data"]["email"]
+        assert [text[s["start"] : s["end"]] for s in found] == [f"n{k}@example.org" for k in range(count)]
+
+
 def test_secret_patterns_and_redaction(docs):
     rules = {
         "assign": (r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 12),
@@ -159,7 +166,10 @@ def test_benchmark_overlap(spark, docs):
         words = word.findall(lower(text))
         for k in range(max(1, len(words) - 12) if words and item is not None else 0):
             phrases.setdefault(tuple(words[k : k + 13]), set()).add(str(item))
-    for row in by_id(docs.select("doc_id", benchmark_overlap(F.col("text"), benchmark).alias("o"))):
+    # Parts of 20 words cut the long items and are searched in turn.
+    in_parts = benchmark_overlap(F.col("text"), benchmark, part_words=20)
+    for row in by_id(docs.select("doc_id", benchmark_overlap(F.col("text"), benchmark).alias("o"), in_parts.alias("in_parts"))):
+        assert row["in_parts"] == row["o"]
         text = TEXTS[row["doc_id"]]
         words, hit, found = word.findall(lower(text)), set(), set()
         for size in {len(phrase) for phrase in phrases}:
