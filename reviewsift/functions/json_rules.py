@@ -14,6 +14,8 @@ written.  Numbers parse as BIGINT, DECIMAL(p,s) with trailing zeros removed
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,18 @@ REASON_CODES = {
     "timestamp": "bad_timestamp",
 }
 NOT_OBJECT = "not_object"
+# The rule kind that each contract keyword belongs to.
+KEYWORD_KINDS = {
+    "required": "required",
+    "additionalProperties": "no_extra_keys",
+    "type": "types",
+    "exclusiveMinimum": "ranges",
+    "minimum": "ranges",
+    "maximum": "ranges",
+    "multipleOf": "ranges",
+    "maxLength": "ranges",
+    "minLength": "min_length",
+}
 
 
 def strip_bom(value: Column) -> Column:
@@ -148,6 +162,84 @@ def min_length_ok(value: Column, tname: Column, rule: FieldRule) -> Column:
     return F.when(tname == "STRING", F.length(as_string(value)) >= F.lit(rule.min_length)).otherwise(F.lit(True))
 
 
+def max_length_ok(value: Column, tname: Column, rule: FieldRule) -> Column:
+    if rule.max_length is None:
+        return F.lit(True)
+    return F.when(tname == "STRING", F.length(as_string(value)) <= F.lit(rule.max_length)).otherwise(F.lit(True))
+
+
+def multiple_ok(value: Column, tname: Column, rule: FieldRule) -> Column:
+    """A number is an exact multiple, in decimal arithmetic; other values pass.
+
+    A multiple never has more decimal places than the number it is a multiple of.
+    """
+    if rule.multiple_of is None:
+        return F.lit(True)
+    places = F.coalesce(F.regexp_extract(tname, r",(\d+)\)$", 1).try_cast("int"), F.lit(0))
+    step = F.lit(rule.multiple_of)
+    exact = F.try_variant_get(value, "$", "decimal(38,18)") % step == 0
+    whole = F.when(places == 0, F.try_variant_get(value, "$", "decimal(38,0)") % step == 0)
+    # Numbers too large for either decimal are judged as doubles.
+    fits = F.coalesce(exact, whole, as_double(value) % F.lit(float(rule.multiple_of)) == 0)
+    return F.when(is_number(tname), fits & (places <= 18)).otherwise(F.lit(True))
+
+
+def _either(failures: dict[str, Column], more: dict[str, Column], where: Column) -> None:
+    for keyword, failed in more.items():
+        failed = F.coalesce(where & failed, F.lit(False))
+        failures[keyword] = failures[keyword] | failed if keyword in failures else failed
+
+
+def value_failures(value: Column, rule: FieldRule) -> dict[str, Column]:
+    """For each keyword of ``rule``, whether ``value`` breaks it; every keyword is judged on its own."""
+    tname = json_type(value)
+    free = FieldRule(rule.name)
+    failures = {}
+    if rule.types:
+        failures["type"] = ~type_ok(value, tname, rule.types)
+    for keyword, name in (("exclusiveMinimum", "exclusive_minimum"), ("minimum", "minimum"), ("maximum", "maximum")):
+        if getattr(rule, name) is not None:
+            failures[keyword] = ~range_ok(value, tname, replace(free, **{name: getattr(rule, name)}))
+    if rule.min_length is not None:
+        failures["minLength"] = ~min_length_ok(value, tname, rule)
+    if rule.max_length is not None:
+        failures["maxLength"] = ~max_length_ok(value, tname, rule)
+    if rule.multiple_of is not None:
+        failures["multipleOf"] = ~multiple_ok(value, tname, rule)
+    if rule.nested is not None:
+        _either(failures, object_failures(as_object_map(value), rule.nested), tname.startswith("OBJECT"))
+    return failures
+
+
+def extra_value_failures(fields: Column, rule: ObjectRule) -> dict[str, Column]:
+    """For each keyword under ``additionalProperties``, whether the value of any unlisted key breaks it."""
+    if rule.extra_values is None:
+        return {}
+    names = rule.field_names()
+    extra = F.map_values(F.map_filter(fields, lambda key, _: ~key.isin(names))) if names else F.map_values(fields)
+
+    def breaks(keyword: str):
+        return lambda value: value_failures(value, rule.extra_values)[keyword]
+
+    return {keyword: F.exists(extra, breaks(keyword)) for keyword in value_failures(F.lit(None).cast("variant"), rule.extra_values)}
+
+
+def object_failures(fields: Column, rule: ObjectRule) -> dict[str, Column]:
+    """For each keyword of ``rule``, whether the object with these ``fields`` breaks it anywhere."""
+    failures: dict[str, Column] = {}
+    keys, always = F.map_keys(fields), F.lit(True)
+    if rule.required:
+        missing = F.array_except(F.array(*[F.lit(n) for n in rule.required]), keys)
+        _either(failures, {"required": F.size(missing) > 0}, always)
+    if not rule.additional_properties:
+        _either(failures, {"additionalProperties": F.size(F.array_except(keys, F.lit(rule.field_names()).cast("array<string>"))) > 0}, always)
+    _either(failures, extra_value_failures(fields, rule), always)
+    for prop in rule.properties:
+        value = F.try_element_at(fields, F.lit(prop.name))
+        _either(failures, value_failures(value, prop), value.isNotNull())
+    return failures
+
+
 def timestamp_ok(tname: Column, ts: Column) -> Column:
     """publishedAt is a string naming a real UTC instant in the feed's format."""
     return F.coalesce((tname == "STRING") & ts.isNotNull(), F.lit(False))
@@ -228,11 +320,14 @@ def object_rules(staged: StagedObject, top_level: bool = True) -> dict[str, Colu
     if not rule.additional_properties:
         allowed = F.array(*[F.lit(n) for n in rule.field_names()]) if rule.properties else F.array().cast("array<string>")
         kinds["no_extra_keys"].append(F.size(F.array_except(keys, allowed)) == 0)
+    for keyword, failed in extra_value_failures(F.col(staged.map_col), rule).items():
+        kinds[KEYWORD_KINDS[keyword]].append(~failed)
     for prop in rule.properties:
         value, tname = F.col(staged.value[prop.name]), F.col(staged.type[prop.name])
         present = value.isNotNull()
         kinds["types"].append(~present | type_ok(value, tname, prop.types))
         kinds["ranges"].append(~present | range_ok(value, tname, prop))
+        kinds["ranges"].append(~present | (max_length_ok(value, tname, prop) & multiple_ok(value, tname, prop)))
         kinds["min_length"].append(~present | min_length_ok(value, tname, prop))
         if prop.nested is not None:
             inner = object_rules(staged.nested[prop.name], top_level=False)

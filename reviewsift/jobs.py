@@ -38,6 +38,7 @@ DEFAULT_AS_OF = "2024-10-04T03:14:46Z"
 REVIEW_CONTRACT_ID = 1
 SUMMARY_CONTRACT_ID = 2
 RATING_OPTIONAL_CONTRACT_ID = 3
+SHORT_TEXT_CONTRACT_ID = 4
 
 
 class ReviewTables:
@@ -244,6 +245,17 @@ def feed_line_outcomes(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
     return outcomes(checked_feed(t.feed_lines, t.contract()), H.typed_history(t.review_history), t.entries(), as_of)
 
 
+def contract_change_impact(spark: SparkSession, tables_dir: str, contract_id: int = SHORT_TEXT_CONTRACT_ID) -> DataFrame:
+    """Current reviews that would vanish, appear or fall back to another version under another contract."""
+    from reviewsift.functions.contract import MORE_KEYWORDS
+    from reviewsift.operators.contract_impact import contract_change_impact as impact
+    from reviewsift.operators.contract_impact import lines_under_both
+
+    t = ReviewTables(spark, tables_dir)
+    proposed = C.load_contract(t.record_contracts, contract_id, MORE_KEYWORDS)
+    return impact(lines_under_both(t.feed_lines, t.contract(), proposed), H.typed_history(t.review_history))
+
+
 def run_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every run's lines by what became of them: rejected, new review, newer version, repeat or late version."""
     from reviewsift.operators.ledger import run_ledger as ledger
@@ -523,6 +535,19 @@ def review_history_run(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
     return result.current.select(*M.CURRENT_COLUMNS)
 
 
+def run_rollback(spark: SparkSession, tables_dir: str, run_id: int = 13, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Take one run's reviews and words out of the store; returns the current reviews that change."""
+    from reviewsift.plans.file_run import ReviewStore
+    from reviewsift.plans.rollback import roll_back_run
+    from reviewsift.session import shared_dir
+
+    t = ReviewTables(spark, tables_dir)
+    root = shared_dir(spark, "rollback")
+    store = ReviewStore(spark, f"{root}/store")
+    store.adopt(t.stored_rows(), t.lexicon)
+    return roll_back_run(store, run_id, as_of, f"{root}/outputs")
+
+
 def _replay(spark: SparkSession, tables_dir: str):
     from reviewsift.plans import replay as RP
     from reviewsift.plans.review_run import checked_feed

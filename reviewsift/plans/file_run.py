@@ -43,19 +43,49 @@ class _CompletedHistory(HistoryStore):
         return super().read().join(self._run_ids, "run_id", "left_semi")
 
 
+MARKS = "run_id long, number long, taken_back boolean"
+
+
 class ReviewStore:
-    """Reviews, words and a log of completed calls under one path."""
+    """Reviews, words and a log of completed calls under one path.
+
+    A run can be taken back and put back.  Its rows stay where they are; a log of
+    marks, of which the last one for a run counts, decides whether they are read.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.words = LexiconStore(spark, f"{self.path}/words")
 
-    def completed(self) -> DataFrame:
+    def _log(self, name: str, schema: str) -> DataFrame:
         try:
-            return self.spark.read.schema("run_id long").parquet(f"{self.path}/completed")
-        except AnalysisException:  # no call is complete yet
-            return self.spark.createDataFrame([], "run_id long")
+            return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
+        except AnalysisException:  # nothing is logged yet
+            return self.spark.createDataFrame([], schema)
+
+    def completed(self) -> DataFrame:
+        """Ids of the completed runs that are not taken back."""
+        last = self._log("marks", MARKS).groupBy("run_id").agg(F.max_by("taken_back", "number").alias("taken_back"))
+        return self._log("completed", "run_id long").join(last.where("taken_back"), "run_id", "left_anti")
+
+    def _mark(self, run_id: int, taken_back: bool) -> None:
+        mark = (run_id, self._log("marks", MARKS).count(), taken_back)
+        self.spark.createDataFrame([mark], MARKS).write.mode("append").parquet(f"{self.path}/marks")
+
+    def take_back(self, run_id: int) -> None:
+        """Read the store from now on as if this run had never been; repeating it changes nothing."""
+        self._mark(run_id, True)
+
+    def put_back(self, run_id: int) -> None:
+        """Undo ``take_back``."""
+        self._mark(run_id, False)
+
+    def adopt(self, reviews: DataFrame, words: DataFrame) -> None:
+        """Take over reviews and words that other runs stored, with their run ids; those runs count as complete."""
+        HistoryStore(self.spark, f"{self.path}/reviews").append(reviews)
+        self.words.append(words)
+        reviews.select("run_id").union(words.select("run_id")).distinct().write.mode("append").parquet(f"{self.path}/completed")
 
     def log(self, run_id: int) -> None:
         self.spark.createDataFrame([(run_id,)], "run_id long").write.mode("append").parquet(f"{self.path}/completed")
@@ -74,7 +104,7 @@ class ReviewStore:
         except AnalysisException:  # nothing stored yet
             last_run = last_line = None
         word_run, last_word = self.words.read().agg(F.max("run_id"), F.max("entry_id")).first()
-        logged = self.completed().agg(F.max("run_id")).first()[0]
+        logged = self._log("completed", "run_id long").agg(F.max("run_id")).first()[0]
         return max(last_run or 0, word_run or 0, logged or 0) + 1, last_line or 0, last_word or 0
 
 

@@ -49,6 +49,13 @@ def checked_feed(feed_lines: DataFrame, rule: ObjectRule) -> DataFrame:
     return V.typed_fields(V.check_lines(feed_lines, rule), rule).select(*CHECKED_COLUMNS)
 
 
+def write_review_outputs(current: DataFrame, outputs: O.RunOutputs, stamp: str, exclusive: bool = False) -> None:
+    """Write the processed, discarded and summary outputs of the current reviews."""
+    O.write_json(O.review_records(R.filter_processed(current, exclusive)), outputs.path("processed"), stamp)
+    O.write_json(O.review_records(R.filter_discarded(current)), outputs.path("discarded"), stamp)
+    O.write_json(S.nested_summary(S.restaurant_summary(current)), outputs.path("summary"), stamp)
+
+
 def run_review_job(
     spark: SparkSession,
     feed_lines: DataFrame,
@@ -85,7 +92,5 @@ def run_review_job(
         stored = conform(batch)
 
     current = stage(M.current_reviews_detail(stored, entries, as_of), f"{staging}/current")
-    O.write_json(O.review_records(R.filter_processed(current, exclusive)), outputs.path("processed"), stamp)
-    O.write_json(O.review_records(R.filter_discarded(current)), outputs.path("discarded"), stamp)
-    O.write_json(S.nested_summary(S.restaurant_summary(current)), outputs.path("summary"), stamp)
+    write_review_outputs(current, outputs, stamp, exclusive)
     return RunResult(stamp, outputs, checked, current)

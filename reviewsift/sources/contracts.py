@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewsift.functions.contract import ContractError, ObjectRule, check_document, compile_contract
+from reviewsift.functions.contract import SUPPORTED_KEYWORDS, ContractError, ObjectRule, check_document, compile_contract
 from reviewsift.session import ship_package
 
 DOCUMENT_CHECK = T.StructType([
@@ -29,9 +29,9 @@ def contract_document_check(contracts: DataFrame) -> DataFrame:
     return checked.select("contract_id", "c.usable", "c.required")
 
 
-def load_contract(contracts: DataFrame, contract_id: int) -> ObjectRule:
+def load_contract(contracts: DataFrame, contract_id: int, supported: frozenset[str] = SUPPORTED_KEYWORDS) -> ObjectRule:
     """Compile one stored contract, raising before any feed line is read."""
     rows = contracts.where(F.col("contract_id") == F.lit(contract_id)).select("body").limit(2).collect()
     if len(rows) != 1:
         raise ContractError(f"contract {contract_id} not found exactly once")
-    return compile_contract(rows[0].body)
+    return compile_contract(rows[0].body, supported)
