@@ -730,3 +730,16 @@ def restaurant_summary_stream(spark: SparkSession, tables_dir: str, as_of=DEFAUL
     if last < 0:
         return S.restaurant_summary(M.moderate(t.stored_rows().limit(0), entries, as_of))
     return tables.summary(last)
+
+
+def moderation_stream_run(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Stream lines and words in on top of the history; returns every current review and the outputs it is in."""
+    from reviewsift.streaming import moderation_stream as MS
+
+    t = ReviewTables(spark, tables_dir)
+    rule = t.contract()
+    folders = _StreamFolders(spark, "stream-moderation")
+    t.read("lexicon_lines").coalesce(1).sortWithinPartitions("entry_id").write.parquet(folders.word_landing)
+    words = MS.read_word_stream(spark, folders.word_landing)
+    reviews = MS.moderate_streams(_feed_stream(spark, t, folders), words, H.typed_history(t.review_history), rule, as_of, folders.root)
+    return MS.with_routes(reviews.current())

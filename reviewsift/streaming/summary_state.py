@@ -1,111 +1,44 @@
-"""Venue summaries maintained incrementally while reviews stream in.
+"""Moderated reviews and venue summaries kept up to date while reviews stream in.
 
-A stateful operator keyed by review keeps each review's best version (latest
-published instant, then smallest line_id) in the streaming state store and,
-when a batch changes it, emits the version it replaces together with the new
-one.  Each change becomes signed contributions: minus the replaced version,
-plus the new one.  They are added to two small tables:
+Every batch is compared with the reviews that it touches.  Where it brings a
+newer version, or new words that mask a text further, the review's new row is
+logged together with the measures of the row that it replaces.  The log's newest
+row of a review is its current one.  Each change becomes signed contributions:
+minus the replaced row, plus the new one.  They are added to two small tables:
 
 - per venue: review count, rating sum and count, masked-length sum, age sum;
 - per venue and age in days: number of current reviews of that age, so the
   oldest and newest ages stay exact when a version is withdrawn.
 
-A batch therefore costs its own changes plus one pass over these tables,
-however many reviews a venue already has.  Each batch writes new versions of
-both tables under its batch id, so a replayed batch overwrites its own
-attempt.
+Everything that a batch writes goes to folders of its own number, so a replayed
+batch overwrites its own attempt, and a batch reads only what earlier ones wrote.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reviewsift.functions import text as X
-from reviewsift.functions import timefn as TF
+from reviewsift.functions.columns import with_column_once
+from reviewsift.operators import moderation as M
 from reviewsift.operators.summary import SUMMARY_COLUMNS, round_half_up_2
-from reviewsift.operators.versions import KEY
-from reviewsift.session import ship_package
-
-VERSION_FIELDS = [
-    T.StructField("line_id", T.LongType()),
-    T.StructField("text", T.StringType()),
-    T.StructField("rating", T.DoubleType()),
-    T.StructField("published_at", T.StringType()),
-    T.StructField("published_ts", T.TimestampType()),
-    T.StructField("published_micros", T.LongType()),
-]
-VERSION_NAMES = [f.name for f in VERSION_FIELDS]
-STATE = T.StructType(VERSION_FIELDS)
-CHANGE = T.StructType(
-    [T.StructField(k, T.LongType()) for k in KEY]
-    + [T.StructField(f"old_{f.name}", f.dataType) for f in VERSION_FIELDS]
-    + [T.StructField(f"new_{f.name}", f.dataType) for f in VERSION_FIELDS]
+from reviewsift.operators.versions import KEY, keep_latest_version
+from reviewsift.streaming.feed_stream import run_to_end
+
+VERSION = ["line_id", "source_text", "rating", "published_at", "published_ts"]
+REPLACED = ["rating", "review_length", "review_age"]
+LOGGED = (
+    "restaurant_id long, review_id long, line_id long, source_text string, rating double, published_at string, published_ts timestamp, "
+    "text string, swear_word_ratio double, is_outdated boolean, review_length long, review_age long, "
+    "replaced struct<rating: double, review_length: long, review_age: long>, number long"
 )
 
 
-def _rank(version) -> tuple:
-    # Epoch microseconds and line_id: integers, so no time zone is involved.
-    return (int(version[5]), -int(version[0]))
-
-
-def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a batch of versions of one review into its best version; emit the change."""
-    old = state.get if state.exists else None
-    best = old
-    for pdf in batches:
-        for row in pdf[VERSION_NAMES].itertuples(index=False, name=None):
-            if best is None or _rank(row) > _rank(best):
-                best = row
-    if best is None or (old is not None and int(best[0]) == int(old[0])):
-        return
-    rating = None if pd.isna(best[2]) else float(best[2])
-    new = (int(best[0]), best[1], rating, best[3], pd.Timestamp(best[4]).to_pydatetime(), int(best[5]))
-    state.update(new)
-    empty = (None,) * len(VERSION_NAMES)
-    yield pd.DataFrame([(*key, *(old if old is not None else empty), *new)], columns=CHANGE.fieldNames())
-
-
-def version_changes(rows: DataFrame) -> DataFrame:
-    """Per batch, each review whose best version changed: its replaced and its new version."""
-    ship_package(rows.sparkSession)
-    rows = rows.select(*KEY, *VERSION_NAMES[:-1], F.unix_micros("published_ts").alias("published_micros"))
-    return rows.groupBy(*KEY).applyInPandasWithState(
-        _advance, CHANGE, STATE, "update", GroupStateTimeout.NoTimeout
-    )
-
-
-def contributions(changes: DataFrame, entries: Sequence[str], as_of: dt.datetime | str) -> DataFrame:
-    """Signed per-review contributions: -1 for a replaced version, +1 for a new one."""
-    def side(prefix: str, sign: int):
-        return F.when(
-            F.col(f"{prefix}_line_id").isNotNull(),
-            F.struct(
-                F.lit(sign).alias("sign"),
-                F.col(f"{prefix}_text").alias("text"),
-                F.col(f"{prefix}_rating").alias("rating"),
-                F.col(f"{prefix}_published_ts").alias("published_ts"),
-            ),
-        )
-
-    sides = changes.select("restaurant_id", F.explode(F.array_compact(F.array(side("old", -1), side("new", 1)))).alias("c"))
-    masked = sides.select(
-        "restaurant_id",
-        F.col("c.sign").alias("sign"),
-        F.col("c.rating").alias("rating"),
-        X.review_length(X.mask_text(F.col("c.text"), entries)).alias("review_length"),
-        TF.review_age(F.col("c.published_ts"), as_of).alias("review_age"),
-    )
-    return masked
-
-
 def _add(old: DataFrame | None, delta: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     if old is None:
         return delta
@@ -176,23 +109,71 @@ class IncrementalSummary:
         ).select(*SUMMARY_COLUMNS)
 
 
+class ModeratedReviews:
+    """The log of current reviews and the summary tables under ``root``, as of a fixed time."""
+
+    def __init__(self, spark: SparkSession, root: str, as_of: dt.datetime | str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.as_of = as_of
+        self.summaries = IncrementalSummary(spark, f"{self.root}/summary")
+
+    def current(self, before: int | None = None) -> DataFrame:
+        """The current row of every review, masked; ``before`` leaves out the batches from that number on."""
+        try:
+            log = self.spark.read.schema(LOGGED).parquet(f"{self.root}/reviews")
+        except AnalysisException:  # no batch has been logged yet
+            return self.spark.createDataFrame([], LOGGED)
+        if before is not None:
+            log = log.where(F.col("number") < before)
+        newest = Window.partitionBy(*KEY).orderBy(F.col("published_ts").desc(), F.col("line_id").asc(), F.col("number").desc())
+        return log.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank")
+
+    def apply(self, rows: DataFrame, entries: Sequence[str], number: int, new_words: bool = False) -> None:
+        """Take in a batch of typed reviews; ``new_words`` tells that the word list has grown since the last batch.
+
+        Without new words only the reviews of the batch are looked up.
+        """
+        best = keep_latest_version(rows).withColumnRenamed("text", "source_text").select(*KEY, F.struct(*VERSION).alias("new"))
+        known = self.current(before=number)
+        old = known.select(*KEY, F.struct(*VERSION, "text", "review_length", "review_age").alias("old"))
+        pairs = best.join(old, KEY, "full_outer" if new_words else "left")
+
+        def rank(side: str):
+            return F.struct(F.col(f"{side}.published_ts"), -F.col(f"{side}.line_id"))
+
+        newer = F.col("new").isNotNull() & (F.col("old").isNull() | (rank("new") > rank("old")))
+        judged = pairs.withColumn("newer", newer)
+        if new_words:
+            version = F.when(F.col("newer"), F.col("new")).otherwise(F.struct(*(F.col(f"old.{name}").alias(name) for name in VERSION)))
+        else:
+            judged, version = judged.where("newer"), F.col("new")
+        chosen = with_column_once(judged, "version", version).select(*KEY, "newer", "old", "version.*")
+        measured = M.moderate(chosen.withColumn("text", F.col("source_text")), entries, self.as_of)
+        changed = measured.where(F.col("newer") | (F.col("text") != F.col("old.text"))) if new_words else measured
+        replaced = F.when(F.col("old").isNotNull(), F.struct(*(F.col(f"old.{name}").cast("double" if name == "rating" else "long").alias(name) for name in REPLACED)))
+        logged = changed.select(
+            *KEY, *VERSION, "text", "swear_word_ratio", "is_outdated", *(F.col(name).cast("long").alias(name) for name in REPLACED[1:]), replaced.alias("replaced")
+        )
+        folder = f"{self.root}/reviews/number={number}"
+        logged.write.mode("overwrite").parquet(folder)
+
+        written = self.spark.read.schema(logged.schema).parquet(folder)
+        sides = F.array_compact(F.array(
+            F.when(F.col("replaced").isNotNull(), F.struct(F.lit(-1).alias("sign"), *(F.col(f"replaced.{name}").alias(name) for name in REPLACED))),
+            F.struct(F.lit(1).alias("sign"), *REPLACED),
+        ))
+        self.summaries.apply(written.select("restaurant_id", F.inline(sides)), number)
+
+
 def maintain_summary(
     rows: DataFrame, entries: Sequence[str], as_of: dt.datetime | str, root: str, checkpoint: str
 ) -> IncrementalSummary:
     """Run the stream to the end of its current input, updating the tables after each batch."""
-    tables = IncrementalSummary(rows.sparkSession, root)
+    reviews = ModeratedReviews(rows.sparkSession, root, as_of)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tables.apply(contributions(batch, entries, as_of), batch_id)
-
-    query = (
-        version_changes(rows).writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return tables
+        reviews.apply(batch, entries, batch_id)
+
+    run_to_end(rows.writeStream.foreachBatch(write_batch), checkpoint)
+    return reviews.summaries
