@@ -150,4 +150,9 @@ def with_personal_data(docs: DataFrame, text_col: str = "text", kinds: tuple[Kin
 
 def described(found: Column, kinds: tuple[str, ...]) -> Column:
     """Spans of the named kinds as ``kind:start:end``, comma-joined."""
-    return F.array_join(F.flatten(F.array(*(F.transform(found[k], lambda s, k=k: F.concat_ws(":", F.lit(k), s["start"], s["end"])) for k in kinds))), ",")
+
+    def named(kind: str) -> Column:
+        # A second parameter of the function would receive the span's position.
+        return F.transform(found[kind], lambda span: F.concat_ws(":", F.lit(kind), span["start"], span["end"]))
+
+    return F.array_join(F.flatten(F.array(*map(named, kinds))), ",")

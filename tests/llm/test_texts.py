@@ -110,6 +110,14 @@ def test_personal_data_spans(docs):
             assert [(s["start"], s["end"]) for s in row["personal_data"][kind]] == expected, (kind, text[:80])
 
 
+def test_spans_are_described_by_kind_and_place(spark):
+    text = "+49 30 123456 or a@example.org, b@example.org at 10.0.0.1"  # made up for the test
+    found = personal_data.with_personal_data(spark.createDataFrame([(text,), (None,)], "text string"))
+    described = personal_data.described(F.col("personal_data"), personal_data.BASE_KINDS)
+    rows = {row["text"]: row["spans"] for row in found.select("text", described.alias("spans")).collect()}
+    assert rows == {text: "email:17:30,email:32:45,ip:49:57,phone:0:13", None: ""}
+
+
 def test_context_and_checksums_decide(docs):
     rows = by_id(personal_data.with_personal_data(docs))
     text = next(t for t in ODD if t and t.startswith("IBAN"))
