@@ -225,3 +225,16 @@ def test_whole_division_truncates(spark):
     pairs = [(409_999_997, 10_000_000, 40), (-7, 2, -3), (2**62, 3, 2**62 // 3), (1, 0, None)]
     rows = spark.createDataFrame(pairs, "a long, b long, want long").select("want", whole_div(F.col("a"), F.col("b")).alias("got")).collect()
     assert [r.got for r in rows] == [r.want for r in rows]
+
+
+def test_texts_without_entries_skip_the_patterns(spark):
+    from reviewsift.functions.text import first_char_guard, has_entry, mask_text
+
+    words = ["darn", "mud pie", "heck"]
+    # One flat class: a union of classes takes three times as long.
+    assert first_char_guard(words).count("[") == 1
+    texts = {"a fine day": False, "amud pies": False, "Mud Pies": True, "what the HECKLER": True, None: None}
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text: r.found for r in rows.select("text", has_entry(F.col("text"), words).alias("found")).collect()} == texts
+    masked = {r.text: r.masked for r in rows.select("text", mask_text(F.col("text"), words).alias("masked")).collect()}
+    assert masked == {"a fine day": "a fine day", "amud pies": "amud pies", "Mud Pies": "*****", "what the HECKLER": "what the *****", None: None}
