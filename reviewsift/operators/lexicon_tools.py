@@ -122,9 +122,13 @@ def lexicon_change_impact(reviews: DataFrame, old_entries: Sequence[str], new_en
 def masked_with_matches(reviews: DataFrame, entries: Sequence[str]) -> DataFrame:
     """Mask ``text`` and add ``matches``: per group of entries (see ``text.entry_groups``) the words it replaced, as written."""
     kept, current, found = reviews.columns, reviews, []
+    if entries:
+        current = with_column_once(current, "_has_entry", X.has_entry(F.col("text"), entries))
     for number, pattern in enumerate(X.mask_patterns(entries)):
-        current = with_column_once(current, f"_w{number}", F.regexp_extract_all(F.col("text"), F.lit(pattern), 0))
-        current = with_column_once(current, "text", F.regexp_replace(F.col("text"), F.lit(pattern), F.lit(X.MASK)))
+        words = F.when(F.col("_has_entry"), F.regexp_extract_all(F.col("text"), F.lit(pattern), 0)).otherwise(F.array().cast("array<string>"))
+        current = with_column_once(current, f"_w{number}", words)
+        masked = F.when(F.size(f"_w{number}") > 0, F.regexp_replace(F.col("text"), F.lit(pattern), F.lit(X.MASK))).otherwise(F.col("text"))
+        current = with_column_once(current, "text", masked)
         found.append(F.struct(F.lit(number).alias("group_no"), F.col(f"_w{number}").alias("words")))
     return current.select(*kept, F.array(*found).cast("array<struct<group_no:int,words:array<string>>>").alias("matches"))
 
