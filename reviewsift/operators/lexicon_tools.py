@@ -98,16 +98,11 @@ def lexicon_entry_hits(reviews: DataFrame, lexicon: DataFrame, entries_with_ids:
 
 def lexicon_change_impact(reviews: DataFrame, old_entries: Sequence[str], new_entries: Sequence[str]) -> DataFrame:
     """Reviews whose masked text changes between two lexicons, with both ratios."""
-    old_text = X.mask_text(F.col("text"), old_entries)
-    staged = reviews.select("restaurant_id", "review_id", old_text.alias("old_text"))
-    if list(new_entries[: len(old_entries)]) == list(old_entries):
-        # The new list extends the old one: mask on top of the old result.
-        new_text = X.mask_text(F.col("old_text"), new_entries[len(old_entries):])
-        staged = staged.withColumn("new_text", new_text)
-    else:
-        staged = reviews.select(
-            "restaurant_id", "review_id", old_text.alias("old_text"), X.mask_text(F.col("text"), new_entries).alias("new_text")
-        )
+    staged = with_column_once(reviews.select(*KEY, "text"), "old_text", X.mask_text(F.col("text"), old_entries))
+    # A list that extends the old one masks on top of the old result.
+    extends = list(new_entries[: len(old_entries)]) == list(old_entries)
+    source, entries = ("old_text", new_entries[len(old_entries):]) if extends else ("text", new_entries)
+    staged = with_column_once(staged, "new_text", X.mask_text(F.col(source), entries))
     changed = staged.where(F.col("old_text") != F.col("new_text"))
 
     def ratio(c):
