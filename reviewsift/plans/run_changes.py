@@ -28,10 +28,13 @@ _VALUES = ("text", "rating", "published_at")
 def _masked_versions(rows: DataFrame, lexicon_versions: list[tuple[int, list[str]]]) -> DataFrame:
     """Add ``_texts`` and ``_profane``: the text and its verdict under 0, 1, 2 ... versions of the word list."""
     names = ["_text0"]
+    every_word = [word for _, words in lexicon_versions for word in words]
+    rows = with_column_once(rows, "_masked", X.has_entry(F.col("text"), every_word) if every_word else F.lit(False))
     rows = rows.withColumn("_text0", F.col("text"))
     for number, (_, words) in enumerate(lexicon_versions, start=1):
         names.append(f"_text{number}")
-        rows = with_column_once(rows, names[-1], X.mask_text(F.col(names[-2]), words))
+        before = F.col(names[-2])
+        rows = with_column_once(rows, names[-1], F.when(F.col("_masked"), X.mask_text(before, words)).otherwise(before))
     profane = [X.mask_ratio(X.mask_count(F.col(name)), X.token_count(F.col(name))) >= PROFANITY_THRESHOLD for name in names]
     return with_column_once(rows.withColumn("_texts", F.array(*names)), "_profane", F.array(*profane)).drop(*names)
 
