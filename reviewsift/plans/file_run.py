@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reviewsift.functions.contract import ContractError, ObjectRule, compile_contract
@@ -83,9 +83,12 @@ class ReviewStore:
 
     def adopt(self, reviews: DataFrame, words: DataFrame) -> None:
         """Take over reviews and words that other runs stored, with their run ids; those runs count as complete."""
-        HistoryStore(self.spark, f"{self.path}/reviews").append(reviews)
+        # The runs are noted while the reviews are written, so that these are made only once.
+        stored = Observation()
+        HistoryStore(self.spark, f"{self.path}/reviews").append(reviews.observe(stored, F.collect_set("run_id").alias("run_ids")))
         self.words.append(words)
-        reviews.select("run_id").union(words.select("run_id")).distinct().write.mode("append").parquet(f"{self.path}/completed")
+        run_ids = self.spark.createDataFrame([(run_id,) for run_id in stored.get["run_ids"]], "run_id long")
+        run_ids.union(words.select("run_id")).distinct().write.mode("append").parquet(f"{self.path}/completed")
 
     def log(self, run_id: int) -> None:
         self.spark.createDataFrame([(run_id,)], "run_id long").write.mode("append").parquet(f"{self.path}/completed")

@@ -140,3 +140,19 @@ def test_rules_for_unlisted_keys(spark):
     usual = {**RULES, "properties": {"n": {"type": "number"}}, "additionalProperties": {"type": "string"}}
     valid = split_by_contract(lines, compile_contract(json.dumps(usual))).where(F.col("valid"))
     assert {r.line_id for r in valid.collect()} == {0, 1, 2, 3, 4}
+
+
+def test_adopted_reviews_are_made_once(spark, tmp_path):
+    from reviewsift.plans.file_run import ReviewStore
+
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        made.add(1)
+        return row
+
+    reviews = spark.createDataFrame(spark.sparkContext.parallelize([(k, 1 + k % 2) for k in range(6)], 2).map(counted), "line_id long, run_id long")
+    store = ReviewStore(spark, str(tmp_path / "store"))
+    store.adopt(reviews, spark.createDataFrame([(1, 3, "darn")], "entry_id long, run_id long, word string"))
+    assert made.value == 6
+    assert sorted(row.run_id for row in store.completed().collect()) == [1, 2, 3]
