@@ -75,3 +75,12 @@ def test_masked_stream_equals_batch_masking(spark, small_dir):
     streamed = jobs.masked_review_stream(spark, small_dir)
     batch = M.with_text_measures(M.mask_words(jobs.load_reviews(spark, small_dir), t.entries())).select(*streamed.columns)
     _same(streamed, batch)
+
+
+def test_checked_lines_keep_only_what_is_stored(spark, small_dir):
+    from reviewsift.streaming import feed_stream as FS
+
+    t = jobs.ReviewTables(spark, small_dir)
+    rows = FS._to_store(t.feed_lines, t.contract()).collect()
+    assert {row.valid for row in rows} == {True, False}
+    assert all((row.value is None) == row.valid for row in rows)
