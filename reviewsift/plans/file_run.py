@@ -20,7 +20,7 @@ from reviewsift.functions.timefn import run_stamp
 from reviewsift.plans.review_run import RunResult, run_review_job
 from reviewsift.session import apply_required_conf
 from reviewsift.sources.feed import numbered_lines, read_feed_files
-from reviewsift.sources.history import HistoryStore
+from reviewsift.sources.history import HistoryStore, conform
 from reviewsift.sources.lexicon import LexiconStore, lexicon_entries, trim_white_space
 
 
@@ -39,8 +39,12 @@ class _CompletedHistory(HistoryStore):
         super().__init__(spark, path)
         self._run_ids = run_ids
 
+    def append(self, rows: DataFrame) -> None:
+        # All rows belong to the running call, so they need not be brought together.
+        self._write(conform(rows))
+
     def read(self) -> DataFrame:
-        return super().read().join(self._run_ids, "run_id", "left_semi")
+        return super().read().join(F.broadcast(self._run_ids), "run_id", "left_semi")
 
 
 MARKS = "run_id long, number long, taken_back boolean"

@@ -37,7 +37,7 @@ def numbered_lines(spark: SparkSession, path: str, line_sep: str | None = "\n")
     files = splits.groupBy("file_name").agg(F.sum("_n").alias("_lines"))
     earlier_files = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
     files = files.withColumn("_offset", F.coalesce(F.sum("_lines").over(earlier_files), F.lit(0))).drop("_lines")
-    numbered = lines.join(splits, ["file_name", "_split"]).join(files, "file_name")
+    numbered = lines.join(F.broadcast(splits), ["file_name", "_split"]).join(F.broadcast(files), "file_name")
     line_no = F.col("_before") + (F.col("_row") - F.col("_first")) + F.lit(1)
     return numbered.select(
         "file_name", line_no.cast("long").alias("line_no"), (F.col("_offset") + line_no).cast("long").alias("number"), "value"

@@ -2,12 +2,14 @@
 
 import json
 import os
+import re
 
 import pytest
 
 from reviewsift.functions.contract import ContractError
 from reviewsift.plans import file_run
 from reviewsift.session import shared_dir
+from reviewsift.sources.feed import numbered_lines
 from tests.tables import rows
 
 AS_OF = "2024-06-01T00:00:00Z"
@@ -80,3 +82,13 @@ def test_a_stopped_call_leaves_nothing_behind(spark, folder, monkeypatch):
     again = _run(spark, folder, "second", "stopped")
     assert _outputs(again) == _outputs(_run(spark, folder, "both", "one"))
     assert file_run.ReviewStore(spark, f"{folder}/stopped-store").reviews().read().count() == 6
+
+
+def test_lines_are_numbered_and_stored_without_a_shuffle(spark, folder):
+    plan = numbered_lines(spark, f"{folder}/both.jsonl")._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+    result = _run(spark, folder, "both", "small")
+    stored = file_run.ReviewStore(spark, f"{folder}/small-store").reviews().read()
+    assert re.search(r"BroadcastHashJoin .* LeftSemi", stored._jdf.queryExecution().sparkPlan().toString())
+    written = [name for side in ("valid", "invalid", "processed", "discarded") for name in os.listdir(f"{folder}/small-out/{side}/run_ts={result.stamp}")]
+    assert all(name.endswith((".gz", ".crc")) for name in written)
