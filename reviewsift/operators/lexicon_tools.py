@@ -56,7 +56,8 @@ def lexicon_dead_entries(lexicon: DataFrame) -> DataFrame:
 
 def entry_owners(spark: SparkSession, entries_with_ids: Sequence[tuple[int, str]]) -> DataFrame:
     """``group_no, prefix, entry_id``: the folded beginning by which an entry claims a match of its group."""
-    groups = [(number, i) for number, group in enumerate(X.entry_groups([word for _, word in entries_with_ids])) for i in group]
+    entries = [word for _, word in entries_with_ids]
+    groups = [(number, i) for number, group in enumerate([*X.entry_groups(entries), X.plain_entries(entries)]) for i in group]
     return spark.createDataFrame(
         pa.table(
             {
@@ -115,17 +116,32 @@ def lexicon_change_impact(reviews: DataFrame, old_entries: Sequence[str], new_en
 
 
 def masked_with_matches(reviews: DataFrame, entries: Sequence[str]) -> DataFrame:
-    """Mask ``text`` and add ``matches``: per group of entries (see ``text.entry_groups``) the words it replaced, as written."""
-    kept, current, found = reviews.columns, reviews, []
+    """Mask ``text`` and add ``matches``: per group of entries (see ``text.entry_groups``) the words it replaced, as written.
+
+    Texts that hold plain words only are masked in one pass; these words come as one more group.
+    """
+
+    def masked(text: Column, matches: Column) -> Column:
+        return F.struct(text.alias("text"), matches.cast("array<struct<group_no:int,words:array<string>>>").alias("matches"))
+
+    def replaced(state: Column, number: int, pattern: str) -> Column:
+        words = F.struct(F.lit(number).alias("group_no"), F.regexp_extract_all(state["text"], F.lit(pattern), 0).alias("words"))
+        return masked(F.regexp_replace(state["text"], F.lit(pattern), F.lit(X.MASK)), F.concat(state["matches"], F.array(words)))
+
+    text, patterns, plain = F.col("text"), X.mask_patterns(entries), X.plain_entries(entries)
+    result = untouched = masked(text, F.array())
     if entries:
-        current = with_column_once(current, "_has_entry", X.has_entry(F.col("text"), entries))
-    for number, pattern in enumerate(X.mask_patterns(entries)):
-        words = F.when(F.col("_has_entry"), F.regexp_extract_all(F.col("text"), F.lit(pattern), 0)).otherwise(F.array().cast("array<string>"))
-        current = with_column_once(current, f"_w{number}", words)
-        masked = F.when(F.size(f"_w{number}") > 0, F.regexp_replace(F.col("text"), F.lit(pattern), F.lit(X.MASK))).otherwise(F.col("text"))
-        current = with_column_once(current, "text", masked)
-        found.append(F.struct(F.lit(number).alias("group_no"), F.col(f"_w{number}").alias("words")))
-    return current.select(*kept, F.array(*found).cast("array<struct<group_no:int,words:array<string>>>").alias("matches"))
+        # Each step reads the text that the one before it left; an array of one value holds it.
+        steps = F.array(untouched)
+        for number, pattern in enumerate(patterns):
+            steps = F.transform(steps, lambda state: replaced(state, number, pattern))
+        by_group = F.get(steps, F.lit(0))
+        if plain:
+            at_once = replaced(untouched, len(patterns), X.group_pattern(entries, plain))
+            by_group = F.when(X.has_other_entry(text, entries, plain), by_group).otherwise(at_once)
+        result = F.when(X.has_entry(text, entries), by_group).otherwise(untouched)
+    found = with_column_once(reviews, "_masked", result)
+    return found.select(*(F.col("_masked.text").alias("text") if c == "text" else c for c in reviews.columns), "_masked.matches")
 
 
 def matched_words(reviews: DataFrame, entries: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -1,6 +1,7 @@
 """Masking, current reviews and venue summaries agree with the brute-force model."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -238,3 +239,18 @@ def test_texts_without_entries_skip_the_patterns(spark):
     assert {r.text: r.found for r in rows.select("text", has_entry(F.col("text"), words).alias("found")).collect()} == texts
     masked = {r.text: r.masked for r in rows.select("text", mask_text(F.col("text"), words).alias("masked")).collect()}
     assert masked == {"a fine day": "a fine day", "amud pies": "amud pies", "Mud Pies": "*****", "what the HECKLER": "what the *****", None: None}
+
+
+def test_texts_with_plain_words_only_take_one_pass(spark):
+    words = ["darn", "mud bucket", "gr*nk", "heck", "dar", "a b", "crud"]
+    assert X.plain_entries(words) == [0, 3, 4, 6]
+    # These can match only after a plain word before them is masked, or beside its mask.
+    for other in ("-x", "mud *", "a *****b"):
+        assert X.plain_entries(["darn", other, "heck"]) == []
+    pieces = ["darn", "Darned", "heck", "dark", "mud", "bucket", "gr", "*", "gr*nk", "*****", "nk", "a", "b", "crud", " ", " ", "-", "x", "é"]
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(pieces, k=rng.randint(1, 9))) for _ in range(3000)]
+    data = spark.createDataFrame([(text,) for text in texts], "text string")
+    for listed in (words, ["darn", "-x", "heck", "mud *"]):
+        found = data.select("text", X.mask_text(F.col("text"), listed).alias("masked")).collect()
+        assert {r.text: r.masked for r in found} == {text: brute.mask(text, listed) for text in texts}
