@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewsift.llm.staging import staged
@@ -30,8 +30,6 @@ from reviewsift.llm.words import mix, shingle_sets
 from reviewsift.session import ship_package
 
 BINS = 128
-#: Counts of how common shingles are, 2**16 for a corpus of any size.
-SLOT_BITS = 16
 #: Longs of the parity sketch that follows the four of two-bit fields.
 PARITY = range(4, 12)
 
@@ -164,52 +162,44 @@ def _alike(pairs: DataFrame, sketches: DataFrame, threshold: int) -> DataFrame:
     return both.filter(sizes & near & (differ <= sketch_limit(threshold))).select("a", "b").distinct()
 
 
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (mix(hashes) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-
-
 def _rare_shingles(texts: DataFrame, chosen: DataFrame, width: int, threshold: int) -> DataFrame:
-    """``shingle, doc_id, component, size, left``: the rarest shingles of every chosen text.
+    """``shingle, doc_id, component, size, left``: the rarest shingles of every chosen text that another component has too.
 
     ``left`` is how many of its ``size`` shingles come from this one on.
 
     In any one order of all shingles, two texts that reach the threshold share
-    one of their first ``n - threshold * n / 100 + 1``.  Rare ones come first, so
-    texts that only have common passages in common do not meet.  How common a
-    shingle is comes from counts in a fixed number of slots; the order needs no more.
+    one of their first ``n - threshold * n / 100 + 1``.  Those that a single
+    component has come first and the rest by how many texts have them, so a text
+    with enough words of its own meets no other, whatever common passages it holds.
     """
-    sets = texts.join(chosen, "doc_id").select("doc_id", "text", "component")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << SLOT_BITS, dtype=np.int64)
-        for batch in batches:
-            for hashes, _ in shingle_sets(batch.column(0).to_pylist(), width):
-                total += np.bincount(_slots(hashes), minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["slot", "n"])
-
-    # At most one row per slot comes to the driver, however many texts there are.
-    common = np.zeros(1 << SLOT_BITS, dtype=np.int64)
-    for row in sets.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).collect():
-        common[row.slot] = row.n
-    held = texts.sparkSession.sparkContext.broadcast(common)
-
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for hashes, ends in shingle_sets(batch.column(1).to_pylist(), width):
                 sizes = np.diff(ends)
-                owner = np.repeat(np.arange(len(sizes)), sizes)
-                order = np.lexsort((hashes, held.value[_slots(hashes)], owner))
-                left = ends[owner + 1] - np.arange(len(hashes))
-                kept = left >= ((threshold * sizes + 99) // 100)[owner]
-                rows = pa.array(owner[kept] + at)
-                texts = [pa.array(hashes[order][kept].view(np.int64)), batch.column(0).take(rows), batch.column(2).take(rows)]
-                places = [pa.array(sizes[owner][kept].astype(np.int32)), pa.array(left[kept].astype(np.int32))]
-                yield pa.RecordBatch.from_arrays(texts + places, names=["shingle", "doc_id", "component", "size", "left"])
+                there = np.flatnonzero(sizes)
+                if len(there):
+                    # A document may have several texts; a hash of the whole set tells them apart.
+                    sets = np.zeros(len(sizes), dtype=np.uint64)
+                    sets[there] = np.add.reduceat(mix(hashes), ends[:-1][there])
+                    owner = np.repeat(np.arange(len(sizes)), sizes)
+                    rows = pa.array(owner + at)
+                    columns = [hashes.view(np.int64), sets.view(np.int64)[owner], sizes.astype(np.int32)[owner]]
+                    yield pa.RecordBatch.from_arrays(
+                        [*map(pa.array, columns), batch.column(0).take(rows), batch.column(2).take(rows)],
+                        names=["shingle", "set_id", "size", "doc_id", "component"],
+                    )
                 at += len(sizes)
 
-    return sets.mapInArrow(rarest, "shingle long, doc_id long, component long, size int, left int")
+    sets = texts.join(chosen, "doc_id").select("doc_id", "text", "component")
+    held = staged(sets.mapInArrow(listed, "shingle long, set_id long, size int, doc_id long, component long"), "shingles")
+    known = held.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("common"))
+    shared = held.join(known.filter("low <> high").select("shingle", "common"), "shingle")
+    # Counted from the commonest on, as those of a single component stand before all others.
+    from_last = Window.partitionBy("doc_id", "set_id").orderBy(F.desc("common"), F.desc("shingle"))
+    placed = shared.withColumn("left", F.row_number().over(from_last))
+    return placed.filter(100 * F.col("left") >= threshold * F.col("size")).select("shingle", "doc_id", "component", "size", "left")
 
 
 def _apart(postings: DataFrame, threshold: int) -> DataFrame:

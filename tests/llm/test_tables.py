@@ -13,6 +13,7 @@ import pytest
 from reviewsift.llm import licenses, near_duplicates, token_store, warc
 from reviewsift.llm.fm_index import FmIndex
 from reviewsift.llm.url_rules import HOST_WORDS, UrlRule, judged_urls
+from reviewsift.session import ship_package
 from tests.llm.odd_texts import ODD, PLAIN, prose
 
 
@@ -271,3 +272,20 @@ def test_near_duplicates_among_half_alike_texts(spark):
     expected = _groups(docs)
     assert len(docs) - len({component for _, component in expected.values()}) == 10
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == expected
+
+
+def test_texts_with_enough_words_of_their_own_are_never_compared(spark):
+    # Made-up words; every two neighbours share a passage of two fifths of their text.
+    ship_package(spark)
+    word = random.Random(5).random
+    made = lambda n: [f"w{word():.12f}" for _ in range(n)]
+    docs = []
+    for k in range(0, 300, 2):
+        passage = made(400)
+        docs += [(k, " ".join(made(600) + passage)), (k + 1, " ".join(made(600) + passage))]
+    # The last two texts are alike but for their last words.
+    docs += [(300, docs[0][1] + " one end"), (301, docs[0][1] + " other end")]
+    texts = spark.createDataFrame(docs, "doc_id long, text string")
+    chosen = texts.selectExpr("doc_id", "doc_id AS component")
+    pairs = near_duplicates._apart(near_duplicates._rare_shingles(texts, chosen, 5, 75), 75).collect()
+    assert sorted(map(tuple, pairs)) == [(0, 300), (0, 301), (300, 301)]
