@@ -2,6 +2,7 @@
 
 import hashlib
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -69,3 +70,20 @@ def test_whole_pipeline(spark, tables):
 def test_empty_table(spark, tables):
     _docs(spark, ["x"]).limit(0).write.parquet(f"{tables}/documents.parquet")
     assert corpus_pipeline.run(spark, tables).count() == 0
+
+
+def test_long_texts_reach_workers_in_small_batches(spark):
+    from reviewsift.session import ARROW_BATCH_BYTES, ship_package
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [batch.nbytes]})
+
+    session = spark.newSession()
+    ship_package(session)
+    texts = session.range(0, 40, 1, 1).selectExpr("repeat('a word ', 100000) AS text")
+    found = [row["bytes"] for row in texts.mapInArrow(sizes, "bytes long").collect()]
+    assert sum(found) > 28_000_000 and max(found) < 10_000_000
+    session.conf.set(ARROW_BATCH_BYTES, "1m")
+    ship_package(session)
+    assert session.conf.get(ARROW_BATCH_BYTES) == "1m"
